@@ -133,6 +133,19 @@ def nonempty(col) -> Column:
     return F.when(c != "", c)
 
 
+def fence(col) -> Column:
+    """The column unchanged, but evaluated once above any filter that reads it.
+
+    Catalyst pushes a filter below the projection that computes its column
+    and substitutes the expression, and filters get no common-subexpression
+    elimination: a verdict built from 80 keyword tests over cleaned text
+    would be re-derived term by term inside the filter.  Wrapping the value
+    in a (trivially true) test of the partition id makes the projection
+    non-deterministic, which keeps filters above it.
+    """
+    return F.when(F.spark_partition_id() >= 0, _col(col))
+
+
 def first_nonempty(*cols) -> Column:
     """First of the columns that is neither null nor ''; '' if none."""
     return F.coalesce(*[nonempty(c) for c in cols], F.lit(""))
