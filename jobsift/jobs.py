@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from jobsift import config
 from jobsift.functions import text as tx
 from jobsift.operators import dedupe as dd
+from jobsift.operators import outcomes as oc
+from jobsift.operators import search as se
 from jobsift.operators import normalize as nz
 from jobsift.operators import scoring as sc
 from jobsift.plans import curate as cu
 from jobsift.session import new_output_dir
 from jobsift.sinks import export as ex
+from jobsift.sources import feeds as fd
 from jobsift.sources.tables import postings, read_table
 
 DEFAULT_TARGET = config.TARGET_COUNT
@@ -135,3 +138,75 @@ def export_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejection_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return cu.rejection_breakdown(sc.rejection_log(sc.with_verdict(postings(spark, folder))))
+
+
+# Crawl outcomes ----------------------------------------------------------------
+
+
+def source_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return oc.source_funnel(read_table(spark, folder, "crawl_outcomes"))
+
+
+def batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    m = oc.batch_metrics(read_table(spark, folder, "search_log"), read_table(spark, folder, "crawl_outcomes"))
+    return m.drop("_added")
+
+
+def rank_sources(spark: SparkSession, folder: str) -> DataFrame:
+    return oc.rank_sources(read_table(spark, folder, "crawl_outcomes"))
+
+
+def loop_control(spark: SparkSession, folder: str) -> DataFrame:
+    m = oc.batch_metrics(read_table(spark, folder, "search_log"), read_table(spark, folder, "crawl_outcomes"))
+    return oc.loop_control(m)
+
+
+def exclude_visited(spark: SparkSession, folder: str) -> DataFrame:
+    return oc.exclude_visited(read_table(spark, folder, "crawl_outcomes"), read_table(spark, folder, "visited"))
+
+
+def coverage_gaps(spark: SparkSession, folder: str, tier: int = 2, pages: int = 1) -> DataFrame:
+    return se.coverage_gaps(
+        read_table(spark, folder, "search_log"), read_table(spark, folder, "crawl_outcomes"), tier, pages
+    )
+
+
+# Board feeds -------------------------------------------------------------------
+
+
+def _feeds(spark: SparkSession, folder: str):
+    return read_table(spark, folder, "board_feeds"), read_table(spark, folder, "boards")
+
+
+def ingest_lever(spark: SparkSession, folder: str) -> DataFrame:
+    return fd.ingest_lever(*_feeds(spark, folder))
+
+
+def ingest_greenhouse(spark: SparkSession, folder: str) -> DataFrame:
+    return fd.ingest_greenhouse(_feeds(spark, folder)[0])
+
+
+def attach_companies(spark: SparkSession, folder: str) -> DataFrame:
+    feeds, boards = _feeds(spark, folder)
+    return fd.attach_companies(feeds.select("board_token").distinct(), boards)
+
+
+def _candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return fd.prefilter_candidates(fd.ingest_feeds(*_feeds(spark, folder)))
+
+
+def prefilter_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return _candidates(spark, folder).select("feed_id", "pos", "source", "job_url", "pre_score")
+
+
+def ingest_board_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated candidate table of both formats; writes it and the quarantine of bad feeds."""
+    feeds, boards = _feeds(spark, folder)
+    out = new_output_dir(spark, "ingest_board_feeds")
+    ex.write_table(fd.quarantine(feeds), f"{out}/quarantine")
+    return ex.write_table(fd.prefilter_candidates(fd.ingest_feeds(feeds, boards)), f"{out}/candidates")
+
+
+def top_candidates(spark: SparkSession, folder: str, k: int = config.RESULTS_PER_QUERY) -> DataFrame:
+    top = se.top_candidates(_candidates(spark, folder), read_table(spark, folder, "visited"), k)
+    return top.select("source", "rank", "job_url", "pre_score", "feed_id", "pos")
