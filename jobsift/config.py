@@ -131,6 +131,33 @@ SOURCE_DOMAINS: list[str] = [GREENHOUSE_SOURCE, LEVER_SOURCE]
 GREENHOUSE_SUFFIX = "greenhouse.test"
 SEARCH_REDIRECT_HOST = "duckduckgo.test"
 
+# Site profiles of posting pages, tried in this order.  ``match`` is how the
+# page URL selects the profile; each field lists CSS selectors, first match wins.
+SITE_PROFILES: dict[str, dict] = {
+    "greenhouse": {
+        "source": GREENHOUSE_SOURCE,
+        "title": ["h1.app-title", "h1", ".header h1"],
+        "company": [".company-name", ".app-title + div", ".company"],
+        "location": [".location", ".app-location", "[data-qa=job-location]"],
+        "description": ["#content", "#app-body", "main", "body"],
+    },
+    "lever": {
+        "source": LEVER_SOURCE,
+        "title": [".posting-headline h2", ".posting-headline", "h1"],
+        "company": [".main-header-text h3", ".posting-categories + div", ".company"],
+        "location": [".posting-categories .sort-by-location", ".sort-by-location", ".location"],
+        "description": [".content", ".posting", "main", "body"],
+    },
+    "ashby": {
+        "source": ASHBY_SOURCE,
+        "title": ["h1", "[data-testid=job-title]"],
+        "company": ["[data-testid=company-name]", ".ashby-job-posting-company"],
+        "location": ["[data-testid=job-location]", ".ashby-job-posting-location"],
+        "description": ["main", "[data-testid=job-description]", "body"],
+    },
+}
+NO_PARSER_ERROR = "no parser for url"
+
 # Search grid: role keywords by tier (cumulative) and campus terms.
 ROLE_TIERS: list[list[str]] = [
     ["AI Engineer", "Machine Learning Engineer", "LLM Engineer", "NLP Engineer"],

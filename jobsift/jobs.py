@@ -18,10 +18,13 @@ from jobsift.operators import outcomes as oc
 from jobsift.operators import search as se
 from jobsift.operators import normalize as nz
 from jobsift.operators import scoring as sc
+from jobsift.plans import crawl as cr
 from jobsift.plans import curate as cu
 from jobsift.session import new_output_dir
 from jobsift.sinks import export as ex
 from jobsift.sources import feeds as fd
+from jobsift.sources import links as lk
+from jobsift.sources import pages as pg
 from jobsift.sources.tables import postings, read_table
 
 DEFAULT_TARGET = config.TARGET_COUNT
@@ -210,3 +213,112 @@ def ingest_board_feeds(spark: SparkSession, folder: str) -> DataFrame:
 def top_candidates(spark: SparkSession, folder: str, k: int = config.RESULTS_PER_QUERY) -> DataFrame:
     top = se.top_candidates(_candidates(spark, folder), read_table(spark, folder, "visited"), k)
     return top.select("source", "rank", "job_url", "pre_score", "feed_id", "pos")
+
+
+# Posting pages -----------------------------------------------------------------
+
+
+def route_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return pg.route_pages(read_table(spark, folder, "job_pages"))
+
+
+def extract_jsonld(spark: SparkSession, folder: str) -> DataFrame:
+    return pg.extract_jsonld(read_table(spark, folder, "job_pages"))
+
+
+def structured_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return pg.structured_fields(read_table(spark, folder, "job_pages"))
+
+
+def extract_dom_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return pg.extract_dom_fields(read_table(spark, folder, "job_pages"))
+
+
+def assemble_postings(spark: SparkSession, folder: str) -> DataFrame:
+    return pg.assemble_postings(read_table(spark, folder, "job_pages"))
+
+
+def parse_posting_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Posting or error row per page; writes the parsed postings and the page errors."""
+    pages = read_table(spark, folder, "job_pages")
+    out = new_output_dir(spark, "parse_posting_pages")
+    rows = ex.write_table(pg.parse_posting_pages(pages), f"{out}/rows")
+    ex.write_table(rows.where(F.col("outcome") == "parsed"), f"{out}/postings")
+    ex.write_table(pg.page_errors(pages), f"{out}/errors")
+    return rows
+
+
+def page_field_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return pg.page_field_coverage(read_table(spark, folder, "job_pages"))
+
+
+# Search results ----------------------------------------------------------------
+
+
+def extract_links(spark: SparkSession, folder: str) -> DataFrame:
+    return lk.extract_links(read_table(spark, folder, "search_results"))
+
+
+def canonicalize_urls(spark: SparkSession, folder: str) -> DataFrame:
+    return lk.canonicalize_urls(lk.extract_links(read_table(spark, folder, "search_results")))
+
+
+def _web_links(spark: SparkSession, folder: str, k: int = config.RESULTS_PER_QUERY) -> DataFrame:
+    results = read_table(spark, folder, "search_results")
+    return lk.filter_links(
+        lk.extract_links(results),
+        results,
+        read_table(spark, folder, "search_log"),
+        read_table(spark, folder, "visited"),
+        k,
+    )
+
+
+def filter_links(spark: SparkSession, folder: str) -> DataFrame:
+    return _web_links(spark, folder)
+
+
+def _priority_rows(spark: SparkSession, folder: str) -> DataFrame:
+    board = se.top_candidates(_candidates(spark, folder), read_table(spark, folder, "visited"))
+    return lk.priority_union(board, _web_links(spark, folder), read_table(spark, folder, "search_log"))
+
+
+def priority_union(spark: SparkSession, folder: str) -> DataFrame:
+    return _priority_rows(spark, folder)
+
+
+def query_yield(spark: SparkSession, folder: str) -> DataFrame:
+    return cr.query_yield(
+        read_table(spark, folder, "search_log"),
+        _priority_rows(spark, folder),
+        read_table(spark, folder, "crawl_outcomes"),
+    )
+
+
+# Crawl resolution --------------------------------------------------------------
+
+
+def _resolved(spark: SparkSession, folder: str) -> DataFrame:
+    return cr.resolve_postings(
+        read_table(spark, folder, "crawl_outcomes"),
+        _candidates(spark, folder),
+        read_table(spark, folder, "job_pages"),
+    )
+
+
+def resolve_postings(spark: SparkSession, folder: str) -> DataFrame:
+    return _resolved(spark, folder)
+
+
+def resolve_and_classify(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict per discovered URL; writes the rejection table and the fetch error table."""
+    judged = cu.materialize(cr.resolve_and_classify(_resolved(spark, folder)))
+    out = new_output_dir(spark, "resolve_and_classify")
+    ex.write_table(
+        judged.where(F.col("status") == "rejected").select(
+            "job_url", "title", "company", F.col("match_reason").alias("reason")
+        ),
+        f"{out}/rejections",
+    )
+    ex.write_table(judged.where(F.col("status") == "fetch_error").select("job_url", "origin"), f"{out}/fetch_errors")
+    return judged.select("job_url", "origin", "status", "accepted", "match_score", "match_reason")
