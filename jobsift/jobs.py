@@ -15,6 +15,7 @@ from jobsift import config
 from jobsift.functions import text as tx
 from jobsift.operators import dedupe as dd
 from jobsift.operators import outcomes as oc
+from jobsift.operators import replies as rp
 from jobsift.operators import search as se
 from jobsift.operators import normalize as nz
 from jobsift.operators import scoring as sc
@@ -25,7 +26,7 @@ from jobsift.sinks import export as ex
 from jobsift.sources import feeds as fd
 from jobsift.sources import links as lk
 from jobsift.sources import pages as pg
-from jobsift.sources.tables import postings, read_table
+from jobsift.sources.tables import as_text, postings, read_table
 
 DEFAULT_TARGET = config.TARGET_COUNT
 
@@ -322,3 +323,71 @@ def resolve_and_classify(spark: SparkSession, folder: str) -> DataFrame:
     )
     ex.write_table(judged.where(F.col("status") == "fetch_error").select("job_url", "origin"), f"{out}/fetch_errors")
     return judged.select("job_url", "origin", "status", "accepted", "match_score", "match_reason")
+
+
+# Stored model replies ----------------------------------------------------------
+
+
+def _replies(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "model_replies")
+
+
+def merge_model_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    classified = sc.with_verdict(tx_postings(spark, folder))
+    merged = rp.merge_model_verdicts(classified, _replies(spark, folder))
+    return merged.select("seq", "accepted", "match_score", "match_reason", "verdict_source")
+
+
+def merge_model_extractions(spark: SparkSession, folder: str) -> DataFrame:
+    merged = rp.merge_model_extractions(tx_postings(spark, folder), _replies(spark, folder))
+    return merged.select("seq", "tech_tags", "requirements", "tags_source", "requirements_source")
+
+
+def validate_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.validate_suggestions(_replies(spark, folder), read_table(spark, folder, "search_log"))
+
+
+def reply_parse_health(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.reply_parse_health(
+        _replies(spark, folder), read_table(spark, folder, "postings"), read_table(spark, folder, "search_log")
+    )
+
+
+def model_verdict_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.model_verdict_agreement(sc.with_verdict(tx_postings(spark, folder)), _replies(spark, folder))
+
+
+def tx_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct postings with null text read as ''."""
+    return as_text(postings(spark, folder), ["title", "company", "location", "salary", "description", "source", "job_url"])
+
+
+def _model_curation(spark: SparkSession, folder: str, target: int | None = None) -> cu.Curation:
+    replies = _replies(spark, folder)
+    return cu.curate(
+        postings(spark, folder),
+        target=target,
+        verdicts=lambda prepared: rp.merge_model_verdicts(sc.with_verdict(prepared), replies),
+        extractions=lambda accepted: rp.merge_model_extractions(accepted, replies),
+    )
+
+
+def curate_with_model_replies(spark: SparkSession, folder: str, target: int | None = None) -> DataFrame:
+    """Curation with usable stored model verdicts and extractions; writes the same outputs."""
+    run = _model_curation(spark, folder, target)
+    out = new_output_dir(spark, "curate_with_model_replies")
+    jobs = cu.materialize(run.jobs)
+    ex.export_csv(jobs, f"{out}/csv")
+    ex.export_json(jobs, f"{out}/json")
+    ex.write_table(run.rejections.drop("seq"), f"{out}/rejections")
+    log = read_table(spark, folder, "search_log")
+    ex.export_report(cu.run_summary(jobs, run.rejections, log, target, _report_time(spark, folder)), f"{out}/report")
+    return jobs
+
+
+def plan_next_batch(spark: SparkSession, folder: str, batch: int | None = None) -> DataFrame:
+    """Plan for ``batch`` (default: the batch after the last one in the search log)."""
+    log = read_table(spark, folder, "search_log")
+    if batch is None:
+        batch = (log.agg(F.max("batch")).first()[0] or 0) + 1
+    return cr.plan_next_batch(_replies(spark, folder), log, read_table(spark, folder, "crawl_outcomes"), batch)

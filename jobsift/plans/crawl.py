@@ -11,7 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobsift import config
+from jobsift.operators import outcomes as oc
+from jobsift.operators import replies as rp
 from jobsift.operators import scoring as sc
+from jobsift.operators import search as se
 from jobsift.operators.search import latest_per_url
 from jobsift.sources import pages as pg
 
@@ -86,3 +90,76 @@ def query_yield(search_log: DataFrame, union_rows: DataFrame, outcomes: DataFram
         F.coalesce("accepted", zero).alias("accepted"),
         F.coalesce("failed", zero).alias("failed"),
     )
+
+
+def next_tier(metrics: DataFrame, batch: int) -> DataFrame:
+    """One-row frame: the role tier for ``batch`` from the batches before it."""
+    weak = (
+        (F.col("accepted_jobs") < config.ESCALATE_BELOW_ACCEPTED)
+        & (F.col("discovered_urls") < config.ESCALATE_BELOW_DISCOVERED)
+    ).cast("int")
+    return metrics.where(F.col("batch") < batch).agg(
+        F.least(F.coalesce(F.sum(weak), F.lit(0)), F.lit(len(config.ROLE_TIERS) - 1)).cast("int").alias("tier")
+    )
+
+
+def plan_next_batch(
+    replies: DataFrame,
+    search_log: DataFrame,
+    outcomes: DataFrame,
+    batch: int,
+    tier: int | None = None,
+    k: int | None = None,
+) -> DataFrame:
+    """Search items for ``batch``: valid untried model suggestions, else the next untried grid cells.
+
+    The latest suggest reply for the batch wins when it yields rows (planned
+    by 'model', page 0).  Otherwise the first k grid gaps of the tier, with
+    tried keys and source ranking taken from earlier batches only; an
+    exhausted tier steps up once.
+    """
+    k = config.QUERIES_PER_BATCH if k is None else k
+    subject_batch = F.trim("subject").try_cast("int")
+    latest = (
+        replies.where((F.col("task") == rp.SUGGEST) & (subject_batch == batch))
+        .groupBy()
+        .agg(F.max_by("reply_id", F.struct("created_at", "reply_id")).alias("reply_id"))
+    )
+    chosen = replies.join(latest, "reply_id", "left_semi")
+    model = rp.validate_suggestions(chosen, search_log, k).select(
+        "rank", "source_domain", "role_keyword", "campus_keyword", F.lit(0).alias("page"), "query",
+        F.lit("model").alias("planned_by"),
+    )
+    earlier_log = search_log.where(F.col("batch") < batch)
+    earlier_outcomes = outcomes.where(F.col("batch") < batch)
+    if tier is None:
+        metrics = oc.batch_metrics(earlier_log, earlier_outcomes)
+        tier_col = next_tier(metrics, batch).scalar()
+    else:
+        tier_col = F.lit(tier)
+    tiers = []
+    for t in range(len(config.ROLE_TIERS)):
+        gaps = se.coverage_gaps(earlier_log, earlier_outcomes, tier=t, pages=1)
+        tiers.append(gaps.withColumn("_tier", F.lit(t)))
+    gaps = tiers[0]
+    for g in tiers[1:]:
+        gaps = gaps.unionByName(g)
+    gaps = gaps.where((F.col("_tier") >= tier_col) & (F.col("_tier") <= tier_col + 1))
+    use_tier = gaps.agg(F.min("_tier")).scalar()
+    rules = (
+        gaps.where((F.col("_tier") == use_tier) & (F.col("ordinal") <= k))
+        .select(
+            F.col("ordinal").alias("rank"),
+            "source_domain",
+            "role_keyword",
+            "campus_keyword",
+            "page",
+            "query",
+            F.lit("rules").alias("planned_by"),
+        )
+    )
+    has_model = model.agg(F.count(F.lit(1)) > 0).scalar()
+    return model.unionByName(rules.where(~has_model)).select(
+        F.col("rank").cast("int"), "source_domain", "role_keyword", "campus_keyword",
+        F.col("page").cast("int"), "query", "planned_by",
+    )
