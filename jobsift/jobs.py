@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from jobsift import config
 from jobsift.functions import text as tx
+from jobsift.operators import analytics as an
 from jobsift.operators import dedupe as dd
 from jobsift.operators import outcomes as oc
 from jobsift.operators import replies as rp
 from jobsift.operators import search as se
+from jobsift.operators import similarity as sm
 from jobsift.operators import normalize as nz
 from jobsift.operators import scoring as sc
 from jobsift.plans import crawl as cr
@@ -391,3 +393,70 @@ def plan_next_batch(spark: SparkSession, folder: str, batch: int | None = None)
     if batch is None:
         batch = (log.agg(F.max("batch")).first()[0] or 0) + 1
     return cr.plan_next_batch(_replies(spark, folder), log, read_table(spark, folder, "crawl_outcomes"), batch)
+
+
+# Reports -----------------------------------------------------------------------
+
+
+def approx_distinct_openings(spark: SparkSession, folder: str) -> DataFrame:
+    return an.approx_distinct_openings(postings(spark, folder))
+
+
+def approx_description_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return an.approx_description_length_quantiles(postings(spark, folder))
+
+
+def approx_top_companies(spark: SparkSession, folder: str) -> DataFrame:
+    return an.approx_top_companies(postings(spark, folder))
+
+
+def term_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return an.term_hit_counts(sc.with_verdict(postings(spark, folder)))
+
+
+def duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return an.duplicate_clusters(postings(spark, folder))
+
+
+def skill_demand_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    return an.skill_demand_by_source(_curated(spark, folder))
+
+
+def _feed_tables(spark: SparkSession, folder: str):
+    feeds, boards = _feeds(spark, folder)
+    flat = fd.ingest_feeds(feeds, boards)
+    return fd.feed_status(feeds), flat
+
+
+def board_yield(spark: SparkSession, folder: str) -> DataFrame:
+    status, flat = _feed_tables(spark, folder)
+    cands = sc.with_verdict(fd.prefilter_candidates(flat))
+    return an.board_yield(status, flat, cands)
+
+
+def latest_board_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    status, flat = _feed_tables(spark, folder)
+    return an.latest_board_snapshot(status, flat)
+
+
+def near_duplicate_postings(spark: SparkSession, folder: str) -> DataFrame:
+    return sm.near_duplicate_pairs(postings(spark, folder))
+
+
+def upsert_curated_jobs(spark: SparkSession, folder: str, boundary: int | None = None) -> DataFrame:
+    """Build the stored table from arrivals before ``boundary``, merge the rest, merge it again.
+
+    ``boundary`` defaults to the middle of the seq range.  The stored layer is
+    written as a new table version per merge; the result is the curated view
+    of the final version.
+    """
+    accepted = _accepted(spark, folder).select("seq", "entity_key", "job_url", "completeness")
+    if boundary is None:
+        lo, hi = accepted.agg(F.min("seq"), F.max("seq")).first()
+        boundary = ((lo or 0) + (hi or 0)) // 2
+    out = new_output_dir(spark, "upsert_curated_jobs")
+    v0 = ex.write_table(dd.best_per_url(accepted.where(F.col("seq") < boundary)), f"{out}/v0")
+    batch = accepted.where(F.col("seq") >= boundary)
+    v1 = ex.write_table(dd.merge_batch(v0, batch), f"{out}/v1")
+    v2 = ex.write_table(dd.merge_batch(v1, batch), f"{out}/v2")
+    return dd.curated_view(v2).select("seq", "entity_key", "job_url", "completeness")

@@ -135,13 +135,27 @@ def order_for_export(jobs: DataFrame) -> DataFrame:
     return global_rank(jobs, export_order())
 
 
-def upsert_best(existing: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a new batch into a deduplicated table, keeping the better record.
+def best_per_url(jobs: DataFrame) -> DataFrame:
+    """The stored layer of a curated table: the best job per URL."""
+    return _best_per(jobs, "job_url")
+
+
+def merge_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge a batch of jobs into the stored per-URL layer.
 
     A stored job yields only to a strictly more complete one, or an equally
-    complete one with a lower seq, per job_url and per entity_key.  Because
-    the result is ``dedupe_best`` of the union, merging is idempotent and
-    order-free: merging a batch twice or in any grouping gives the same table.
+    complete one with a lower seq.  The merge is a ``max_by`` over the
+    union, so it is idempotent, commutative and associative: merging a batch
+    twice, or batches in any grouping, gives the same layer.
+    """
+    return best_per_url(stored.unionByName(batch.select(*stored.columns)))
+
+
+def curated_view(stored: DataFrame) -> DataFrame:
+    """The curated table over the stored per-URL layer: the best job per entity key.
+
+    Keeping the per-URL layer (rather than only the per-key winners) makes the
+    view equal to ``dedupe_best`` over all jobs ever merged, even when a URL
+    returns under another key.
     """
-    cols = existing.columns
-    return dedupe_best(existing.unionByName(batch.select(*cols)).dropDuplicates(["seq"]))
+    return _best_per(stored, "entity_key")
