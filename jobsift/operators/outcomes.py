@@ -162,3 +162,118 @@ def exclude_visited(outcomes: DataFrame, visited: DataFrame) -> DataFrame:
 def configured_domains(spark: SparkSession, domains: list[str] | None = None) -> DataFrame:
     domains = config.SOURCE_DOMAINS if domains is None else domains
     return spark.createDataFrame([(d, i) for i, d in enumerate(domains)], "source_domain string, _order int")
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used to test the jobs above.
+
+SOURCE_FUNNEL_SQL = """
+WITH sides AS (
+    SELECT plan_domain AS source_domain,
+           CASE WHEN outcome IN ('skipped', 'fetch_error', 'rejected', 'added', 'replaced', 'duplicate')
+                THEN 1 ELSE 0 END AS search_hits,
+           CASE WHEN outcome IN ('rejected', 'added', 'replaced', 'duplicate') THEN 1 ELSE 0 END AS fetched,
+           0 AS accepted,
+           0 AS rejected,
+           CASE WHEN outcome IN ('search_error', 'fetch_error') THEN 1 ELSE 0 END AS errors
+    FROM crawl_outcomes
+    UNION ALL
+    SELECT source, 0, 0,
+           CASE WHEN outcome IN ('added', 'replaced') THEN 1 ELSE 0 END,
+           CASE WHEN outcome = 'rejected' THEN 1 ELSE 0 END,
+           0
+    FROM crawl_outcomes
+    WHERE source IS NOT NULL
+    UNION ALL
+    SELECT * FROM (VALUES ('job-boards.greenhouse.test', 0, 0, 0, 0, 0), ('jobs.lever.test', 0, 0, 0, 0, 0))
+)
+SELECT source_domain,
+       CAST(SUM(search_hits) AS BIGINT) AS search_hits,
+       CAST(SUM(fetched) AS BIGINT) AS fetched,
+       CAST(SUM(accepted) AS BIGINT) AS accepted,
+       CAST(SUM(rejected) AS BIGINT) AS rejected,
+       CAST(SUM(errors) AS BIGINT) AS errors
+FROM sides
+GROUP BY source_domain
+"""
+
+BATCH_METRICS_SQL = """
+WITH q AS (
+    SELECT batch, list(query ORDER BY query_id) AS queries FROM search_log GROUP BY batch
+), c AS (
+    SELECT batch,
+           count(*) FILTER (WHERE outcome <> 'search_error') AS discovered_urls,
+           count(*) FILTER (WHERE outcome IN ('rejected', 'added', 'replaced', 'duplicate')) AS parsed_jobs,
+           count(*) FILTER (WHERE outcome IN ('added', 'replaced')) AS accepted_jobs,
+           count(*) FILTER (WHERE outcome IN ('rejected', 'duplicate')) AS rejected_jobs,
+           count(*) FILTER (WHERE outcome = 'fetch_error') AS fetch_errors
+    FROM crawl_outcomes GROUP BY batch
+)
+SELECT CAST(coalesce(q.batch, c.batch) AS INTEGER) AS batch,
+       coalesce(q.queries, CAST([] AS VARCHAR[])) AS queries,
+       CAST(coalesce(discovered_urls, 0) AS BIGINT) AS discovered_urls,
+       CAST(coalesce(parsed_jobs, 0) AS BIGINT) AS parsed_jobs,
+       CAST(coalesce(accepted_jobs, 0) AS BIGINT) AS accepted_jobs,
+       CAST(coalesce(rejected_jobs, 0) AS BIGINT) AS rejected_jobs,
+       CAST(coalesce(fetch_errors, 0) AS BIGINT) AS fetch_errors
+FROM q FULL OUTER JOIN c ON q.batch = c.batch
+"""
+
+RANK_SOURCES_SQL = """
+WITH domains(source_domain, ord) AS (
+    VALUES ('job-boards.greenhouse.test', 0), ('jobs.lever.test', 1)
+), counts AS (
+    SELECT d.source_domain, d.ord,
+           (SELECT count(*) FROM crawl_outcomes o
+             WHERE o.source = d.source_domain AND o.outcome IN ('added', 'replaced')) AS accepted,
+           (SELECT count(*) FROM crawl_outcomes o
+             WHERE o.plan_domain = d.source_domain
+               AND o.outcome IN ('skipped', 'fetch_error', 'rejected', 'added', 'replaced', 'duplicate')) AS search_hits,
+           (SELECT count(*) FROM crawl_outcomes o
+             WHERE o.plan_domain = d.source_domain AND o.outcome IN ('search_error', 'fetch_error')) AS errors
+    FROM domains d
+)
+SELECT source_domain,
+       CAST(row_number() OVER (ORDER BY accepted DESC, search_hits DESC, errors ASC, ord ASC) AS INTEGER) AS rank,
+       CAST(accepted AS BIGINT) AS accepted,
+       CAST(search_hits AS BIGINT) AS search_hits,
+       CAST(errors AS BIGINT) AS errors
+FROM counts
+"""
+
+LOOP_CONTROL_SQL = """
+WITH batches AS (
+    SELECT batch FROM search_log UNION SELECT batch FROM crawl_outcomes
+), m AS (
+    SELECT b.batch,
+           count(o.outcome) FILTER (WHERE o.outcome <> 'search_error') AS discovered,
+           count(o.outcome) FILTER (WHERE o.outcome IN ('added', 'replaced')) AS accepted,
+           count(o.outcome) FILTER (WHERE o.outcome = 'added') AS added
+    FROM batches b LEFT JOIN crawl_outcomes o ON o.batch = b.batch
+    GROUP BY b.batch
+), w AS (
+    SELECT batch, accepted,
+           row_number() OVER (ORDER BY batch) AS ordinal,
+           coalesce(sum(CASE WHEN accepted < 2 AND discovered < 8 THEN 1 ELSE 0 END)
+                    OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS weak_before,
+           sum(added) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS collected
+    FROM m
+), x AS (
+    SELECT *, ordinal - coalesce(max(CASE WHEN accepted > 0 THEN ordinal END)
+                                 OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS idle
+    FROM w
+)
+SELECT CAST(batch AS INTEGER) AS batch,
+       CAST(ordinal AS INTEGER) AS ordinal,
+       CAST(least(weak_before, 2) AS INTEGER) AS tier,
+       CAST(idle AS INTEGER) AS idle,
+       CAST(collected AS BIGINT) AS collected,
+       collected >= 50 OR ordinal >= 10 OR idle >= 3 AS stop
+FROM x
+"""
+
+EXCLUDE_VISITED_SQL = """
+SELECT o.outcome_id, o.job_url
+FROM crawl_outcomes o
+WHERE o.job_url IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM visited v WHERE v.job_url = o.job_url)
+"""

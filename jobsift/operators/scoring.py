@@ -164,3 +164,78 @@ def requirements_expr(description, hints: list[str] | None = None, max_chars: in
 def summarize_requirements(postings: DataFrame) -> DataFrame:
     """Requirements summary of each posting, at most 320 characters."""
     return postings.select("seq", requirements_expr("description").alias("requirements"))
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, built from the default
+# lexicons and catalog so that the SQL and the jobs share one list of terms.
+
+
+def _sql_str(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+def _sql_score(col: str, lexicon: dict[str, int]) -> str:
+    return "(" + " + ".join(f"CASE WHEN contains({col}, {_sql_str(t)}) THEN {w} ELSE 0 END" for t, w in lexicon.items()) + ")"
+
+
+def _sql_any(col: str, terms) -> str:
+    return "(" + " OR ".join(f"contains({col}, {_sql_str(t)})" for t in terms) + ")"
+
+
+_SQL_POSTINGS = """
+WITH p AS (SELECT DISTINCT seq, title, description FROM postings),
+x AS (
+    SELECT seq, lower(coalesce(title, '')) AS t,
+           lower(coalesce(title, '')) || chr(10) || lower(coalesce(description, '')) AS x,
+           lower(coalesce(description, '')) AS d
+    FROM p
+)"""
+
+SCORE_LEXICON_SQL = (
+    _SQL_POSTINGS
+    + "\nSELECT seq, "
+    + ", ".join(
+        f"CAST({_sql_score('x', lex)} AS INTEGER) AS {name}_score" for name, lex in config.LEXICONS.items()
+    )
+    + "\nFROM x\n"
+)
+
+_SQL_VERDICT = (
+    _SQL_POSTINGS
+    + """,
+s AS (
+    SELECT seq, """
+    + f"{_sql_score('x', config.AI_TERMS)} AS ai, {_sql_score('x', config.CAMPUS_TERMS)} AS campus, "
+    + f"{_sql_score('x', config.NEGATIVE_TERMS)} AS neg, "
+    + f"CASE WHEN {_sql_any('t', config.AI_TERMS)} THEN 2 ELSE 0 END AS tai, "
+    + f"CASE WHEN {_sql_any('t', config.CAMPUS_TERMS)} THEN 2 ELSE 0 END AS tcampus"
+    + """
+    FROM x
+), v AS (
+    SELECT seq, ai, campus, neg, tai, tcampus,
+           ai + campus + tai + tcampus - neg AS score,
+           ai >= 3 AND campus > 0 AND campus + tcampus >= 2 AND neg <= 2 AND ai + campus + tai + tcampus - neg >= 6
+               AS accepted,
+           concat_ws(', ',
+               CASE WHEN ai <> 0 THEN 'ai_score=' || ai END,
+               CASE WHEN campus <> 0 THEN 'campus_score=' || campus END,
+               CASE WHEN tai <> 0 THEN 'title_ai_bonus=' || tai END,
+               CASE WHEN tcampus <> 0 THEN 'title_campus_bonus=' || tcampus END,
+               CASE WHEN neg <> 0 THEN 'negative_score=' || neg END) AS parts
+    FROM s
+), verdicts AS (
+    SELECT seq, accepted, CAST(score AS INTEGER) AS match_score,
+           CASE WHEN NOT accepted AND neg >= 3 THEN 'rejected due to negative role signals: ' ELSE '' END
+           || CASE WHEN parts = '' THEN 'no strong signal found' ELSE parts END AS match_reason
+    FROM v
+)"""
+)
+
+CLASSIFY_POSTINGS_SQL = _SQL_VERDICT + "\nSELECT seq, accepted, match_score, match_reason FROM verdicts\n"
+
+TAG_SKILLS_SQL = (
+    _SQL_POSTINGS
+    + "\nSELECT seq, list_sort(list_filter(["
+    + ", ".join(f"CASE WHEN {_sql_any('d', kws)} THEN {_sql_str(tag)} END" for tag, kws in config.TECH_TAG_CATALOG.items())
+    + "], lambda tag: tag IS NOT NULL)) AS tech_tags\nFROM x\n"
+)

@@ -144,3 +144,17 @@ def run_summary(
 def rejection_breakdown(rejections: DataFrame) -> DataFrame:
     """Count of rejected postings per full reason string."""
     return rejections.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
+
+
+# Reference SQL (DuckDB dialect) for ``rejection_breakdown``: the rule verdict
+# query with rejected postings counted per reason.
+def _rejection_breakdown_sql() -> str:
+    from jobsift.operators.scoring import _SQL_VERDICT
+
+    return _SQL_VERDICT + (
+        "\nSELECT match_reason AS reason, CAST(count(*) AS BIGINT) AS n FROM verdicts"
+        " WHERE NOT accepted GROUP BY match_reason\n"
+    )
+
+
+REJECTION_BREAKDOWN_SQL = _rejection_breakdown_sql()
