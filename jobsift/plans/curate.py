@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions import text as tx
@@ -129,7 +129,12 @@ def run_summary(
         )
         .scalar()
     )
-    ts = generated_at if not isinstance(generated_at, str) else F.to_timestamp(F.lit(generated_at))
+    if isinstance(generated_at, Column):
+        ts = generated_at
+    elif isinstance(generated_at, str):
+        ts = F.to_timestamp(F.lit(generated_at))
+    else:
+        ts = F.lit(generated_at)
     return spark.range(1).select(
         F.lit(target).cast("int").alias("target_count"),
         collected.cast("bigint").alias("collected_count"),
