@@ -62,17 +62,50 @@ def _col(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# The common entities, decoded JVM-side in one level: '&amp;' goes last so that
+# '&amp;lt;' becomes '&lt;', not '<'.
+COMMON_ENTITIES = [
+    ("&lt;", "<"),
+    ("&gt;", ">"),
+    ("&quot;", '"'),
+    ("&#39;", "'"),
+    ("&apos;", "'"),
+    ("&nbsp;", "\u00a0"),
+    ("&amp;", "&"),
+]
+# An '&' that does not start one of the common entities needs the full decoder.
+_OTHER_AMP = "&(?!(?:" + "|".join(e[1:-1] for e, _ in COMMON_ENTITIES) + ");)"
+
+
+def _replace_common(c: Column) -> Column:
+    for entity, char in COMMON_ENTITIES:
+        c = F.replace(c, F.lit(entity), F.lit(char))
+    return c
+
+
 def decode_entities(col) -> Column:
-    """Decode HTML entities once, exactly as an HTML5 decoder does."""
+    """Decode HTML entities once, exactly as an HTML5 decoder does.
+
+    Values without '&' pass through; values whose entities are all common
+    ones are decoded by a JVM replace chain; only the rest take the exact
+    Python decoder (named, legacy, numeric and invalid references).
+    """
     c = _col(col)
-    return F.coalesce(_unescape(F.when(c.contains("&"), c)), c)
+    rare = c.rlike(_OTHER_AMP)
+    return (
+        F.when(~c.contains("&"), c)
+        .when(~rare, _replace_common(c))
+        .otherwise(F.coalesce(_unescape(F.when(rare, c)), c))
+    )
 
 
 def decode_entities_items(col) -> Column:
     """decode_entities applied to every item of an array<string> column."""
     c = _col(col)
-    needs = F.exists(c, lambda x: x.contains("&"))
-    return F.coalesce(_unescape_items(F.when(needs, c)), c)
+    rare = F.exists(c, lambda x: x.rlike(_OTHER_AMP))
+    return F.when(rare, F.coalesce(_unescape_items(F.when(rare, c)), c)).otherwise(
+        F.transform(c, lambda x: F.when(x.contains("&"), _replace_common(x)).otherwise(x))
+    )
 
 
 def strip_tags_and_space(col) -> Column:

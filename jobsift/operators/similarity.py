@@ -16,6 +16,8 @@ signatures agree on at least ``threshold`` of positions (an estimate of
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,13 +36,29 @@ def shingles(col: Column, k: int = SHINGLE_CHARS) -> Column:
     return F.array_distinct(grams)
 
 
-def _seeded(seed: int):
-    return lambda s: F.xxhash64(F.lit(seed), s)
+def _masks(num_hashes: int) -> list[int]:
+    """Fixed 64-bit XOR masks, one per signature position (signed for Spark longs)."""
+    rng = random.Random(20260105)
+    out = []
+    for _ in range(num_hashes):
+        m = rng.getrandbits(64)
+        out.append(m - (1 << 64) if m >= 1 << 63 else m)
+    return out
+
 
+def minhash_signatures(texts: DataFrame, text_col: str, num_hashes: int = NUM_HASHES) -> DataFrame:
+    """Per row key ``seq``: MinHash signature (array of longs) of the text's 3-grams.
 
-def minhash(sh: Column, num_hashes: int = NUM_HASHES) -> Column:
-    """MinHash signature: per seed, the least 64-bit hash over the shingles."""
-    return F.array(*[F.array_min(F.transform(sh, _seeded(i))) for i in range(num_hashes)])
+    Each shingle is hashed once; signature position i is the least
+    ``hash XOR mask_i``.  The minimums are one grouped aggregation, combined
+    map-side, so the work stays in generated code.
+    """
+    grams = texts.select("seq", F.explode(shingles(F.col(text_col))).alias("_g"))
+    hashed = grams.select("seq", F.xxhash64("_g").alias("_h"))
+    mins = hashed.groupBy("seq").agg(
+        *[F.min(F.col("_h").bitwiseXOR(F.lit(m))).alias(f"_m{i}") for i, m in enumerate(_masks(num_hashes))]
+    )
+    return mins.select("seq", F.array(*[F.col(f"_m{i}") for i in range(num_hashes)]).alias("sig"))
 
 
 def near_duplicate_pairs(
@@ -55,7 +73,7 @@ def near_duplicate_pairs(
     sig = postings.select("seq", entity_key().alias("_key"), F.xxhash64(given).alias("_text")).where(
         F.col("_key") != "||"
     )
-    sig = sig.select("seq", "_text", minhash(shingles(F.col("_key")), num_hashes).alias("sig"))
+    sig = minhash_signatures(sig, "_key", num_hashes).join(sig.select("seq", "_text"), "seq")
     banded = sig.select(
         "seq",
         F.posexplode(

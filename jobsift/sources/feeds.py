@@ -84,16 +84,20 @@ def _render_nested(values: pd.Series, ascii_body: pd.Series) -> pd.Series:
     return pd.Series([_as_written(v, bool(a)) for v, a in zip(values, ascii_body)])
 
 
-def nested_text(value: Column, body: Column) -> Column:
+def nested_text(value: Column, ascii_body: Column) -> Column:
     """JSON text of a field: strings as is, nested objects and arrays in the body's own layout.
 
     Spark renders nested values compactly; the stored bodies use ', ' and
     ': ' separators.  Only values that are objects or arrays take the
-    Python step.
+    Python step; all others reach it as nulls.
     """
     nested = value.startswith("{") | value.startswith("[")
-    ascii_body = ~body.rlike(r"[^\x00-\x7F]")
-    return F.when(nested, _render_nested(value, ascii_body)).otherwise(value)
+    return F.when(nested, _render_nested(F.when(nested, value), ascii_body)).otherwise(value)
+
+
+def _ascii_flag(body: Column) -> Column:
+    """Whether a body escapes all non-ASCII text (computed once per feed)."""
+    return ~body.rlike(r"[^\x00-\x7F]")
 
 
 def feed_status(feeds: DataFrame) -> DataFrame:
@@ -117,7 +121,8 @@ def feed_status(feeds: DataFrame) -> DataFrame:
 def _elements(feeds: DataFrame, array_text: Column) -> DataFrame:
     """One row per object element of a JSON array text, with its array position."""
     items = F.from_json(array_text, T.ArrayType(_S))
-    exploded = feeds.select("*", F.posexplode(items).alias("pos", "_item"))
+    keep = [c for c in feeds.columns if c != "body"]
+    exploded = feeds.select(*keep, F.posexplode(items).alias("pos", "_item"))
     is_object = F.ltrim("_item").startswith("{") & F.try_parse_json("_item").isNotNull()
     return exploded.where(is_object).withColumn("pos", F.col("pos").cast("int"))
 
@@ -136,10 +141,11 @@ def attach_companies(tokens: DataFrame, boards: DataFrame) -> DataFrame:
 def ingest_lever(feeds: DataFrame, boards: DataFrame) -> DataFrame:
     """One posting per object element of each good format-L feed."""
     good = feed_status(feeds).where(F.col("quarantine").isNull() & (F.col("provider") == LEVER))
-    el = _elements(good.select("feed_id", "board_token", "body"), F.col("body"))
+    good = good.select("feed_id", "board_token", "body", _ascii_flag(F.col("body")).alias("_ascii"))
+    el = _elements(good, F.col("body"))
     j = F.from_json("_item", LEVER_JOB)
     el = el.withColumn("_j", j).withColumn("_cat", F.from_json("_j.categories", LEVER_CATEGORIES))
-    field = lambda name: tx.text(nested_text(F.col(f"_j.{name}"), F.col("body")))
+    field = lambda name: tx.text(nested_text(F.col(f"_j.{name}"), F.col("_ascii")))
     loc = tx.text(F.col("_cat.location"))
     desc = tx.clean(
         F.concat_ws(
@@ -175,11 +181,11 @@ def ingest_lever(feeds: DataFrame, boards: DataFrame) -> DataFrame:
 def ingest_greenhouse(feeds: DataFrame) -> DataFrame:
     """One posting per object element of ``jobs`` of each good format-G feed."""
     good = feed_status(feeds).where(F.col("quarantine").isNull() & (F.col("provider") == GREENHOUSE))
-    good = good.select("feed_id", "board_token", "body")
+    good = good.select("feed_id", "board_token", "body", _ascii_flag(F.col("body")).alias("_ascii"))
     el = _elements(good, F.from_json("body", GREENHOUSE_BODY)["jobs"])
     el = el.withColumn("_j", F.from_json("_item", GREENHOUSE_JOB))
     el = el.withColumn("_loc", F.from_json("_j.location", GREENHOUSE_LOCATION))
-    body = F.col("body")
+    ascii_body = F.col("_ascii")
     meta_items = F.filter(F.from_json("_j.metadata", T.ArrayType(_S)), lambda s: F.ltrim(s).startswith("{"))
     meta_values = F.flatten(
         F.transform(
@@ -194,21 +200,21 @@ def ingest_greenhouse(feeds: DataFrame) -> DataFrame:
     needs = F.exists("_meta_vals", lambda v: v.startswith("[") | v.startswith("{"))
     el = el.withColumn(
         "_meta_text",
-        F.when(needs, _render_meta(F.col("_meta_vals"), ~body.rlike(r"[^\x00-\x7F]"))).otherwise(
+        F.when(needs, _render_meta(F.when(needs, F.col("_meta_vals")), ascii_body)).otherwise(
             F.array_join("_meta_vals", " ")
         ),
     )
-    loc_name = tx.text(nested_text(F.col("_loc.name"), body))
-    title = tx.text(nested_text(F.col("_j.title"), body))
+    loc_name = tx.text(nested_text(F.col("_loc.name"), ascii_body))
+    title = tx.text(nested_text(F.col("_j.title"), ascii_body))
     desc = tx.clean(
-        F.concat_ws(" ", title, loc_name, tx.text(nested_text(F.col("_j.content"), body)), F.col("_meta_text"))
+        F.concat_ws(" ", title, loc_name, tx.text(nested_text(F.col("_j.content"), ascii_body)), F.col("_meta_text"))
     )
     out = el.select(
         "feed_id",
         "pos",
         "board_token",
         tx.clean(title).alias("title"),
-        tx.clean(nested_text(F.col("_j.company_name"), body)).alias("company"),
+        tx.clean(nested_text(F.col("_j.company_name"), ascii_body)).alias("company"),
         tx.clean(loc_name).alias("location"),
         desc.alias("description"),
         tx.text(F.col("_j.absolute_url")).alias("job_url"),
