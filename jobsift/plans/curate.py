@@ -2,8 +2,8 @@
 
 Pipeline: clean -> classify -> (rejection log | tag, summarize, key) ->
 arrival cut -> dedupe -> export order.  The classified table is read by
-several sinks, so it is checkpointed once (to the session's shared
-checkpoint folder) instead of being recomputed per sink.
+several sinks, so it is written once as a table in the session's shared
+checkpoint folder instead of being recomputed per sink.
 """
 
 from __future__ import annotations
@@ -66,12 +66,17 @@ class Curation:
     rejections: DataFrame  # rejection log (cleaned title and company)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by a reliable checkpoint in the session's checkpoint folder."""
-    from jobsift.session import checkpoint_root
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Cut lineage: write the frame once as Parquet under the checkpoint folder and read it back.
 
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    Unlike an uncached ``checkpoint()``, this computes the plan once, and
+    later readers get column pruning and filter pushdown on the table.
+    """
+    from jobsift.session import new_output_dir
+
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def curate(postings: DataFrame, target: int | None = None, verdicts=None, extractions=None, checkpoint=True) -> Curation:
