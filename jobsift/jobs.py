@@ -21,6 +21,7 @@ from jobsift.operators import search as se
 from jobsift.operators import similarity as sm
 from jobsift.operators import normalize as nz
 from jobsift.operators import scoring as sc
+from jobsift.plans import collect as co
 from jobsift.plans import crawl as cr
 from jobsift.plans import curate as cu
 from jobsift.session import new_output_dir
@@ -395,6 +396,58 @@ def plan_next_batch(spark: SparkSession, folder: str, batch: int | None = None)
     return cr.plan_next_batch(_replies(spark, folder), log, read_table(spark, folder, "crawl_outcomes"), batch)
 
 
+# Collection run ----------------------------------------------------------------
+
+
+def _run_outcomes(spark: SparkSession, folder: str, target: int | None = None) -> DataFrame:
+    return co.run_outcomes(
+        read_table(spark, folder, "search_log"),
+        read_table(spark, folder, "search_results"),
+        _candidates(spark, folder),
+        read_table(spark, folder, "job_pages"),
+        read_table(spark, folder, "visited"),
+        _replies(spark, folder),
+        target=target,
+    )
+
+
+def execute_search_batch(spark: SparkSession, folder: str, batch: int | None = None) -> DataFrame:
+    """Outcome rows of one search batch (default: the first batch of the search log).
+
+    Earlier batches of the run shape what the batch sees: URLs they visited
+    are not visited again, and their accepted openings count toward the target.
+    """
+    log = read_table(spark, folder, "search_log")
+    if batch is None:
+        batch = log.agg(F.min("batch")).first()[0]
+    return co.execute_search_batch(_run_outcomes(spark, folder), batch).select(*co.OUTCOME_COLUMNS)
+
+
+def collect_to_target(spark: SparkSession, folder: str, target: int | None = None) -> DataFrame:
+    """Whole collection run replayed over the stored searches; returns the collected jobs in export order.
+
+    Writes the run's outcome table, its per-batch metrics and loop state,
+    the CSV and JSON Lines exports, the rejection log and the run report.
+    """
+    target = DEFAULT_TARGET if target is None else target
+    out = new_output_dir(spark, "collect_to_target")
+    outcomes = ex.write_table(_run_outcomes(spark, folder, target), f"{out}/outcomes")
+    log = read_table(spark, folder, "search_log")
+    ran = log.join(outcomes.select("batch").distinct(), "batch", "left_semi")
+    metrics = oc.batch_metrics(ran, outcomes)
+    ex.write_table(oc.loop_control(metrics), f"{out}/loop_control")
+    ex.write_table(metrics.drop("_added"), f"{out}/batch_metrics")
+    jobs = cu.materialize(co.collected_jobs(outcomes))
+    ex.export_csv(jobs, f"{out}/csv")
+    ex.export_json(jobs, f"{out}/json")
+    rejections = outcomes.where(F.col("outcome") == "rejected").select(
+        "job_url", "title", "company", F.col("match_reason").alias("reason")
+    )
+    ex.write_table(rejections, f"{out}/rejections")
+    ex.export_report(cu.run_summary(jobs, rejections, ran, target, _report_time(spark, folder)), f"{out}/report")
+    return jobs
+
+
 # Reports -----------------------------------------------------------------------
 
 

@@ -29,7 +29,7 @@ from jobsift.operators import replies as rp
 from jobsift.operators import scoring as sc
 from jobsift.operators.search import canonical_domain, latest_per_url
 from jobsift.plans import crawl as cr
-from jobsift.plans.curate import JOB_COLUMNS, enrich
+from jobsift.plans.curate import JOB_COLUMNS, enrich, materialize
 from jobsift.sources import links as lk
 
 
@@ -68,22 +68,27 @@ def run_outcomes(
     k = config.RESULTS_PER_QUERY if k is None else k
     web = lk.filter_links(lk.extract_links(results), results, search_log, visited, k)
     board = board_slices(candidates, search_log, visited, k)
-    answered = lk.priority_union(board, web, search_log)
+    answered = lk.first_provider(board, web)
     prio = F.array_position(F.array(*[F.lit(p) for p in lk.PROVIDER_PRIORITY]), F.col("provider"))
     log = search_log.select("query_id", "batch", F.col("source_domain").alias("plan_domain"))
     links = answered.join(log, "query_id").withColumn("_prio", prio)
-    order = [F.col("batch"), F.col("query_id"), F.col("_prio"), F.coalesce("result_id", F.lit(-1)), F.col("rank")]
-    first = links.groupBy("job_url").agg(F.min(F.struct(*order)).alias("_o"))
+    links = links.withColumn("_page", F.coalesce("result_id", F.lit(-1)))
+    order = ["batch", "query_id", "_prio", "_page", "rank"]
+    first = links.groupBy("job_url").agg(F.min(F.struct(*order, "provider", "plan_domain")).alias("_o"))
     first = first.select("job_url", "_o.*")
-    arrivals = dd.global_rank(first, order, name="arrival").withColumn("arrival", F.col("arrival").cast("long"))
+    arrivals = dd.global_rank(first, [F.col(c) for c in order] + [F.col("job_url")], name="arrival")
+    arrivals = materialize(
+        arrivals.withColumn("arrival", F.col("arrival").cast("long")).drop("_prio", "_page"), "run_arrivals"
+    )
 
     resolved = cr.resolve_postings(arrivals.select("job_url"), candidates, pages)
     judged = rp.merge_model_verdicts(sc.with_verdict(resolved), replies)
-    judged = arrivals.join(judged, "job_url")
+    judged = materialize(arrivals.join(judged, "job_url"), "run_judged")
     ok = judged.where(F.col("origin") != "error")
     accepted = enrich(
         rp.merge_model_extractions(ok.where(F.col("accepted")), replies), tags="tech_tags", requirements="requirements"
     ).withColumn("seq", F.col("arrival"))
+    accepted = materialize(accepted, "run_accepted")
     labels = dd.dedupe_audit(accepted.select("seq", "entity_key", "completeness")).select(
         F.col("seq").alias("arrival"), "label"
     )
@@ -97,7 +102,7 @@ def run_outcomes(
         .when(~F.col("accepted"), F.lit("rejected"))
         .otherwise(F.col("label"))
     )
-    out = out.withColumn("outcome", outcome)
+    out = materialize(out.withColumn("outcome", outcome), "run_outcomes")
     return stop_after_loop_end(out, search_log)
 
 

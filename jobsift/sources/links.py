@@ -76,22 +76,40 @@ def filter_links(
     return ranked.select("result_id", "query_id", "provider", "rank", "job_url")
 
 
-def priority_union(board: DataFrame, web: DataFrame, search_log: DataFrame) -> DataFrame:
-    """Per query, the rows of the first provider with any: board feed, DuckDuckGo, Bing.
+def board_rows(board: DataFrame, search_log: DataFrame) -> DataFrame:
+    """Board answer rows of each query: the top candidates of its canonical domain.
 
-    ``board`` holds per-source top candidates (source, rank, job_url); each
-    query takes those of its canonical domain.  ``web`` holds filter_links rows.
+    ``board`` holds per-source top candidates (source, rank, job_url).  A
+    query's role, term and page do not change the board answer.
     """
     queries = search_log.select("query_id", canonical_domain("source_domain").alias("source"))
-    board_rows = queries.join(board.select("source", "rank", "job_url"), "source").select(
+    return queries.join(board.select("source", "rank", "job_url"), "source").select(
         "query_id",
         F.lit("board").alias("provider"),
         F.lit(None).cast("long").alias("result_id"),
         "rank",
         "job_url",
     )
-    rows = board_rows.unionByName(web.select("query_id", "provider", "result_id", "rank", "job_url"))
+
+
+def first_provider(board_per_query: DataFrame, web: DataFrame) -> DataFrame:
+    """Per query, the rows of the first provider with any: board feed, DuckDuckGo, Bing.
+
+    ``board_per_query`` holds board rows already assigned to queries;
+    ``web`` holds filter_links rows.  A failed or missing provider is empty.
+    """
+    cols = ["query_id", "provider", "result_id", "rank", "job_url"]
+    rows = board_per_query.select(*cols).unionByName(web.select(*cols))
     prio = F.array_position(F.array(*[F.lit(p) for p in PROVIDER_PRIORITY]), F.col("provider"))
     rows = rows.withColumn("_prio", prio)
     best = rows.groupBy("query_id").agg(F.min("_prio").alias("_prio"))
     return rows.join(best, ["query_id", "_prio"], "left_semi").drop("_prio")
+
+
+def priority_union(board: DataFrame, web: DataFrame, search_log: DataFrame) -> DataFrame:
+    """Per query, the rows of the first provider with any: board feed, DuckDuckGo, Bing.
+
+    ``board`` holds per-source top candidates (source, rank, job_url); each
+    query takes those of its canonical domain.  ``web`` holds filter_links rows.
+    """
+    return first_provider(board_rows(board, search_log), web)
