@@ -101,15 +101,29 @@ def take_until_target(jobs: DataFrame, n: int | None) -> DataFrame:
     return jobs.where(F.col("seq") <= target_cutoff(jobs, n).scalar())
 
 
-def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
+def global_rank(
+    df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None, materialized: bool = False
+) -> DataFrame:
     """Add a dense 1-based rank over a total order without a single-partition window.
 
     Rows are range-partitioned and sorted by ``order`` (which must be a
     total order, e.g. end with a unique column); each row's rank is its
     partition's offset plus its position inside the partition.  The offsets
     table has one row per partition, a proven bound, so it is broadcast.
+
+    The input is read three times (range sampling, partition counts, the
+    ranked rows), so unless ``materialized`` says it is already a stored
+    table, it is first written once under the checkpoint folder; an
+    expensive upstream plan then runs once, and every reader sees the same
+    rows even if a task is retried.
     """
+    from jobsift.session import new_output_dir
+
     spark = df.sparkSession
+    if not materialized:
+        path = new_output_dir(spark, "ranked_input")
+        df.write.parquet(path)
+        df = spark.read.parquet(path)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ids = sorted_df.select(

@@ -9,6 +9,7 @@ checkpoint folder instead of being recomputed per sink.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,12 +59,23 @@ def enrich(accepted: DataFrame, tags: str | None = None, requirements: str | Non
 
 @dataclass
 class Curation:
-    """Results of one curation run."""
+    """Results of one curation run.
+
+    ``jobs`` is built on first use: ranking writes its input once, so callers
+    that only need the accepted or rejected rows never run it.
+    """
 
     classified: DataFrame  # every posting with its verdict (cleaned fields)
     accepted: DataFrame  # accepted jobs before the arrival cut, enriched
-    jobs: DataFrame  # ranked, deduplicated jobs
     rejections: DataFrame  # rejection log (cleaned title and company)
+    target: int | None = None
+
+    @cached_property
+    def jobs(self) -> DataFrame:
+        """Ranked, deduplicated jobs."""
+        cut = dd.take_until_target(self.accepted, self.target)
+        best = dd.dedupe_best(cut.select(*JOB_COLUMNS, "entity_key", "completeness"))
+        return dd.order_for_export(best).select("rank", *JOB_COLUMNS)
 
 
 def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
@@ -96,11 +108,7 @@ def curate(postings: DataFrame, target: int | None = None, verdicts=None, extrac
         accepted = enrich(extractions(accepted), tags="tech_tags", requirements="requirements")
     else:
         accepted = enrich(accepted)
-    cut = dd.take_until_target(accepted, target)
-    best = dd.dedupe_best(cut.select(*JOB_COLUMNS, "entity_key", "completeness"))
-    ranked = dd.order_for_export(best)
-    jobs = ranked.select("rank", *JOB_COLUMNS)
-    return Curation(classified=classified, accepted=accepted, jobs=jobs, rejections=rejections)
+    return Curation(classified=classified, accepted=accepted, rejections=rejections, target=target)
 
 
 def run_summary(
