@@ -24,7 +24,10 @@ def completeness_expr(
     salary="salary", location="location", requirements="requirements", tech_tags="tech_tags", description="description"
 ) -> Column:
     """How complete a job record is: salary 3, location 2, requirements 2, 1 per tag, up to 3 for length."""
-    c = lambda n: F.col(n) if isinstance(n, str) else n
+
+    def c(n):
+        return F.col(n) if isinstance(n, str) else n
+
     return (
         F.when(c(salary) != "", 3).otherwise(0)
         + F.when(c(location) != "", 2).otherwise(0)

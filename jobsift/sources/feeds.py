@@ -145,7 +145,9 @@ def ingest_lever(feeds: DataFrame, boards: DataFrame) -> DataFrame:
     el = _elements(good, F.col("body"))
     j = F.from_json("_item", LEVER_JOB)
     el = el.withColumn("_j", j).withColumn("_cat", F.from_json("_j.categories", LEVER_CATEGORIES))
-    field = lambda name: tx.text(nested_text(F.col(f"_j.{name}"), F.col("_ascii")))
+    def field(name):
+        return tx.text(nested_text(F.col(f"_j.{name}"), F.col("_ascii")))
+
     loc = tx.text(F.col("_cat.location"))
     desc = tx.clean(
         F.concat_ws(
