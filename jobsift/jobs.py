@@ -24,7 +24,7 @@ from jobsift.operators import scoring as sc
 from jobsift.plans import collect as co
 from jobsift.plans import crawl as cr
 from jobsift.plans import curate as cu
-from jobsift.session import new_output_dir
+from jobsift.session import materialize, new_output_dir
 from jobsift.sinks import export as ex
 from jobsift.sources import feeds as fd
 from jobsift.sources import links as lk
@@ -94,11 +94,15 @@ def dedupe_best(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return dd.dedupe_audit(_accepted(spark, folder)).select("seq", "entity_key", "completeness", "label")
+    # The audit reads its input twice (first arrivals, then the labels): write
+    # the narrow key columns once rather than classifying every posting twice.
+    keys = materialize(_accepted(spark, folder).select("seq", "entity_key", "completeness"), "accepted_keys")
+    return dd.dedupe_audit(keys).select("seq", "entity_key", "completeness", "label")
 
 
 def take_until_target(spark: SparkSession, folder: str, n: int = DEFAULT_TARGET) -> DataFrame:
-    return dd.take_until_target(_accepted(spark, folder), n).select("seq", "entity_key")
+    keys = materialize(_accepted(spark, folder).select("seq", "entity_key"), "accepted_keys")
+    return dd.take_until_target(keys, n).select("seq", "entity_key")
 
 
 def order_for_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +114,7 @@ def curate_postings(spark: SparkSession, folder: str, target: int | None = None)
     """Whole curation: writes CSV, JSON Lines, rejection log and run report; returns ranked jobs."""
     run = cu.curate(postings(spark, folder), target=target)
     out = new_output_dir(spark, "curate_postings")
-    jobs = cu.materialize(run.jobs)
+    jobs = materialize(run.jobs)
     ex.export_csv(jobs, f"{out}/csv")
     ex.export_json(jobs, f"{out}/json")
     ex.write_table(run.rejections.drop("seq"), f"{out}/rejections")
@@ -316,7 +320,7 @@ def resolve_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_and_classify(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict per discovered URL; writes the rejection table and the fetch error table."""
-    judged = cu.materialize(cr.resolve_and_classify(_resolved(spark, folder)))
+    judged = materialize(cr.resolve_and_classify(_resolved(spark, folder)))
     out = new_output_dir(spark, "resolve_and_classify")
     ex.write_table(
         judged.where(F.col("status") == "rejected").select(
@@ -379,7 +383,7 @@ def curate_with_model_replies(spark: SparkSession, folder: str, target: int | No
     """Curation with usable stored model verdicts and extractions; writes the same outputs."""
     run = _model_curation(spark, folder, target)
     out = new_output_dir(spark, "curate_with_model_replies")
-    jobs = cu.materialize(run.jobs)
+    jobs = materialize(run.jobs)
     ex.export_csv(jobs, f"{out}/csv")
     ex.export_json(jobs, f"{out}/json")
     ex.write_table(run.rejections.drop("seq"), f"{out}/rejections")
@@ -437,7 +441,7 @@ def collect_to_target(spark: SparkSession, folder: str, target: int | None = Non
     metrics = oc.batch_metrics(ran, outcomes)
     ex.write_table(oc.loop_control(metrics), f"{out}/loop_control")
     ex.write_table(metrics.drop("_added"), f"{out}/batch_metrics")
-    jobs = cu.materialize(co.collected_jobs(outcomes))
+    jobs = materialize(co.collected_jobs(outcomes))
     ex.export_csv(jobs, f"{out}/csv")
     ex.export_json(jobs, f"{out}/json")
     rejections = outcomes.where(F.col("outcome") == "rejected").select(

@@ -120,13 +120,11 @@ def global_rank(
     expensive upstream plan then runs once, and every reader sees the same
     rows even if a task is retried.
     """
-    from jobsift.session import new_output_dir
+    from jobsift.session import materialize
 
     spark = df.sparkSession
     if not materialized:
-        path = new_output_dir(spark, "ranked_input")
-        df.write.parquet(path)
-        df = spark.read.parquet(path)
+        df = materialize(df, "ranked_input")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ids = sorted_df.select(

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions import text as tx
 from jobsift.operators.normalize import entity_key
+from jobsift.session import materialize
 
 NUM_HASHES = 32
 BANDS = 8
@@ -74,6 +75,10 @@ def near_duplicate_pairs(
         F.col("_key") != "||"
     )
     sig = minhash_signatures(sig, "_key", num_hashes).join(sig.select("seq", "_text"), "seq")
+    # Buckets, heads and both pair sides all read the signatures: write them
+    # once (one long array and a hash per posting) instead of re-deriving them
+    # from the posting text for every reader.
+    sig = materialize(sig, "minhash_signatures")
     banded = sig.select(
         "seq",
         F.posexplode(

@@ -29,7 +29,8 @@ from jobsift.operators import replies as rp
 from jobsift.operators import scoring as sc
 from jobsift.operators.search import canonical_domain, latest_per_url
 from jobsift.plans import crawl as cr
-from jobsift.plans.curate import JOB_COLUMNS, enrich, materialize
+from jobsift.plans.curate import JOB_COLUMNS, enrich
+from jobsift.session import materialize
 from jobsift.sources import links as lk
 
 

@@ -17,6 +17,7 @@ from jobsift.operators import replies as rp
 from jobsift.operators import scoring as sc
 from jobsift.operators import search as se
 from jobsift.operators.search import latest_per_url
+from jobsift.session import materialize
 from jobsift.sources import pages as pg
 
 POSTING_FIELDS = ["title", "company", "location", "salary", "description", "source"]
@@ -35,7 +36,9 @@ def resolve_postings(outcomes: DataFrame, candidates: DataFrame, pages: DataFram
     """Raw posting per distinct discovered URL: feed record, else parsed page, else an error row."""
     wanted = outcomes.where(F.col("job_url").isNotNull()).select("job_url").distinct()
     feed = latest_per_url(candidates.where(F.col("job_url").isNotNull())).join(wanted, "job_url", "left_semi")
-    feed = feed.select("job_url", *POSTING_FIELDS, F.lit("feed").alias("origin"))
+    # Both the misses and the result read the feed matches: write them once
+    # rather than parsing every feed body twice.
+    feed = materialize(feed.select("job_url", *POSTING_FIELDS, F.lit("feed").alias("origin")), "feed_matches")
     misses = wanted.join(feed.select("job_url"), "job_url", "left_anti")
     stored = latest_pages(pages, misses).where((F.col("status") == 200) & F.col("html").isNotNull())
     parsed = pg.assemble(pg.extract(stored)).select(

@@ -18,6 +18,7 @@ from jobsift.functions import text as tx
 from jobsift.operators import dedupe as dd
 from jobsift.operators import scoring as sc
 from jobsift.operators.normalize import entity_key
+from jobsift.session import materialize
 
 JOB_COLUMNS = [
     "seq",
@@ -78,19 +79,6 @@ class Curation:
         return dd.order_for_export(best).select("rank", *JOB_COLUMNS)
 
 
-def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
-    """Cut lineage: write the frame once as Parquet under the checkpoint folder and read it back.
-
-    Unlike an uncached ``checkpoint()``, this computes the plan once, and
-    later readers get column pruning and filter pushdown on the table.
-    """
-    from jobsift.session import new_output_dir
-
-    path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def curate(postings: DataFrame, target: int | None = None, verdicts=None, extractions=None, checkpoint=True) -> Curation:
     """Classify, keep accepted, tag, summarize, cut at the target, dedupe and rank.
 

@@ -15,7 +15,7 @@ import threading
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCK = threading.Lock()
 _SHIPPED: set[int] = set()
@@ -49,6 +49,18 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/jobsift-runs/{name}/{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Cut lineage: write the frame once as Parquet under the checkpoint folder and read it back.
+
+    Unlike an uncached ``checkpoint()``, this computes the plan once, and
+    later readers get column pruning and filter pushdown on the table.  The
+    written table survives lost executors, so readers never recompute it.
+    """
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers of a local session.
 
