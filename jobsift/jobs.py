@@ -29,7 +29,7 @@ from jobsift.sinks import export as ex
 from jobsift.sources import feeds as fd
 from jobsift.sources import links as lk
 from jobsift.sources import pages as pg
-from jobsift.sources.tables import as_text, postings, read_table
+from jobsift.sources.tables import as_text, one_per_seq, postings, raw_postings, read_table
 
 DEFAULT_TARGET = config.TARGET_COUNT
 
@@ -44,7 +44,7 @@ def _report_time(spark: SparkSession, folder: str):
 
 
 def clean_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    return nz.clean_corpus(postings(spark, folder))
+    return one_per_seq(nz.clean_corpus(raw_postings(spark, folder)))
 
 
 def explode_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,41 +52,41 @@ def explode_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def entity_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return nz.entity_keys(postings(spark, folder))
+    return one_per_seq(nz.entity_keys(raw_postings(spark, folder)))
 
 
 def extract_salaries(spark: SparkSession, folder: str) -> DataFrame:
-    return nz.extract_salaries(postings(spark, folder))
+    return one_per_seq(nz.extract_salaries(raw_postings(spark, folder)))
 
 
 # Postings: rules ---------------------------------------------------------------
 
 
 def score_lexicon(spark: SparkSession, folder: str) -> DataFrame:
-    return sc.score_lexicon(postings(spark, folder))
+    return one_per_seq(sc.score_lexicon(raw_postings(spark, folder)))
 
 
 def classify_postings(spark: SparkSession, folder: str) -> DataFrame:
-    return sc.classify_postings(postings(spark, folder))
+    return one_per_seq(sc.classify_postings(raw_postings(spark, folder)))
 
 
 def rejection_log(spark: SparkSession, folder: str) -> DataFrame:
-    return sc.rejection_log(sc.with_verdict(postings(spark, folder)))
+    return one_per_seq(sc.rejection_log(sc.with_verdict(raw_postings(spark, folder))))
 
 
 def tag_skills(spark: SparkSession, folder: str) -> DataFrame:
-    return sc.tag_skills(postings(spark, folder))
+    return one_per_seq(sc.tag_skills(raw_postings(spark, folder)))
 
 
 def summarize_requirements(spark: SparkSession, folder: str) -> DataFrame:
-    return sc.summarize_requirements(postings(spark, folder))
+    return one_per_seq(sc.summarize_requirements(raw_postings(spark, folder)))
 
 
 # Curation ----------------------------------------------------------------------
 
 
 def _accepted(spark: SparkSession, folder: str) -> DataFrame:
-    return cu.curate(postings(spark, folder), checkpoint=False).accepted
+    return cu.curate(raw_postings(spark, folder), checkpoint=False).accepted
 
 
 def dedupe_best(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +112,7 @@ def order_for_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def curate_postings(spark: SparkSession, folder: str, target: int | None = None) -> DataFrame:
     """Whole curation: writes CSV, JSON Lines, rejection log and run report; returns ranked jobs."""
-    run = cu.curate(postings(spark, folder), target=target)
+    run = cu.curate(raw_postings(spark, folder), target=target)
     out = new_output_dir(spark, "curate_postings")
     jobs = materialize(run.jobs)
     ex.export_csv(jobs, f"{out}/csv")
@@ -125,7 +125,7 @@ def curate_postings(spark: SparkSession, folder: str, target: int | None = None)
 
 
 def _curated(spark: SparkSession, folder: str, target: int | None = None) -> DataFrame:
-    return cu.curate(postings(spark, folder), target=target).jobs
+    return cu.curate(raw_postings(spark, folder), target=target).jobs
 
 
 def export_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +137,7 @@ def export_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, folder: str, target: int | None = DEFAULT_TARGET) -> DataFrame:
-    run = cu.curate(postings(spark, folder), target=target)
+    run = cu.curate(raw_postings(spark, folder), target=target)
     log = read_table(spark, folder, "search_log")
     return cu.run_summary(run.jobs, run.rejections, log, target, _report_time(spark, folder))
 
@@ -148,7 +148,7 @@ def export_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejection_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    return cu.rejection_breakdown(sc.rejection_log(sc.with_verdict(postings(spark, folder))))
+    return cu.rejection_breakdown(one_per_seq(sc.rejection_log(sc.with_verdict(raw_postings(spark, folder)))))
 
 
 # Crawl outcomes ----------------------------------------------------------------
@@ -342,12 +342,12 @@ def _replies(spark: SparkSession, folder: str) -> DataFrame:
 def merge_model_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     classified = sc.with_verdict(tx_postings(spark, folder))
     merged = rp.merge_model_verdicts(classified, _replies(spark, folder))
-    return merged.select("seq", "accepted", "match_score", "match_reason", "verdict_source")
+    return one_per_seq(merged.select("seq", "accepted", "match_score", "match_reason", "verdict_source"))
 
 
 def merge_model_extractions(spark: SparkSession, folder: str) -> DataFrame:
     merged = rp.merge_model_extractions(tx_postings(spark, folder), _replies(spark, folder))
-    return merged.select("seq", "tech_tags", "requirements", "tags_source", "requirements_source")
+    return one_per_seq(merged.select("seq", "tech_tags", "requirements", "tags_source", "requirements_source"))
 
 
 def validate_suggestions(spark: SparkSession, folder: str) -> DataFrame:
@@ -365,14 +365,14 @@ def model_verdict_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tx_postings(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct postings with null text read as ''."""
-    return as_text(postings(spark, folder), ["title", "company", "location", "salary", "description", "source", "job_url"])
+    """Delivered posting rows (copies included) with null text read as ''."""
+    return as_text(raw_postings(spark, folder), ["title", "company", "location", "salary", "description", "source", "job_url"])
 
 
 def _model_curation(spark: SparkSession, folder: str, target: int | None = None) -> cu.Curation:
     replies = _replies(spark, folder)
     return cu.curate(
-        postings(spark, folder),
+        raw_postings(spark, folder),
         target=target,
         verdicts=lambda prepared: rp.merge_model_verdicts(sc.with_verdict(prepared), replies),
         extractions=lambda accepted: rp.merge_model_extractions(accepted, replies),
@@ -456,23 +456,23 @@ def collect_to_target(spark: SparkSession, folder: str, target: int | None = Non
 
 
 def approx_distinct_openings(spark: SparkSession, folder: str) -> DataFrame:
-    return an.approx_distinct_openings(postings(spark, folder))
+    return an.approx_distinct_openings(raw_postings(spark, folder))
 
 
 def approx_description_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return an.approx_description_length_quantiles(postings(spark, folder))
+    return an.approx_description_length_quantiles(raw_postings(spark, folder))
 
 
 def approx_top_companies(spark: SparkSession, folder: str) -> DataFrame:
-    return an.approx_top_companies(postings(spark, folder))
+    return an.approx_top_companies(raw_postings(spark, folder))
 
 
 def term_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return an.term_hit_counts(sc.with_verdict(postings(spark, folder)))
+    return an.term_hit_counts(sc.with_verdict(raw_postings(spark, folder)))
 
 
 def duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return an.duplicate_clusters(postings(spark, folder))
+    return an.duplicate_clusters(raw_postings(spark, folder))
 
 
 def skill_demand_by_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -497,7 +497,7 @@ def latest_board_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_postings(spark: SparkSession, folder: str) -> DataFrame:
-    return sm.near_duplicate_pairs(postings(spark, folder))
+    return sm.near_duplicate_pairs(raw_postings(spark, folder))
 
 
 def upsert_curated_jobs(spark: SparkSession, folder: str, boundary: int | None = None) -> DataFrame:

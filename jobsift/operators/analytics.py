@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from jobsift import config
 from jobsift.functions import text as tx
 from jobsift.operators.normalize import entity_key, norm_company
+from jobsift.sources.tables import one_per_seq
 
 # HLL sketch size: 2^16 registers, about 0.4% relative standard error; small
 # sets stay in the sketch's exact list mode.
@@ -23,7 +24,7 @@ QUANTILE_ACCURACY = 10000
 
 def approx_distinct_openings(postings: DataFrame) -> DataFrame:
     """Estimated distinct entity keys per cleaned source."""
-    df = postings.select(tx.clean("source").alias("source"), entity_key().alias("entity_key"))
+    df = one_per_seq(postings.select("seq", tx.clean("source").alias("source"), entity_key().alias("entity_key")))
     return df.groupBy("source").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("entity_key", HLL_LG_K)).cast("double").alias("approx_openings")
     )
@@ -31,7 +32,9 @@ def approx_distinct_openings(postings: DataFrame) -> DataFrame:
 
 def approx_description_length_quantiles(postings: DataFrame) -> DataFrame:
     """Posting count and approximate p50, p90 and p99 of description length per cleaned source."""
-    df = postings.select(tx.clean("source").alias("source"), F.length(tx.text("description")).alias("len"))
+    df = one_per_seq(
+        postings.select("seq", tx.clean("source").alias("source"), F.length(tx.text("description")).alias("len"))
+    )
     q = F.percentile_approx("len", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return df.groupBy("source").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "source",
@@ -48,10 +51,9 @@ def approx_top_companies(postings: DataFrame, share: float = 0.01) -> DataFrame:
     Counts are exact (partial aggregation per company), which is within any
     approximation bound; the threshold is a scalar subquery over the total.
     """
-    counts = postings.select(norm_company("company").alias("norm_company")).groupBy("norm_company").agg(
-        F.count(F.lit(1)).cast("double").alias("approx_postings")
-    )
-    total = postings.agg(F.count(F.lit(1))).scalar()
+    companies = one_per_seq(postings.select("seq", norm_company("company").alias("norm_company")))
+    counts = companies.groupBy("norm_company").agg(F.count(F.lit(1)).cast("double").alias("approx_postings"))
+    total = companies.agg(F.count(F.lit(1))).scalar()
     return counts.where(F.col("approx_postings") >= F.lit(share) * total)
 
 
@@ -62,11 +64,13 @@ def term_hit_counts(classified: DataFrame, lexicons: dict[str, dict[str, int]] |
     """
     lexicons = config.LEXICONS if lexicons is None else lexicons
     x = F.concat(F.lower(tx.text("title")), F.lit("\n"), F.lower(tx.text("description")))
-    df = classified.select(x.alias("_x"), F.col("accepted"))
     terms = [(lex, term, w) for lex, table in lexicons.items() for term, w in table.items()]
+    # Per posting, one flag per term; copies are dropped on these flags, not on the text.
+    flags = classified.select("seq", "accepted", *[x.contains(term).alias(f"h{i}") for i, (_, term, _) in enumerate(terms)])
+    df = one_per_seq(flags)
     aggs = []
-    for i, (_, term, _) in enumerate(terms):
-        hit = F.col("_x").contains(term)
+    for i in range(len(terms)):
+        hit = F.col(f"h{i}")
         aggs.append(F.count_if(hit).alias(f"p{i}"))
         aggs.append(F.count_if(hit & F.col("accepted")).alias(f"a{i}"))
     one = df.agg(*aggs)
@@ -87,11 +91,13 @@ def term_hit_counts(classified: DataFrame, lexicons: dict[str, dict[str, int]] |
 
 def duplicate_clusters(postings: DataFrame) -> DataFrame:
     """Entity keys held by at least two postings: copies, distinct URLs and sources, first and last seq."""
-    df = postings.select(
-        "seq",
-        entity_key().alias("entity_key"),
-        tx.nonempty(tx.text("job_url")).alias("_url"),
-        tx.nonempty(tx.clean("source")).alias("_src"),
+    df = one_per_seq(
+        postings.select(
+            "seq",
+            entity_key().alias("entity_key"),
+            tx.nonempty(tx.text("job_url")).alias("_url"),
+            tx.nonempty(tx.clean("source")).alias("_src"),
+        )
     )
     agg = df.groupBy("entity_key").agg(
         F.count(F.lit(1)).alias("copies"),

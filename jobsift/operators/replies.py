@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from jobsift import config
 from jobsift.functions import text as tx
 from jobsift.operators import scoring as sc
+from jobsift.sources.tables import one_per_seq
 
 CLASSIFY = "classify"
 EXTRACT = "extract"
@@ -252,7 +253,7 @@ def model_verdict_agreement(classified: DataFrame, replies: DataFrame) -> DataFr
     latest = latest_replies(replies, CLASSIFY).select(
         F.col("subject").alias("job_url"), parse_verdict(F.col("response")).alias("_v")
     )
-    both = classified.join(latest.where("_v.usable"), "job_url")
-    return both.groupBy(F.col("accepted").alias("rule_accepted"), F.col("_v.accepted").alias("model_accepted")).agg(
-        F.count(F.lit(1)).alias("n")
+    both = classified.join(latest.where("_v.usable"), "job_url").select(
+        "seq", F.col("accepted").alias("rule_accepted"), F.col("_v.accepted").alias("model_accepted")
     )
+    return one_per_seq(both).groupBy("rule_accepted", "model_accepted").agg(F.count(F.lit(1)).alias("n"))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from jobsift.functions import text as tx
 from jobsift.operators.normalize import entity_key
 from jobsift.session import materialize
+from jobsift.sources.tables import one_per_seq
 
 NUM_HASHES = 32
 BANDS = 8
@@ -67,12 +68,14 @@ def near_duplicate_pairs(
 ) -> DataFrame:
     """Pairs (seq_a < seq_b) of postings with similar but not identical text.
 
-    ``postings`` carries seq, title, company and location (one row per seq).
+    ``postings`` carries seq, title, company and location; re-delivered copies are dropped.
     """
     rows = num_hashes // bands
     given = F.concat_ws("\u0000", tx.text("title"), tx.text("company"), tx.text("location"))
-    sig = postings.select("seq", entity_key().alias("_key"), F.xxhash64(given).alias("_text")).where(
-        F.col("_key") != "||"
+    sig = one_per_seq(
+        postings.select("seq", entity_key().alias("_key"), F.xxhash64(given).alias("_text")).where(
+            F.col("_key") != "||"
+        )
     )
     sig = minhash_signatures(sig, "_key", num_hashes).join(sig.select("seq", "_text"), "seq")
     # Buckets, heads and both pair sides all read the signatures: write them

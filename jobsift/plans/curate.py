@@ -19,6 +19,7 @@ from jobsift.operators import dedupe as dd
 from jobsift.operators import scoring as sc
 from jobsift.operators.normalize import entity_key
 from jobsift.session import materialize
+from jobsift.sources.tables import one_per_seq
 
 JOB_COLUMNS = [
     "seq",
@@ -90,8 +91,11 @@ def curate(postings: DataFrame, target: int | None = None, verdicts=None, extrac
     classified = verdicts(prepared) if verdicts is not None else sc.with_verdict(prepared)
     if checkpoint:
         classified = materialize(classified)
-    rejections = sc.rejection_log(classified)
-    accepted = classified.where(F.col("accepted"))
+    # Postings may hold re-delivered copies (same seq, equal rows).  Verdicts
+    # are per row, so copies are dropped only from the narrow rejection log
+    # and from the accepted rows, never by shuffling all posting text.
+    rejections = one_per_seq(sc.rejection_log(classified))
+    accepted = one_per_seq(classified.where(F.col("accepted")))
     if extractions is not None:
         accepted = enrich(extractions(accepted), tags="tech_tags", requirements="requirements")
     else:

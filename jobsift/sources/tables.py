@@ -19,18 +19,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def distinct_postings(postings: DataFrame) -> DataFrame:
+def one_per_seq(df: DataFrame) -> DataFrame:
     """One row per posting: re-delivered copies share ``seq`` and are all equal.
 
-    Text columns keep their given values; callers decide how nulls read.
+    Because copies are equal in every column, every per-row result is equal
+    across copies too.  So jobs compute on delivered rows and apply this to
+    their narrow results (verdicts, keys, tags), shuffling a few bytes per
+    posting instead of whole descriptions.
     """
-    return postings.dropDuplicates(["seq"])
+    return df.dropDuplicates(["seq"])
+
+
+distinct_postings = one_per_seq
+
+
+def raw_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered posting row of a folder (copies included): seq and the seven text fields."""
+    return read_table(spark, folder, "postings").select("seq", *POSTING_TEXT_COLUMNS)
 
 
 def postings(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct postings of a folder, columns seq and the seven text fields."""
-    df = read_table(spark, folder, "postings").select("seq", *POSTING_TEXT_COLUMNS)
-    return distinct_postings(df)
+    return one_per_seq(raw_postings(spark, folder))
 
 
 def as_text(df: DataFrame, cols: list[str]) -> DataFrame:
