@@ -182,6 +182,17 @@ def coverage_gaps(spark: SparkSession, folder: str, tier: int = 2, pages: int =
     )
 
 
+def visited_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each attempted URL's result was stored: collected posting, board feed job, stored page or none."""
+    feeds, boards = _feeds(spark, folder)
+    return oc.visited_coverage(
+        read_table(spark, folder, "visited"),
+        raw_postings(spark, folder).select("job_url"),
+        fd.ingest_feeds(feeds, boards).select("job_url"),
+        read_table(spark, folder, "job_pages").select(F.col("url").alias("job_url")),
+    )
+
+
 # Board feeds -------------------------------------------------------------------
 
 
@@ -471,6 +482,12 @@ def term_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     return an.term_hit_counts(sc.with_verdict(raw_postings(spark, folder)))
 
 
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source: postings delivered after a posting collected later than them, and the worst lag."""
+    posts = read_table(spark, folder, "postings").select("seq", "collected_at", "source")
+    return an.late_arrivals(posts)
+
+
 def duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return an.duplicate_clusters(raw_postings(spark, folder))
 

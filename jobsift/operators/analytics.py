@@ -8,7 +8,7 @@ afterwards, so no report sends a hot source or company whole to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsift import config
@@ -172,3 +172,42 @@ def latest_board_snapshot(feeds: DataFrame, flat: DataFrame) -> DataFrame:
         "last_attempt_at",
         "last_failed",
     )
+
+
+def late_arrivals(postings: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Per cleaned source: postings that arrived after a posting collected later than them.
+
+    Arrival order (``seq``) decides dedupe ties and where the target cut
+    falls, so a collector that delivers late shifts both.  A posting is late
+    when some posting with a smaller seq has a later ``collected_at``; its
+    lateness is that latest earlier time minus its own.
+
+    The running maximum over the whole seq order never runs in one task:
+    rows are range-partitioned by seq, each partition computes its own running
+    maximum, and each row adds the maximum of all earlier partitions, read
+    from a table of one row per partition (a proven bound, so it is broadcast).
+    """
+    from jobsift.session import materialize
+
+    spark = postings.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = one_per_seq(postings.select("seq", "collected_at", tx.clean("source").alias("source")))
+    # Written once with its range id, so every reader sees the same assignment.
+    ranged = rows.repartitionByRange(n, "seq").withColumn("_pid", F.spark_partition_id())
+    ranged = materialize(ranged, "late_arrival_ranges")
+    part_max = ranged.groupBy("_pid").agg(F.max("collected_at").alias("_pmax"))
+    before = part_max.select(
+        "_pid",
+        F.max("_pmax").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"),
+    )
+    w = Window.partitionBy("_pid").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.max("collected_at").over(w))
+    joined = local.join(F.broadcast(before), "_pid")
+    latest_before = F.greatest(F.col("_local"), F.col("_prior"))
+    late_by = F.when(latest_before > F.col("collected_at"), F.unix_micros(latest_before) - F.unix_micros("collected_at"))
+    per_row = joined.select("source", late_by.alias("_late_us"))
+    return per_row.groupBy("source").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.count("_late_us").alias("late"),
+        F.coalesce(F.max("_late_us") / 1e6, F.lit(0.0)).alias("max_late_seconds"),
+    )

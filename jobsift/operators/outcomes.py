@@ -277,3 +277,37 @@ FROM crawl_outcomes o
 WHERE o.job_url IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM visited v WHERE v.job_url = o.job_url)
 """
+
+
+def visited_coverage(
+    visited: DataFrame, posting_urls: DataFrame, feed_urls: DataFrame, page_urls: DataFrame
+) -> DataFrame:
+    """Per distinct visited URL: attempts, first and last attempt, and where its result was stored.
+
+    An attempted URL should resolve to a collected posting, a board feed job or
+    a stored page; one that resolves to none of them was attempted but its
+    result was lost, which the crawl should retry or explain.  Each URL frame
+    has one column ``job_url``; URLs match as exact text.  ``resolved_to`` names
+    the first store that holds the URL: posting, feed, page or none.
+    """
+    attempts = visited.groupBy("job_url").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.min("attempted_at").alias("first_attempt_at"),
+        F.max("attempted_at").alias("last_attempt_at"),
+    )
+    out = attempts
+    for name, urls in (("in_postings", posting_urls), ("in_feeds", feed_urls), ("in_pages", page_urls)):
+        known = urls.where(F.col("job_url").isNotNull()).select("job_url").distinct().withColumn(name, F.lit(True))
+        out = out.join(known, "job_url", "left")
+    flags = {n: F.coalesce(F.col(n), F.lit(False)) for n in ("in_postings", "in_feeds", "in_pages")}
+    out = out.withColumns(flags)
+    resolved = (
+        F.when(F.col("in_postings"), F.lit("posting"))
+        .when(F.col("in_feeds"), F.lit("feed"))
+        .when(F.col("in_pages"), F.lit("page"))
+        .otherwise(F.lit("none"))
+    )
+    return out.select(
+        "job_url", "attempts", "first_attempt_at", "last_attempt_at", "in_postings", "in_feeds", "in_pages",
+        resolved.alias("resolved_to"),
+    )

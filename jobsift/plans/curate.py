@@ -92,14 +92,16 @@ def curate(postings: DataFrame, target: int | None = None, verdicts=None, extrac
     if checkpoint:
         classified = materialize(classified)
     # Postings may hold re-delivered copies (same seq, equal rows).  Verdicts
-    # are per row, so copies are dropped only from the narrow rejection log
-    # and from the accepted rows, never by shuffling all posting text.
+    # and enrichment are per row, so copies are dropped only from the narrow
+    # rejection log and from the enriched accepted rows, never by shuffling
+    # all posting text; enrichment runs before that shuffle, on every core.
     rejections = one_per_seq(sc.rejection_log(classified))
-    accepted = one_per_seq(classified.where(F.col("accepted")))
+    accepted = classified.where(F.col("accepted"))
     if extractions is not None:
         accepted = enrich(extractions(accepted), tags="tech_tags", requirements="requirements")
     else:
         accepted = enrich(accepted)
+    accepted = one_per_seq(accepted)
     return Curation(classified=classified, accepted=accepted, rejections=rejections, target=target)
 
 

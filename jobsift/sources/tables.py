@@ -14,9 +14,28 @@ from jobsift.session import ship_package
 POSTING_TEXT_COLUMNS = ["title", "company", "location", "salary", "description", "source", "job_url"]
 
 
+# Tables whose rows carry heavy per-row work (text rules, JSON and HTML parsing).
+HEAVY_TABLES = frozenset(["postings", "job_pages", "search_results", "board_feeds", "model_replies"])
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread an input over all cores when its scan yields fewer splits than that.
+
+    A large table already scans in many splits, so it is returned as is (no
+    shuffle).  A small one stored as a single row group scans in one task, and
+    the per-row work after it would run on one core; spreading its few rows
+    round-robin costs one small shuffle.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     ship_package(spark)
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread_small(df) if name in HEAVY_TABLES else df
 
 
 def one_per_seq(df: DataFrame) -> DataFrame:

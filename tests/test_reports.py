@@ -100,3 +100,21 @@ def test_near_duplicate_pairs_are_similar_and_distinct(spark, folder):
         assert r.seq_a < r.seq_b
         assert jaccard >= 0.5, (ka, kb, r.similarity)
         assert (a["title"], a["company"], a["location"]) != (b["title"], b["company"], b["location"])
+
+
+def test_visited_coverage(spark, folder):
+    want = P.visited_report(folder)
+    assert any(w[-1] == "none" for w in want) and any(w[-1] != "none" for w in want)
+    assert as_rows(J.visited_coverage(spark, folder)) == set(want)
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 8])
+def test_late_arrivals_ignore_partitioning(spark, folder, partitions):
+    from jobsift.operators import analytics as an
+    from jobsift.sources.tables import read_table
+
+    posts = read_table(spark, folder, "postings").select("seq", "collected_at", "source")
+    got = {(r.source, r.postings, r.late, round(r.max_late_seconds, 6)) for r in an.late_arrivals(posts, partitions).collect()}
+    want = {(s, n, late, round(worst, 6)) for s, n, late, worst in P.late_report(folder)}
+    assert any(w[2] > 0 for w in want)
+    assert got == want
