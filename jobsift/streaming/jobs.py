@@ -8,12 +8,15 @@ Two kinds of state are used:
 
 * Spark's own state store, for distinct URLs (``dropDuplicates``), distinct
   postings and per-source counters (a grouped streaming aggregation).
-* Tables versioned by micro-batch id, for running per-entity state (best
-  record so far, the curated job table).  Each micro-batch reads version
-  ``id - 1``, merges its rows with the same distributed logic as the batch
-  jobs and writes version ``id``.  Replaying a micro-batch after a failure
-  rewrites the same version, so results are exactly-once.  Unlike a per-key
-  state function, this never sends a hot entity's rows to a single task.
+* Parquet state tables partitioned by a hash bucket of their key, for
+  running per-entity state (best record so far, the curated job table).
+  Each micro-batch reads only the buckets its keys fall in, merges its rows
+  with the same distributed logic as the batch jobs, and rewrites just those
+  buckets with Spark's dynamic partition overwrite.  Merges are idempotent,
+  and each state row remembers its value before the micro-batch that last
+  changed it, so replaying a micro-batch after a failure gives the same
+  result.  Unlike a per-key state function, this never sends a hot entity's
+  rows to a single task.
 """
 
 from __future__ import annotations
@@ -25,28 +28,45 @@ from pyspark.sql import types as T
 from jobsift.operators import dedupe as dd
 from jobsift.operators import outcomes as oc
 from jobsift.plans import curate as cu
+from jobsift.session import drop_scratch, scratch_table
 from jobsift.sources import feeds as fd
 from jobsift.sources import pages as pg
 
 
-def _version_path(table: str, batch_id: int) -> str:
-    return f"{table}/v={batch_id:012d}"
+STATE_BUCKETS = 64
 
 
-def read_version(spark: SparkSession, table: str, batch_id: int, schema: T.StructType) -> DataFrame:
-    """Version ``batch_id`` of a versioned table; empty before the first version."""
-    if batch_id < 0:
-        return spark.createDataFrame([], schema)
+def bucket_of(key) -> F.Column:
+    """State bucket of a key: a stable hash, so a key always lands in the same bucket."""
+    c = F.col(key) if isinstance(key, str) else key
+    return F.pmod(F.xxhash64(c), F.lit(STATE_BUCKETS)).cast("int")
+
+
+def read_state(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """A bucketed state table (``bucket`` column included); empty before its first write."""
+    full = T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
     try:
-        return spark.read.schema(schema).parquet(_version_path(table, batch_id))
-    except Exception as exc:  # the version is missing only before the first micro-batch
+        return spark.read.schema(full).parquet(table)
+    except Exception as exc:  # the table is missing only before the first micro-batch
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], full)
         raise
 
 
-def write_version(df: DataFrame, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(_version_path(table, batch_id))
+def rewrite_buckets(df: DataFrame, table: str) -> None:
+    """Replace the buckets present in ``df`` and leave every other bucket as it is.
+
+    ``df`` is written once to a staging table first, because it is computed
+    from the buckets it replaces.
+    """
+    staged, path = scratch_table(df, "state_update")
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(table)
+    )
+    drop_scratch(df.sparkSession, path)
 
 
 def _append_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -126,15 +146,21 @@ def stream_parse_pages(pages: DataFrame, out: str, checkpoint: str, trigger=None
 # Running per-entity state -------------------------------------------------------
 
 BEST_STATE = T.StructType(
-    [T.StructField("entity_key", T.StringType()), T.StructField("best", T.IntegerType())]
+    [
+        T.StructField("entity_key", T.StringType()),
+        T.StructField("best", T.IntegerType()),
+        T.StructField("prior", T.IntegerType()),
+        T.StructField("updated_in", T.LongType()),
+    ]
 )
 
 
 def label_arrivals(batch: DataFrame, state: DataFrame) -> DataFrame:
     """Label a micro-batch's jobs against the best completeness seen before it.
 
-    Within the batch this is ``dedupe_audit``; a key already in the state is
-    never 'added', and a job replaces only when it beats the stored best too.
+    ``state`` has entity_key and best (before this micro-batch).  Within the
+    batch this is ``dedupe_audit``; a key already in the state is never
+    'added', and a job replaces only when it beats the stored best too.
     """
     audited = dd.dedupe_audit(batch)
     joined = audited.join(state, "entity_key", "left")
@@ -147,16 +173,34 @@ def label_arrivals(batch: DataFrame, state: DataFrame) -> DataFrame:
     return joined.withColumn("label", label).drop("best")
 
 
-def merge_best(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """New state: per key the best completeness over the old state and the batch."""
-    rows = state.unionByName(batch.select("entity_key", F.col("completeness").alias("best")))
-    return rows.groupBy("entity_key").agg(F.max("best").cast("int").alias("best"))
+def best_before(state: DataFrame, batch_id: int) -> DataFrame:
+    """Per key, the best completeness before micro-batch ``batch_id`` (also when replaying it)."""
+    was = F.when(F.col("updated_in") == batch_id, F.col("prior")).otherwise(F.col("best"))
+    return state.select("entity_key", was.alias("best"))
+
+
+def merge_best(state: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+    """State rows of the touched buckets after the micro-batch: keys it holds take its best."""
+    was = F.when(F.col("updated_in") == batch_id, F.col("prior")).otherwise(F.col("best"))
+    before = state.select("entity_key", "best", "prior", "updated_in", was.alias("_was"))
+    top = batch.groupBy("entity_key").agg(F.max("completeness").cast("int").alias("_top"))
+    rows = before.join(top, "entity_key", "full_outer")
+    hit = F.col("_top").isNotNull()
+    return rows.select(
+        "entity_key",
+        F.when(hit, F.greatest(F.col("_was"), F.col("_top"))).otherwise(F.col("best")).cast("int").alias("best"),
+        F.when(hit, F.col("_was")).otherwise(F.col("prior")).cast("int").alias("prior"),
+        F.when(hit, F.lit(batch_id)).otherwise(F.col("updated_in")).cast("long").alias("updated_in"),
+        bucket_of("entity_key").alias("bucket"),
+    )
 
 
 def stream_best_record(postings: DataFrame, out: str, checkpoint: str, trigger=None):
     """Label each accepted posting on arrival: 'added', 'replaced' or 'duplicate' by entity key.
 
     Re-delivered rows (same seq) are dropped by the streaming state store.
+    The per-key best completeness lives in a bucketed state table under
+    ``out``; state never expires.
     """
     distinct = postings.dropDuplicates(["seq"])
     state_table = f"{out}/state"
@@ -164,11 +208,12 @@ def stream_best_record(postings: DataFrame, out: str, checkpoint: str, trigger=N
     def handle(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         jobs = cu.curate(df, checkpoint=False).accepted.select("seq", "entity_key", "completeness")
-        jobs = jobs.persist()
-        state = read_version(spark, state_table, batch_id - 1, BEST_STATE)
-        _append_batch(label_arrivals(jobs, state), f"{out}/labels", batch_id)
-        write_version(merge_best(state, jobs), state_table, batch_id)
-        jobs.unpersist()
+        jobs, scratch = scratch_table(jobs, "best_record_batch")
+        touched = jobs.select(bucket_of("entity_key").alias("bucket")).distinct()
+        state = read_state(spark, state_table, BEST_STATE).join(touched, "bucket", "left_semi")
+        _append_batch(label_arrivals(jobs, best_before(state, batch_id)), f"{out}/labels", batch_id)
+        rewrite_buckets(merge_best(state, jobs, batch_id), state_table)
+        drop_scratch(spark, scratch)
 
     return _start(distinct, "best_record", checkpoint, handle, trigger)
 
@@ -197,9 +242,10 @@ CURATED_LAYER = T.StructType(
 def stream_curate_postings(postings: DataFrame, out: str, checkpoint: str, trigger=None):
     """Keep the curated job table current: per micro-batch, merge new accepted jobs.
 
-    The stored layer is the best job per URL (versioned by batch id); the
-    curated table is its best job per entity key, equal to the batch
-    curation without a cut.
+    The stored layer is the best job per URL, bucketed by URL; each
+    micro-batch rewrites only the buckets of its URLs.  The curated table is
+    the layer's best job per entity key, equal to the batch curation without
+    a cut.
     """
     schema = CURATED_LAYER
     distinct = postings.dropDuplicates(["seq"])
@@ -208,21 +254,16 @@ def stream_curate_postings(postings: DataFrame, out: str, checkpoint: str, trigg
     def handle(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         jobs = cu.curate(df, checkpoint=False).accepted.select(*schema.fieldNames())
-        stored = read_version(spark, layer, batch_id - 1, schema)
-        write_version(dd.merge_batch(stored, jobs), layer, batch_id)
+        jobs, scratch = scratch_table(jobs, "curate_batch")
+        touched = jobs.select(bucket_of("job_url").alias("bucket")).distinct()
+        stored = read_state(spark, layer, schema).join(touched, "bucket", "left_semi").drop("bucket")
+        merged = dd.merge_batch(stored, jobs).withColumn("bucket", bucket_of("job_url"))
+        rewrite_buckets(merged, layer)
+        drop_scratch(spark, scratch)
 
     return _start(distinct, "curate_postings", checkpoint, handle, trigger)
 
 
-def curated_table(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
-    """The curated job table after micro-batch ``batch_id``."""
-    return dd.curated_view(read_version(spark, f"{out}/layer", batch_id, CURATED_LAYER))
-
-
-def last_version(spark: SparkSession, table: str) -> int:
-    """Greatest version number written to a versioned table (-1 if none)."""
-    try:
-        v = spark.read.parquet(table).agg(F.max("v")).first()[0]
-    except Exception:
-        return -1
-    return -1 if v is None else int(v)
+def curated_table(spark: SparkSession, out: str) -> DataFrame:
+    """The current curated job table kept by ``stream_curate_postings`` under ``out``."""
+    return dd.curated_view(read_state(spark, f"{out}/layer", CURATED_LAYER).drop("bucket"))

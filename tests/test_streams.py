@@ -94,7 +94,28 @@ def test_best_record_labels_equal_batch_audit(spark, odd):
 def test_curated_table_stream_equals_batch(spark, odd):
     base = staged_run(spark, odd, "postings", "seq",
                       lambda s, b: sj.stream_curate_postings(s, f"{b}/out", f"{b}/checkpoint"))
-    last = sj.last_version(spark, f"{base}/out/layer")
-    got = sj.curated_table(spark, f"{base}/out", last).drop("entity_key", "completeness")
+    got = sj.curated_table(spark, f"{base}/out").drop("entity_key", "completeness")
     want = J.curate_postings(spark, odd).drop("rank")
     assert rows(got.select(*want.columns)) == rows(want)
+
+
+def test_replaying_a_micro_batch_gives_the_same_labels_and_state(spark):
+    schema = "seq long, entity_key string, completeness int"
+    first = spark.createDataFrame([(1, "a", 3), (2, "a", 5), (3, "b", 2)], schema)
+    second = spark.createDataFrame([(4, "a", 4), (5, "a", 6)], schema)
+    empty = spark.createDataFrame([], "entity_key string, best int, prior int, updated_in long, bucket int")
+
+    def apply(state, batch, batch_id):
+        labels = rows(sj.label_arrivals(batch, sj.best_before(state, batch_id)).select("seq", "label"))
+        return labels, sj.merge_best(state, batch, batch_id)
+
+    labels0, state0 = apply(empty, first, 0)
+    assert labels0 == [(1, "added"), (2, "replaced"), (3, "added")]
+    # replay batch 0 against the state it already wrote
+    again, state0b = apply(state0, first, 0)
+    assert again == labels0 and rows(state0b) == rows(state0)
+    labels1, state1 = apply(state0, second, 1)
+    assert labels1 == [(4, "duplicate"), (5, "replaced")]
+    replay1, state1b = apply(state1, second, 1)
+    assert replay1 == labels1 and rows(state1b) == rows(state1)
+    assert {(r.entity_key, r.best, r.prior, r.updated_in) for r in state1.collect()} == {("a", 6, 5, 1), ("b", 2, None, 0)}
