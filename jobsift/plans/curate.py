@@ -67,7 +67,7 @@ class Curation:
     that only need the accepted or rejected rows never run it.
     """
 
-    classified: DataFrame  # every posting with its verdict (cleaned fields)
+    classified: DataFrame  # every posting with its verdict (description kept for accepted ones when written)
     accepted: DataFrame  # accepted jobs before the arrival cut, enriched
     rejections: DataFrame  # rejection log (cleaned title and company)
     target: int | None = None
@@ -90,7 +90,11 @@ def curate(postings: DataFrame, target: int | None = None, verdicts=None, extrac
     prepared = prepare_postings(postings)
     classified = verdicts(prepared) if verdicts is not None else sc.with_verdict(prepared)
     if checkpoint:
-        classified = materialize(classified)
+        # Rejected postings only feed the rejection log, so the written copy
+        # keeps descriptions for accepted postings alone: the write is the
+        # narrow fields of all postings plus the accepted share of the text.
+        slim = classified.withColumn("description", F.when(F.col("accepted"), F.col("description")))
+        classified = materialize(slim, "classified")
     # Postings may hold re-delivered copies (same seq, equal rows).  Verdicts
     # and enrichment are per row, so copies are dropped only from the narrow
     # rejection log and from the enriched accepted rows, never by shuffling
