@@ -140,6 +140,51 @@ def global_rank(
     return ranked.withColumn(name, (F.col("_off") + local + 1).cast("int")).drop("_pid", "_mid", "_off")
 
 
+def group_rank(
+    df: DataFrame,
+    keys: list[str],
+    order: list[Column],
+    name: str = "rank",
+    partitions: int | None = None,
+    materialized: bool = False,
+) -> DataFrame:
+    """Dense 1-based rank within each group of ``keys`` over ``order``, without a per-group window.
+
+    A window partitioned by the group sends each whole group to one task;
+    with a handful of groups (say, two sources) all rows land on a handful
+    of tasks.  Here rows are range-partitioned by (keys, order), so a big
+    group spans many partitions.  A row's rank is the number of its group's
+    rows in earlier partitions plus its position among its group's rows in
+    its own partition.  Because rows are sorted by the keys first, the
+    offsets table has at most partitions + groups - 1 rows.  ``order`` must
+    make the order within a group total.
+    """
+    from jobsift.session import materialize
+
+    spark = df.sparkSession
+    if not materialized:
+        df = materialize(df, "ranked_input")
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    full = [F.col(k) for k in keys] + list(order)
+    sorted_df = df.repartitionByRange(n, *full).sortWithinPartitions(*full)
+    ids = sorted_df.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+    ids = ids.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    counts = ids.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_start"))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.col("_pid").alias("_opid"),
+        *[F.col(k).alias(f"_k_{k}") for k in keys],
+        "_start",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"),
+    )
+    cond = F.col("_pid") == F.col("_opid")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    ranked = ids.join(offsets, cond)
+    rank = (F.col("_off") + F.col("_local") - F.col("_start") + 1).cast("int")
+    return ranked.withColumn(name, rank).drop("_pid", "_mid", "_local", "_opid", "_start", "_off", *[f"_k_{k}" for k in keys])
+
+
 def export_order(source="source", company="company", title="title", seq="seq") -> list[Column]:
     """Export order: source, lower(company), lower(title) by code point, then seq."""
     return [F.col(source), F.lower(F.col(company)), F.lower(F.col(title)), F.col(seq)]

@@ -41,8 +41,10 @@ def board_slices(candidates: DataFrame, search_log: DataFrame, visited: DataFram
     queries = queries.withColumn("_slice", F.row_number().over(w_q))
     deepest = max(int(search_log.count()), 1) * k
     fresh = latest_per_url(candidates).join(visited.select("job_url"), "job_url", "left_anti")
-    w_c = Window.partitionBy("source").orderBy(F.col("pre_score").desc(), "feed_id", "pos")
-    ranked = fresh.withColumn("_r", F.row_number().over(w_c)).where(F.col("_r") <= deepest)
+    # Rank each source's whole candidate list; a per-source window would put a
+    # source's candidates on one task.
+    order = [F.col("pre_score").desc(), F.col("feed_id"), F.col("pos")]
+    ranked = dd.group_rank(fresh, ["source"], order, name="_r").where(F.col("_r") <= deepest)
     ranked = ranked.withColumn("_slice", F.ceil(F.col("_r") / k).cast("int"))
     rows = queries.join(ranked.select("source", "_slice", "_r", "job_url"), ["source", "_slice"])
     return rows.select(

@@ -121,3 +121,17 @@ def test_url_moving_to_another_key_keeps_the_other_keys_job(spark):
     stored = dd.best_per_url(jobs_frame(spark, old))
     merged = dd.curated_view(dd.merge_batch(stored, jobs_frame(spark, new)))
     assert sorted(r.seq for r in merged.collect()) == [2, 3]
+
+
+def test_group_rank_equals_a_window_rank_for_any_partitioning(spark):
+    from pyspark.sql import Window
+
+    rows = [(g, v, i) for i, (g, v) in enumerate([("a", 3), ("a", 1), (None, 2), ("b", 5), ("a", 3), ("b", 1)] * 7)]
+    df = spark.createDataFrame(rows, "g string, v int, i int")
+    order = [F.col("v").desc(), F.col("i")]
+    want = sorted(
+        (r.i, r.rank) for r in df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect()
+    )
+    for parts in (1, 3, 8):
+        got = sorted((r.i, r.rank) for r in dd.group_rank(df, ["g"], order, partitions=parts).collect())
+        assert got == want
