@@ -33,13 +33,17 @@ from jobsift.sources import feeds as fd
 from jobsift.sources import pages as pg
 
 
-STATE_BUCKETS = 64
+# Buckets of a state table.  A key's bucket is a stable hash of it, so the
+# count must stay the same for the life of a state table.  More buckets let a
+# small micro-batch rewrite a smaller share of a large state; each bucket
+# rewritten costs at least one file.
+STATE_BUCKETS = 16
 
 
-def bucket_of(key) -> F.Column:
+def bucket_of(key, buckets: int = STATE_BUCKETS) -> F.Column:
     """State bucket of a key: a stable hash, so a key always lands in the same bucket."""
     c = F.col(key) if isinstance(key, str) else key
-    return F.pmod(F.xxhash64(c), F.lit(STATE_BUCKETS)).cast("int")
+    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
 
 
 def read_state(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
@@ -179,7 +183,7 @@ def best_before(state: DataFrame, batch_id: int) -> DataFrame:
     return state.select("entity_key", was.alias("best"))
 
 
-def merge_best(state: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+def merge_best(state: DataFrame, batch: DataFrame, batch_id: int, buckets: int = STATE_BUCKETS) -> DataFrame:
     """State rows of the touched buckets after the micro-batch: keys it holds take its best."""
     was = F.when(F.col("updated_in") == batch_id, F.col("prior")).otherwise(F.col("best"))
     before = state.select("entity_key", "best", "prior", "updated_in", was.alias("_was"))
@@ -191,16 +195,19 @@ def merge_best(state: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         F.when(hit, F.greatest(F.col("_was"), F.col("_top"))).otherwise(F.col("best")).cast("int").alias("best"),
         F.when(hit, F.col("_was")).otherwise(F.col("prior")).cast("int").alias("prior"),
         F.when(hit, F.lit(batch_id)).otherwise(F.col("updated_in")).cast("long").alias("updated_in"),
-        bucket_of("entity_key").alias("bucket"),
+        bucket_of("entity_key", buckets).alias("bucket"),
     )
 
 
-def stream_best_record(postings: DataFrame, out: str, checkpoint: str, trigger=None):
+def stream_best_record(
+    postings: DataFrame, out: str, checkpoint: str, trigger=None, buckets: int = STATE_BUCKETS
+):
     """Label each accepted posting on arrival: 'added', 'replaced' or 'duplicate' by entity key.
 
     Re-delivered rows (same seq) are dropped by the streaming state store.
     The per-key best completeness lives in a bucketed state table under
-    ``out``; state never expires.
+    ``out``; state never expires.  ``buckets`` must stay the same for the
+    life of the state table.
     """
     distinct = postings.dropDuplicates(["seq"])
     state_table = f"{out}/state"
@@ -209,10 +216,10 @@ def stream_best_record(postings: DataFrame, out: str, checkpoint: str, trigger=N
         spark = df.sparkSession
         jobs = cu.curate(df, checkpoint=False).accepted.select("seq", "entity_key", "completeness")
         jobs, scratch = scratch_table(jobs, "best_record_batch")
-        touched = jobs.select(bucket_of("entity_key").alias("bucket")).distinct()
+        touched = jobs.select(bucket_of("entity_key", buckets).alias("bucket")).distinct()
         state = read_state(spark, state_table, BEST_STATE).join(touched, "bucket", "left_semi")
         _append_batch(label_arrivals(jobs, best_before(state, batch_id)), f"{out}/labels", batch_id)
-        rewrite_buckets(merge_best(state, jobs, batch_id), state_table)
+        rewrite_buckets(merge_best(state, jobs, batch_id, buckets), state_table)
         drop_scratch(spark, scratch)
 
     return _start(distinct, "best_record", checkpoint, handle, trigger)
@@ -239,7 +246,9 @@ CURATED_LAYER = T.StructType(
 )
 
 
-def stream_curate_postings(postings: DataFrame, out: str, checkpoint: str, trigger=None):
+def stream_curate_postings(
+    postings: DataFrame, out: str, checkpoint: str, trigger=None, buckets: int = STATE_BUCKETS
+):
     """Keep the curated job table current: per micro-batch, merge new accepted jobs.
 
     The stored layer is the best job per URL, bucketed by URL; each
@@ -255,9 +264,9 @@ def stream_curate_postings(postings: DataFrame, out: str, checkpoint: str, trigg
         spark = df.sparkSession
         jobs = cu.curate(df, checkpoint=False).accepted.select(*schema.fieldNames())
         jobs, scratch = scratch_table(jobs, "curate_batch")
-        touched = jobs.select(bucket_of("job_url").alias("bucket")).distinct()
+        touched = jobs.select(bucket_of("job_url", buckets).alias("bucket")).distinct()
         stored = read_state(spark, layer, schema).join(touched, "bucket", "left_semi").drop("bucket")
-        merged = dd.merge_batch(stored, jobs).withColumn("bucket", bucket_of("job_url"))
+        merged = dd.merge_batch(stored, jobs).withColumn("bucket", bucket_of("job_url", buckets))
         rewrite_buckets(merged, layer)
         drop_scratch(spark, scratch)
 
