@@ -9,7 +9,8 @@ company and location.  Each posting gets a MinHash signature over character
 signatures agree on a whole band share a bucket.  A bucket can hold a third
 of all postings (one opening re-posted endlessly), so instead of emitting
 every pair inside it, each member is paired with the bucket's earliest
-posting: pairs grow linearly with the data.  A pair is kept when the
+posting: pairs grow linearly with the data.  Such heavy buckets are paired
+map-side against their broadcast heads, so no task receives a whole bucket.  A pair is kept when the
 signatures agree on at least ``threshold`` of positions (an estimate of
 3-gram Jaccard similarity) and the postings' given texts differ.
 """
@@ -64,7 +65,11 @@ def minhash_signatures(texts: DataFrame, text_col: str, num_hashes: int = NUM_HA
 
 
 def near_duplicate_pairs(
-    postings: DataFrame, threshold: float = 0.8, bands: int = BANDS, num_hashes: int = NUM_HASHES
+    postings: DataFrame,
+    threshold: float = 0.8,
+    bands: int = BANDS,
+    num_hashes: int = NUM_HASHES,
+    heavy_share: float = 0.001,
 ) -> DataFrame:
     """Pairs (seq_a < seq_b) of postings with similar but not identical text.
 
@@ -89,15 +94,38 @@ def near_duplicate_pairs(
         ).alias("band", "bucket"),
     )
     heads = banded.groupBy("band", "bucket").agg(F.min("seq").alias("seq_a"), F.count(F.lit(1)).alias("_n"))
+    heads = materialize(heads.where(F.col("_n") > 1), "bucket_heads")
+    # One opening reposted endlessly puts a large share of all postings in one
+    # bucket.  Buckets holding at least ``heavy_share`` of the postings are
+    # heavy: a band has at most 1 / heavy_share of them, a proven bound, so
+    # their heads are broadcast and their members pair with them map-side.
+    # Only light buckets go through a shuffle join, and heavy members never
+    # enter that shuffle.
+    total = sig.agg(F.count(F.lit(1))).scalar()
+    is_heavy = F.col("_n") >= total * F.lit(heavy_share)
+    heavy = F.broadcast(heads.where(is_heavy))
+    hot = banded.join(heavy, ["band", "bucket"])
+    cold = banded.join(heavy.select("band", "bucket"), ["band", "bucket"], "left_anti").join(
+        heads.where(~is_heavy), ["band", "bucket"]
+    )
     pairs = (
-        banded.join(heads.where(F.col("_n") > 1), ["band", "bucket"])
+        hot.unionByName(cold)
         .where(F.col("seq") != F.col("seq_a"))
         .select("seq_a", F.col("seq").alias("seq_b"))
         .distinct()
     )
     a = sig.select(F.col("seq").alias("seq_a"), F.col("sig").alias("sig_a"), F.col("_text").alias("text_a"))
     b = sig.select(F.col("seq").alias("seq_b"), F.col("sig").alias("sig_b"), F.col("_text").alias("text_b"))
-    scored = pairs.join(a, "seq_a").join(b, "seq_b")
+    # A heavy head is the first side of many pairs; its signature (bounded like
+    # the heavy buckets) is broadcast to them instead of joined by a shuffle.
+    heavy_heads = F.broadcast(heads.where(is_heavy).select("seq_a").distinct())
+    a_heavy = F.broadcast(a.join(heavy_heads, "seq_a"))
+    scored = (
+        pairs.join(heavy_heads, "seq_a")
+        .join(a_heavy, "seq_a")
+        .unionByName(pairs.join(heavy_heads, "seq_a", "left_anti").join(a, "seq_a"))
+        .join(b, "seq_b")
+    )
     agree = F.aggregate(
         F.zip_with("sig_a", "sig_b", lambda x, y: F.when(x == y, 1).otherwise(0)), F.lit(0), lambda acc, v: acc + v
     )

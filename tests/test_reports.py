@@ -118,3 +118,13 @@ def test_late_arrivals_ignore_partitioning(spark, folder, partitions):
     want = {(s, n, late, round(worst, 6)) for s, n, late, worst in P.late_report(folder)}
     assert any(w[2] > 0 for w in want)
     assert got == want
+
+
+def test_near_duplicates_same_with_heavy_buckets_broadcast_or_shuffled(spark, folder):
+    from jobsift.operators import similarity as sm
+    from jobsift.sources.tables import raw_postings
+
+    posts = raw_postings(spark, folder)
+    all_heavy = as_rows(sm.near_duplicate_pairs(posts, heavy_share=0.0))
+    all_light = as_rows(sm.near_duplicate_pairs(posts, heavy_share=1.01))
+    assert all_heavy and all_heavy == all_light
