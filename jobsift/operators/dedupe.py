@@ -55,15 +55,25 @@ def dedupe_best(jobs: DataFrame) -> DataFrame:
     return _best_per(_best_per(jobs, "job_url"), "entity_key")
 
 
-def dedupe_audit(jobs: DataFrame) -> DataFrame:
+def dedupe_audit(jobs: DataFrame, heavy_share: float = 0.001) -> DataFrame:
     """Label each arrival 'added', 'replaced' or 'duplicate' within its entity key.
 
     A job is 'replaced' when it is strictly more complete than every earlier
     job of its key, i.e. when it is the earliest job of the key whose
     completeness is at least its own.  So the label only needs, per key and
     completeness value, the first seq: a small table, aggregated map-side.
+
+    Jobs meet that table in a join on (key, completeness).  One opening
+    reposted endlessly makes a few such pairs hold a large share of all jobs;
+    pairs holding at least ``heavy_share`` of the jobs number at most
+    1 / heavy_share, so their rows of the table are broadcast and those jobs
+    are labelled map-side.  Only the other jobs are shuffled for the join.
     """
-    firsts = jobs.groupBy("entity_key", "completeness").agg(F.min("seq").alias("_first"))
+    from jobsift.session import materialize
+
+    firsts = jobs.groupBy("entity_key", "completeness").agg(
+        F.min("seq").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
     w_at_least = Window.partitionBy("entity_key").orderBy(F.col("completeness").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -71,10 +81,18 @@ def dedupe_audit(jobs: DataFrame) -> DataFrame:
     bounds = firsts.select(
         "entity_key",
         "completeness",
+        "_n",
         F.min("_first").over(w_at_least).alias("_first_at_least"),
         F.min("_first").over(w_key).alias("_key_first"),
     )
-    labelled = jobs.join(bounds, ["entity_key", "completeness"], "inner")
+    bounds = materialize(bounds, "audit_bounds")
+    total = bounds.agg(F.sum("_n")).scalar()
+    is_heavy = F.col("_n") >= total * F.lit(heavy_share)
+    keys = ["entity_key", "completeness"]
+    heavy = F.broadcast(bounds.where(is_heavy).drop("_n"))
+    hot = jobs.join(heavy, keys)
+    cold = jobs.join(heavy.select(*keys), keys, "left_anti").join(bounds.where(~is_heavy).drop("_n"), keys)
+    labelled = hot.unionByName(cold)
     label = (
         F.when(F.col("seq") == F.col("_key_first"), F.lit("added"))
         .when(F.col("seq") == F.col("_first_at_least"), F.lit("replaced"))

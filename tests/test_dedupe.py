@@ -135,3 +135,11 @@ def test_group_rank_equals_a_window_rank_for_any_partitioning(spark):
     for parts in (1, 3, 8):
         got = sorted((r.i, r.rank) for r in dd.group_rank(df, ["g"], order, partitions=parts).collect())
         assert got == want
+
+
+def test_audit_labels_same_with_heavy_pairs_broadcast_or_shuffled(spark, accepted_rows):
+    df = jobs_frame(spark, accepted_rows)
+    cols = ["seq", "entity_key", "completeness", "label"]
+    all_heavy = sorted(tuple(r) for r in dd.dedupe_audit(df, heavy_share=0.0).select(*cols).collect())
+    all_light = sorted(tuple(r) for r in dd.dedupe_audit(df, heavy_share=1.01).select(*cols).collect())
+    assert all_heavy and all_heavy == all_light
