@@ -88,6 +88,20 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends, np.searchsorted(offsets, starts, side="right") - 1
 
 
+def lines(
+    data: np.ndarray, offsets: np.ndarray, word_starts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end, text and number of words of every line that has a word; lines end at line feeds."""
+    starts = np.union1d(offsets[:-1], np.flatnonzero(data == 10) + 1)
+    starts = starts[starts < len(data)]
+    ends = np.r_[starts[1:], len(data)]
+    if len(data):
+        ends = ends - (data[ends - 1] == 10)
+    used, n_words = np.unique(np.searchsorted(starts, word_starts, side="right") - 1, return_counts=True)
+    starts, ends = starts[used], ends[used]
+    return starts, ends, np.searchsorted(offsets, starts, side="right") - 1, n_words
+
+
 def shingles(hashes: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``size`` words inside one text, and the text of each.
 

@@ -78,15 +78,7 @@ def measure(texts: list[bytes]) -> tuple[dict[str, np.ndarray], np.ndarray, np.n
     chars = np.zeros(len(data) + 1, np.int64)
     np.cumsum(~space & (data & 0xC0 != 0x80), out=chars[1:])
 
-    breaks = np.flatnonzero(data == 10)
-    line_starts = np.union1d(offsets[:-1], breaks + 1)
-    line_starts = line_starts[line_starts < len(data)]
-    line_of_word = np.searchsorted(line_starts, starts, side="right") - 1
-    used, line_words = np.unique(line_of_word, return_counts=True)
-    line_ends = np.r_[line_starts[1:], len(data)]
-    at_break = data[line_ends - 1] == 10 if len(data) else np.zeros(0, bool)
-    a, b = line_starts[used], (line_ends - at_break)[used]
-    line_text = np.searchsorted(offsets, a, side="right") - 1
+    a, b, line_text, line_words = arrow_text.lines(data, offsets, starts)
     later = _later(hasher(a, b) ^ salt[line_text])
 
     def in_repeated_windows(within: np.ndarray) -> np.ndarray:
@@ -113,13 +105,13 @@ def measure(texts: list[bytes]) -> tuple[dict[str, np.ndarray], np.ndarray, np.n
     def share(members: bytes) -> np.ndarray:
         return _count_in(data, members, a, b) / np.maximum(chars[b] - chars[a], 1)
 
-    line = np.repeat(np.arange(len(used)), line_words)
-    again_share = np.bincount(line, in_repeated_windows(line), minlength=len(used)) / line_words
-    final = data[np.maximum(ends[np.cumsum(line_words) - 1] - 1, 0)] if len(used) else data[:0]
+    line = np.repeat(np.arange(len(a)), line_words)
+    again_share = np.bincount(line, in_repeated_windows(line), minlength=len(a)) / line_words
+    final = data[np.maximum(ends[np.cumsum(line_words) - 1] - 1, 0)] if len(a) else data[:0]
     word_size = (chars[b] - chars[a]) / np.maximum(line_words, 1)
     features = np.column_stack(
         [
-            np.ones(len(used)),
+            np.ones(len(a)),
             np.minimum(share(SYMBOLS) * 5, 2),
             np.minimum(share(b"!|^~_=+{}[]\\@") * 5, 2),
             np.minimum(share(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ") * 3, 2),
