@@ -7,6 +7,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
@@ -15,6 +17,11 @@ _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _POWERS: dict[int, np.ndarray] = {}
 
 
+def keyed(rows: DataFrame, columns: str) -> StructType:
+    """Schema of the rows' column ``key``, of whatever type, followed by the given columns."""
+    return StructType([rows.schema["key"], *StructType.fromDDL(columns)])
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches, without copying, into runs of rows that hold about ``limit`` bytes of text each.
 

@@ -49,7 +49,7 @@ def _mapped(df: DataFrame, rank_path: str, convert, columns: str) -> DataFrame:
         for rows in arrow_text.slices(batches, column="value"):
             yield convert(encoding, rows)
 
-    return df.mapInArrow(run, f"key {df.schema['key'].dataType.simpleString()}, {columns}")
+    return df.mapInArrow(run, arrow_text.keyed(df, columns))
 
 
 def encode(docs: DataFrame, rank_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from jobsift.llm import (
     byte_tokens,
+    decontamination,
+    line_dedup,
     line_quality,
     main_text,
+    near_duplicates,
     repeated_passages,
     token_files,
     url_rules,
@@ -51,12 +54,30 @@ def count_document_tokens(spark: SparkSession, folder: str, tokenizer_folder: st
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def remove_boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the repeats of boilerplate lines."""
+    cleaned = line_dedup.remove_boilerplate_lines(_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "lines_removed", "near_lines", "text")
+
+
 def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and quality verdict of every document, by a line field fitted on the labelled ones."""
     docs = _table(spark, folder, "documents")
     return line_quality.judge_documents(docs, line_quality.fit_on_labels(docs, _table(spark, folder, "labels")))
 
 
+def find_near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate class of every document."""
+    return near_duplicates.find_near_duplicates(_table(spark, folder, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages that each document leaks."""
+    docs = _table(spark, folder, "documents")
+    bench = decontamination.fit_benchmark(_table(spark, folder, "benchmark"), docs)
+    return decontamination.find_leaks(docs, bench)
+
+
 def encode_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Digests of the byte-level token ids of every document and of the bytes they decode to."""
     ranks = _tokenizer_file(tokenizer_folder, BYTE_RANKS)

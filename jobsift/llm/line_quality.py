@@ -25,13 +25,7 @@ TRAINING_DOCUMENTS = 1_000
 TRAINING_LINES = 16
 MIN_CONTENT_SHARE = 0.5
 BOILERPLATE, CONTENT = 0, 1
-_COUNTS = {
-    "n_words": "long",
-    "word_chars": "long",
-    "n_symbols": "long",
-    "n_dup_lines": "long",
-    "n_repeat_words": "long",
-}
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 @dataclass(frozen=True)
@@ -240,9 +234,9 @@ def judge_documents(docs: DataFrame, field: LineField, key: str = "doc_id", text
                 ["key", *_COUNTS, "content_share"],
             )
 
-    kind = docs.schema[key].dataType.simpleString()
-    columns = ", ".join(f"{name} {kind}" for name, kind in ({"key": kind} | _COUNTS | {"content_share": "double"}).items())
-    judged = docs.select(docs[key].alias("key"), docs[text].alias("text")).mapInArrow(judge, columns)
+    rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
+    columns = ", ".join([*(f"{name} long" for name in _COUNTS), "content_share double"])
+    judged = rows.mapInArrow(judge, arrow_text.keyed(rows, columns))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (
         judged.withColumn("base_failed", failed)

@@ -240,10 +240,6 @@ def remove_repeated(docs: DataFrame, length: int = 400, key: str = "doc_id", tex
             arrays = [pa.array(x, kind) for x, kind in zip(columns, kinds, strict=True)]
             yield pa.record_batch([part.column("key"), *arrays], ["key", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    kind = docs.schema[key].dataType.simpleString()
-    return (
-        rows.join(found, "doc")
-        .select("key", "text", "copies", "spans")
-        .mapInArrow(remove, f"key {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
-        .withColumnRenamed("key", key)
-    )
+    schema = arrow_text.keyed(rows, "n_bytes long, n_removed long, n_spans long, kept binary")
+    judged = rows.join(found, "doc").select("key", "text", "copies", "spans")
+    return judged.mapInArrow(remove, schema).withColumnRenamed("key", key)

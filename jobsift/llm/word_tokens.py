@@ -79,6 +79,6 @@ def count_tokens(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
                 ["key", "n_bytes", "n_tokens"],
             )
 
-    kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
-    return rows.mapInArrow(count, f"key {kind}, n_bytes long, n_tokens long").withColumnRenamed("key", key)
+    schema = arrow_text.keyed(rows, "n_bytes long, n_tokens long")
+    return rows.mapInArrow(count, schema).withColumnRenamed("key", key)
