@@ -94,3 +94,14 @@ def test_redirects_are_unwrapped_twice(spark):
     assert got[""].company_hint == ""
     row = got[hrefs[5]]
     assert row.source == "job-boards.greenhouse.test" and row.company_hint == "Blue Sky Labs"
+
+
+def test_deep_json_and_many_siblings_do_not_stop_a_page():
+    posting = '<script type="application/ld+json">{"@graph": [{"@type": ["JobPosting"], "name": "Intern"}]}</script>'
+    for depth in (5_000, 200_000):
+        deep = '{"a":' * depth + '{"@type": "JobPosting", "title": "deep"}' + "}" * depth
+        root = hp.parse(f'<script type="application/ld+json">{deep}</script>{posting}')
+        node = hp.jsonld_node(root)
+        assert hp.structured(node)["title"] in ("deep", "Intern")
+    many = hp.parse("<p>x</p>" * 60_000 + "<h2>a</h2><div>b</div>")
+    assert hp.first_text(many, [hp.compile_selector("h3 + div"), hp.compile_selector("h2 + div")]) == "b"
