@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsift.session import drop_scratch, materialize, scratch_table
+
 BIG_SEQ = (1 << 63) - 1
 
 
@@ -69,8 +71,6 @@ def dedupe_audit(jobs: DataFrame, heavy_share: float = 0.001) -> DataFrame:
     1 / heavy_share, so their rows of the table are broadcast and those jobs
     are labelled map-side.  Only the other jobs are shuffled for the join.
     """
-    from jobsift.session import materialize
-
     firsts = jobs.groupBy("entity_key", "completeness").agg(
         F.min("seq").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
@@ -122,6 +122,27 @@ def take_until_target(jobs: DataFrame, n: int | None) -> DataFrame:
     return jobs.where(F.col("seq") <= target_cutoff(jobs, n).scalar())
 
 
+def _sorted_parts(df: DataFrame, order: list[Column], partitions: int | None, materialized: bool) -> DataFrame:
+    """The rows in sorted range partitions, stored with ``_pid`` (partition) and ``_mid`` (position).
+
+    Unless ``materialized`` says that the input is a stored table, it is written
+    first, because range sampling reads it once more.
+    """
+    spark = df.sparkSession
+    path = None
+    if not materialized:
+        df, path = scratch_table(df, "ranked_input")
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    parts = materialize(
+        parts.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")),
+        "ranked_parts",
+    )
+    if path:
+        drop_scratch(spark, path)
+    return parts
+
+
 def global_rank(
     df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None, materialized: bool = False
 ) -> DataFrame:
@@ -132,22 +153,11 @@ def global_rank(
     partition's offset plus its position inside the partition.  The offsets
     table has one row per partition, a proven bound, so it is broadcast.
 
-    The input is read three times (range sampling, partition counts, the
-    ranked rows), so unless ``materialized`` says it is already a stored
-    table, it is first written once under the checkpoint folder; an
-    expensive upstream plan then runs once, and every reader sees the same
-    rows even if a task is retried.
+    The bounds of a range partitioning are sampled anew each time it is
+    computed, so partition and position of every row are stored before
+    anything is derived from them (see ``_sorted_parts``).
     """
-    from jobsift.session import materialize
-
-    spark = df.sparkSession
-    if not materialized:
-        df = materialize(df, "ranked_input")
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ids = sorted_df.select(
-        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
-    )
+    ids = _sorted_parts(df, order, partitions, materialized)
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     counts = ids.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
@@ -177,15 +187,7 @@ def group_rank(
     offsets table has at most partitions + groups - 1 rows.  ``order`` must
     make the order within a group total.
     """
-    from jobsift.session import materialize
-
-    spark = df.sparkSession
-    if not materialized:
-        df = materialize(df, "ranked_input")
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    full = [F.col(k) for k in keys] + list(order)
-    sorted_df = df.repartitionByRange(n, *full).sortWithinPartitions(*full)
-    ids = sorted_df.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+    ids = _sorted_parts(df, [F.col(k) for k in keys] + list(order), partitions, materialized)
     ids = ids.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
     counts = ids.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_start"))
     earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

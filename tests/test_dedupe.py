@@ -143,3 +143,18 @@ def test_audit_labels_same_with_heavy_pairs_broadcast_or_shuffled(spark, accepte
     all_heavy = sorted(tuple(r) for r in dd.dedupe_audit(df, heavy_share=0.0).select(*cols).collect())
     all_light = sorted(tuple(r) for r in dd.dedupe_audit(df, heavy_share=1.01).select(*cols).collect())
     assert all_heavy and all_heavy == all_light
+
+
+def test_ranks_of_many_wide_rows_are_dense_and_in_order(spark):
+    rows = spark.range(50_000).select(
+        F.expr("id * 7919 % 50000").alias("seq"),
+        F.expr("concat('source ', id % 3)").alias("source"),
+        F.repeat(F.sha2(F.col("id").cast("string"), 256), 8).alias("description"),
+    )
+    ranked = dd.global_rank(rows, [F.col("source"), F.col("seq")], partitions=8).select("rank", "source", "seq").toPandas()
+    ranked = ranked.sort_values("rank")
+    assert ranked["rank"].tolist() == list(range(1, 50_001))
+    pairs = list(zip(ranked["source"], ranked["seq"], strict=True))
+    assert pairs == sorted(pairs)
+    own = dd.group_rank(rows, ["source"], [F.col("seq")], partitions=8).select("source", "rank").toPandas()
+    assert all(sorted(x["rank"]) == list(range(1, len(x) + 1)) for _, x in own.groupby("source"))
