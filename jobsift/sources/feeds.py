@@ -1,11 +1,10 @@
 """Board feeds: validate stored API responses and flatten them into postings.
 
 Two formats exist: format L (a top-level JSON array of job objects) and
-format G (an object whose ``jobs`` array holds the job objects).  Bodies are
-parsed with ``from_json`` into arrays of raw element texts first, so that a
-non-object element neither fails the feed nor shifts positions, then each
-element is read against its format's schema.  Every field is read as text;
-nested values (a salary range object, a metadata list) keep their JSON text.
+format G (an object whose ``jobs`` array holds the job objects).  Each body is
+parsed once, in an Arrow-batched UDF that returns the reason for a quarantine or
+the texts of every job.  Nested values and numbers keep the text they have in the
+body.  Cleaning the texts stays with JVM expressions.
 
 A feed is quarantined (and yields no rows) when its status is not 200, its
 body is null or not valid JSON, or its top level has the wrong shape.
@@ -13,48 +12,24 @@ body is null or not valid JSON, or its top level has the wrong shape.
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobsift import config
 from jobsift.functions import text as tx
+from jobsift.functions.json_text import members, parts, written
 from jobsift.operators import scoring as sc
 
 LEVER = "lever"
 GREENHOUSE = "greenhouse"
 
-_S = T.StringType()
-LEVER_JOB = T.StructType(
-    [
-        T.StructField(n, _S)
-        for n in [
-            "id",
-            "text",
-            "hostedUrl",
-            "categories",
-            "descriptionPlain",
-            "additionalPlain",
-            "openingPlain",
-            "salaryDescriptionPlain",
-            "salaryDescription",
-            "salaryRange",
-        ]
-    ]
-)
-LEVER_CATEGORIES = T.StructType([T.StructField(n, _S) for n in ["location", "team", "commitment"]])
-GREENHOUSE_BODY = T.StructType([T.StructField("jobs", _S)])
-GREENHOUSE_JOB = T.StructType(
-    [
-        T.StructField(n, _S)
-        for n in ["id", "title", "absolute_url", "company_name", "location", "content", "metadata", "updated_at"]
-    ]
-)
-GREENHOUSE_LOCATION = T.StructType([T.StructField("name", _S)])
-METADATA_ITEM = T.StructType([T.StructField(n, _S) for n in ["id", "name", "value"]])
+_TEXTS = ("title", "company", "location", "description", "salary", "job_url")
+JOB = T.StructType([T.StructField("pos", T.IntegerType()), *(T.StructField(name, T.StringType()) for name in _TEXTS)])
+FEED = T.StructType([T.StructField("reason", T.StringType()), T.StructField("jobs", T.ArrayType(JOB))])
 
 CANDIDATE_COLUMNS = [
     "feed_id",
@@ -70,61 +45,69 @@ CANDIDATE_COLUMNS = [
 ]
 
 
-def _as_written(text: str | None, ascii_body: bool) -> str | None:
-    if text is None or not text[:1] in ("{", "["):
-        return text
-    try:
-        return json.dumps(json.loads(text), ensure_ascii=ascii_body)
-    except ValueError:
-        return text
-
-
-@F.pandas_udf(_S)
-def _render_nested(values: pd.Series, ascii_body: pd.Series) -> pd.Series:
-    return pd.Series([_as_written(v, bool(a)) for v, a in zip(values, ascii_body)])
-
-
-def nested_text(value: Column, ascii_body: Column) -> Column:
-    """JSON text of a field: strings as is, nested objects and arrays in the body's own layout.
-
-    Spark renders nested values compactly; the stored bodies use ', ' and
-    ': ' separators.  Only values that are objects or arrays take the
-    Python step; all others reach it as nulls.
-    """
-    nested = value.startswith("{") | value.startswith("[")
-    return F.when(nested, _render_nested(F.when(nested, value), ascii_body)).otherwise(value)
+def _lever_job(job: dict[str, str]) -> tuple[str, ...]:
+    location = written(members(job.get("categories")).get("location"))
+    names = ("text", "descriptionPlain", "additionalPlain", "openingPlain", "salaryDescriptionPlain")
+    description = " ".join([*(written(job.get(name)) for name in names), location])
+    salary = " ".join(written(job.get(name)) for name in ("salaryDescriptionPlain", "salaryDescription", "salaryRange"))
+    return written(job.get("text")), "", location, description, salary, written(job.get("hostedUrl"))
 
 
-def _ascii_flag(body: Column) -> Column:
-    """Whether a body escapes all non-ASCII text (computed once per feed)."""
-    return ~body.rlike(r"[^\x00-\x7F]")
+def _greenhouse_job(job: dict[str, str]) -> tuple[str, ...]:
+    location = written(members(job.get("location")).get("name"))
+    metadata = job.get("metadata", "")
+    items = [item for _, item in parts(metadata) if item.startswith("{")] if metadata.startswith("[") else []
+    values = [written(value) for item in items for _, value in parts(item) if value != "null"]
+    title = written(job.get("title"))
+    description = " ".join([title, location, written(job.get("content")), *values])
+    return title, written(job.get("company_name")), location, description, "", written(job.get("absolute_url"))
 
 
-def feed_status(feeds: DataFrame) -> DataFrame:
-    """Add ``quarantine``: why a feed yields no rows, or null for a good feed."""
-    trimmed = F.trim(F.col("body"))
-    first = F.substring(trimmed, 1, 1)
-    last = F.substring(trimmed, -1, 1)
-    valid = F.try_parse_json(F.col("body")).isNotNull()
-    expected = F.when(F.col("provider") == LEVER, F.lit("[")).when(F.col("provider") == GREENHOUSE, F.lit("{"))
-    closing = F.when(F.col("provider") == LEVER, F.lit("]")).when(F.col("provider") == GREENHOUSE, F.lit("}"))
+def _read_feed(provider: str, body: str) -> tuple[str | None, list]:
+    """Why the body can't be used, or the texts of every job object with its place in the array."""
+    opening, read = {LEVER: ("[", _lever_job), GREENHOUSE: ("{", _greenhouse_job)}[provider]
+    try:
+        top = list(parts(body))
+        if body.lstrip()[0] != opening:
+            return "unexpected top-level shape", []
+        if provider == GREENHOUSE:
+            listed = dict(top).get("jobs", "")
+            top = list(parts(listed)) if listed.startswith("[") else []
+        return None, [(i, *read(members(job))) for i, (_, job) in enumerate(top) if job.startswith("{")]
+    except (ValueError, RecursionError):
+        return "invalid json", []
+
+
+@F.pandas_udf(FEED)
+def _parsed(feeds: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    for providers, bodies in feeds:
+        found = [_read_feed(p, b) if b is not None else (None, []) for p, b in zip(providers, bodies)]
+        yield pd.DataFrame(found, columns=["reason", "jobs"], index=bodies.index)
+
+
+def read_feeds(feeds: DataFrame) -> DataFrame:
+    """Each feed's ``quarantine`` (why it yields no rows, or null) and its ``jobs``, without the body."""
+    known = F.col("provider").isin(LEVER, GREENHOUSE)
+    usable = (F.col("status") == 200) & known
+    parsed = feeds.withColumn("_feed", _parsed("provider", F.when(usable, F.col("body"))))
     reason = (
         F.when(F.col("status") != 200, F.concat(F.lit("http status "), F.col("status").cast("string")))
         .when(F.col("body").isNull(), F.lit("empty body"))
-        .when(expected.isNull(), F.lit("unknown provider"))
-        .when(~valid | ((last != closing) & (first == expected)), F.lit("invalid json"))
-        .when(first != expected, F.lit("unexpected top-level shape"))
+        .when(~known, F.lit("unknown provider"))
+        .otherwise(F.col("_feed.reason"))
     )
-    return feeds.withColumn("quarantine", tx.fence(reason))
+    return parsed.withColumns({"quarantine": reason, "jobs": F.col("_feed.jobs")}).drop("_feed", "body")
+
+
+def feed_status(feeds: DataFrame) -> DataFrame:
+    """Add ``quarantine``: why a feed yields no rows, or null for a good feed."""
+    return read_feeds(feeds).drop("jobs")
 
 
-def _elements(feeds: DataFrame, array_text: Column) -> DataFrame:
-    """One row per object element of a JSON array text, with its array position."""
-    items = F.from_json(array_text, T.ArrayType(_S))
-    keep = [c for c in feeds.columns if c != "body"]
-    exploded = feeds.select(*keep, F.posexplode(items).alias("pos", "_item"))
-    is_object = F.ltrim("_item").startswith("{") & F.try_parse_json("_item").isNotNull()
-    return exploded.where(is_object).withColumn("pos", F.col("pos").cast("int"))
+def _jobs(feeds: DataFrame, provider: str) -> DataFrame:
+    """One row per job object of the provider's good feeds."""
+    good = read_feeds(feeds.where(F.col("provider") == provider)).where(F.col("quarantine").isNull())
+    return good.select("feed_id", "board_token", F.inline("jobs"))
 
 
 def attach_companies(tokens: DataFrame, boards: DataFrame) -> DataFrame:
@@ -132,7 +115,7 @@ def attach_companies(tokens: DataFrame, boards: DataFrame) -> DataFrame:
     default = tx.title_case(F.replace(F.col("board_token"), F.lit("-"), F.lit(" ")))
     named = boards.select("board_token", F.col("company_name").alias("_name"))
     return (
-        tokens.join(F.broadcast(named), "board_token", "left")
+        tokens.join(named, "board_token", "left")
         .withColumn("company", F.coalesce(F.col("_name"), default))
         .drop("_name")
     )
@@ -140,98 +123,17 @@ def attach_companies(tokens: DataFrame, boards: DataFrame) -> DataFrame:
 
 def ingest_lever(feeds: DataFrame, boards: DataFrame) -> DataFrame:
     """One posting per object element of each good format-L feed."""
-    good = feed_status(feeds).where(F.col("quarantine").isNull() & (F.col("provider") == LEVER))
-    good = good.select("feed_id", "board_token", "body", _ascii_flag(F.col("body")).alias("_ascii"))
-    el = _elements(good, F.col("body"))
-    j = F.from_json("_item", LEVER_JOB)
-    el = el.withColumn("_j", j).withColumn("_cat", F.from_json("_j.categories", LEVER_CATEGORIES))
-    def field(name):
-        return tx.text(nested_text(F.col(f"_j.{name}"), F.col("_ascii")))
-
-    loc = tx.text(F.col("_cat.location"))
-    desc = tx.clean(
-        F.concat_ws(
-            " ",
-            field("text"),
-            field("descriptionPlain"),
-            field("additionalPlain"),
-            field("openingPlain"),
-            field("salaryDescriptionPlain"),
-            loc,
-        )
-    )
-    salary = tx.clean(
-        F.concat_ws(" ", field("salaryDescriptionPlain"), field("salaryDescription"), field("salaryRange"))
-    )
-    out = el.select(
-        "feed_id",
-        "pos",
-        "board_token",
-        tx.clean(field("text")).alias("title"),
-        tx.clean(loc).alias("location"),
-        desc.alias("description"),
-        salary.alias("_salary"),
-        tx.text(F.col("_j.hostedUrl")).alias("job_url"),
-    )
-    out = out.withColumn(
-        "salary", F.when(F.col("_salary") != "", F.col("_salary")).otherwise(tx.salary_in("description"))
-    ).withColumn("source", F.lit(config.LEVER_SOURCE))
-    out = attach_companies(out, boards)
-    return out.select(*CANDIDATE_COLUMNS)
+    cleaned = {name: tx.clean(name) for name in ("title", "location", "description", "salary")}
+    out = _jobs(feeds, LEVER).drop("company").withColumns(cleaned)
+    out = out.withColumn("salary", F.when(F.col("salary") != "", F.col("salary")).otherwise(tx.salary_in("description")))
+    return attach_companies(out.withColumn("source", F.lit(config.LEVER_SOURCE)), boards).select(*CANDIDATE_COLUMNS)
 
 
 def ingest_greenhouse(feeds: DataFrame) -> DataFrame:
     """One posting per object element of ``jobs`` of each good format-G feed."""
-    good = feed_status(feeds).where(F.col("quarantine").isNull() & (F.col("provider") == GREENHOUSE))
-    good = good.select("feed_id", "board_token", "body", _ascii_flag(F.col("body")).alias("_ascii"))
-    el = _elements(good, F.from_json("body", GREENHOUSE_BODY)["jobs"])
-    el = el.withColumn("_j", F.from_json("_item", GREENHOUSE_JOB))
-    el = el.withColumn("_loc", F.from_json("_j.location", GREENHOUSE_LOCATION))
-    ascii_body = F.col("_ascii")
-    meta_items = F.filter(F.from_json("_j.metadata", T.ArrayType(_S)), lambda s: F.ltrim(s).startswith("{"))
-    meta_values = F.flatten(
-        F.transform(
-            meta_items,
-            lambda s: F.array_compact(
-                F.array(*[F.from_json(s, METADATA_ITEM)[n] for n in ("id", "name", "value")])
-            ),
-        )
-    )
-    el = el.withColumn("_meta_vals", meta_values)
-    # Nested metadata values (lists) keep the body's layout; plain ones stay JVM-side.
-    needs = F.exists("_meta_vals", lambda v: v.startswith("[") | v.startswith("{"))
-    el = el.withColumn(
-        "_meta_text",
-        F.when(needs, _render_meta(F.when(needs, F.col("_meta_vals")), ascii_body)).otherwise(
-            F.array_join("_meta_vals", " ")
-        ),
-    )
-    loc_name = tx.text(nested_text(F.col("_loc.name"), ascii_body))
-    title = tx.text(nested_text(F.col("_j.title"), ascii_body))
-    desc = tx.clean(
-        F.concat_ws(" ", title, loc_name, tx.text(nested_text(F.col("_j.content"), ascii_body)), F.col("_meta_text"))
-    )
-    out = el.select(
-        "feed_id",
-        "pos",
-        "board_token",
-        tx.clean(title).alias("title"),
-        tx.clean(nested_text(F.col("_j.company_name"), ascii_body)).alias("company"),
-        tx.clean(loc_name).alias("location"),
-        desc.alias("description"),
-        tx.text(F.col("_j.absolute_url")).alias("job_url"),
-    )
-    out = out.withColumn("salary", tx.salary_in("description")).withColumn(
-        "source", F.lit(config.GREENHOUSE_SOURCE)
-    )
-    return out.select(*CANDIDATE_COLUMNS)
-
-
-@F.pandas_udf(_S)
-def _render_meta(values: pd.Series, ascii_body: pd.Series) -> pd.Series:
-    return pd.Series(
-        [" ".join(_as_written(v, bool(a)) for v in vs) if vs is not None else "" for vs, a in zip(values, ascii_body)]
-    )
+    cleaned = {name: tx.clean(name) for name in ("title", "company", "location", "description")}
+    out = _jobs(feeds, GREENHOUSE).withColumns(cleaned).withColumn("salary", tx.salary_in("description"))
+    return out.withColumn("source", F.lit(config.GREENHOUSE_SOURCE)).select(*CANDIDATE_COLUMNS)
 
 
 def ingest_feeds(feeds: DataFrame, boards: DataFrame) -> DataFrame:

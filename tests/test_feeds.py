@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
+
 from jobsift import jobs
 from jobsift.sources import feeds as fd
 
@@ -112,3 +114,27 @@ def test_top_candidates_are_ranked_per_source(spark, small):
         assert [r["rank"] for r in ranked] == list(range(1, len(ranked) + 1))
         keys = [(-r.pre_score, r.feed_id, r.pos) for r in ranked]
         assert keys == sorted(keys) and len(ranked) <= 10
+
+
+def test_feed_texts_stay_as_written_and_only_valid_json_counts(spark):
+    job = '{"text": "A", "text": "B", "salaryRange": {"min":40.50,"max":60}, "descriptionPlain": 1.0}'
+    meta = '[{"value_type": "x", "name": null, "value": ["a", "b"], "id": 7}, 5]'
+    rows = [
+        ("a", "lever", 200, f"\n [{job}] \n"),
+        ("a", "lever", 200, f"[{job}] x [1]"),
+        ("a", "greenhouse", 200, f'{{"jobs": [{{"title": "T", "metadata": {meta}}}]}}\n'),
+        ("a", "lever", 200, "[" * 200_000),
+    ]
+    feeds = feed_frame(spark, rows)
+    lever = fd.ingest_lever(feeds, boards(spark)).collect()
+    assert [(r.feed_id, r.title, r.salary, r.description) for r in lever] == [(0, "B", '{"min":40.50,"max":60}', "B 1.0")]
+    assert fd.ingest_greenhouse(feeds).first().description == 'T x ["a", "b"] 7'
+    assert {r.feed_id: r.reason for r in fd.quarantine(feeds).collect()} == {1: "invalid json", 3: "invalid json"}
+
+
+def test_feed_larger_than_a_variant_is_read(spark):
+    body = F.concat(F.lit('[{"text": "Intern"}, "'), F.repeat(F.lit("x"), F.col("id").cast("int") + (140 << 20)), F.lit('"]'))
+    feeds = spark.range(1).select(
+        F.col("id").alias("feed_id"), F.lit("a").alias("board_token"), F.lit("lever").alias("provider"), F.lit(200).alias("status"), body.alias("body")
+    )
+    assert [r.title for r in fd.ingest_lever(feeds, boards(spark)).collect()] == ["Intern"]
