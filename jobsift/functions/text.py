@@ -53,6 +53,11 @@ def _unescape_items(values: pd.Series) -> pd.Series:
     return values.map(one)
 
 
+def strip(col) -> Column:
+    """The column without white space at either end, as ``str.strip`` sees it."""
+    return F.regexp_replace(_col(col), f"^{WS_RUN}|{WS_RUN}$", "")
+
+
 def text(col) -> Column:
     """The column as text with null as ''."""
     return F.coalesce(_col(col), F.lit(""))

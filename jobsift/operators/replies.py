@@ -9,8 +9,12 @@ through left joins.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from jobsift import config
 from jobsift.functions import text as tx
@@ -30,11 +34,36 @@ def latest_replies(replies: DataFrame, task: str) -> DataFrame:
     ).select("subject", "_r.reply_id", "_r.response")
 
 
+@F.pandas_udf(StringType())
+def _without_repeated_names(texts: pd.Series) -> pd.Series:
+    """JSON objects with the last of repeated names; null for any other text."""
+
+    def rewrite(text: str | None) -> str | None:
+        try:
+            value = json.loads(text) if text else None
+            return json.dumps(value, ensure_ascii=False) if isinstance(value, dict) else None
+        except (ValueError, RecursionError):
+            return None
+
+    return texts.map(rewrite)
+
+
 def json_object(text: Column) -> Column:
-    """The text as a variant when, trimmed, it is exactly one JSON object; else null."""
-    t = F.trim(text)
-    is_obj = t.startswith("{") & t.endswith("}")
-    return F.when(is_obj, F.try_parse_json(t))
+    """The text as a variant when, trimmed, it is exactly one JSON object; else null.
+
+    The JSON reader of the JVM ignores what follows a value, so it is given the
+    text as an array, which must then have one item.  It also refuses repeated
+    names; only texts that it refuses are rewritten in Python.
+    """
+    t = tx.strip(text)
+
+    def only_item(value: Column) -> Column:
+        items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))), "$", "array<variant>")
+        return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+
+    framed = F.when(t.startswith("{") & t.endswith("}"), t)
+    first = only_item(framed)
+    return F.coalesce(first, only_item(_without_repeated_names(F.when(first.isNull(), framed))))
 
 
 def _type(v: Column) -> Column:
@@ -55,7 +84,7 @@ def parse_verdict(response: Column) -> Column:
     v = json_object(response)
     acc = _field(v, "accepted")
     acc_t = _type(acc)
-    acc_s = F.lower(F.trim(F.try_variant_get(acc, "$", "string")))
+    acc_s = F.lower(tx.strip(F.try_variant_get(acc, "$", "string")))
     accepted = (
         F.when(acc.isNull() | (acc_t == "VOID"), F.lit(False))
         .when(acc_t == "BOOLEAN", F.try_variant_get(acc, "$", "boolean"))
@@ -63,7 +92,7 @@ def parse_verdict(response: Column) -> Column:
     )
     score = _field(v, "score")
     score_t = _type(score)
-    score_s = F.trim(F.try_variant_get(score, "$", "string"))
+    score_s = tx.strip(F.try_variant_get(score, "$", "string"))
     score_v = (
         F.when(score.isNull(), F.lit(0))
         .when(score_t == "BIGINT", F.try_variant_get(score, "$", "int"))
@@ -101,9 +130,9 @@ def parse_extraction(response: Column) -> Column:
     """Struct(usable, tags, requirements) of an extract reply."""
     v = json_object(response)
     items = F.try_variant_get(v, "$.tech_tags", "array<variant>")
-    tags = F.filter(F.transform(items, lambda x: F.trim(variant_text(x))), lambda s: s != "")
+    tags = F.filter(F.transform(items, lambda x: tx.strip(variant_text(x))), lambda s: s != "")
     req = _field(v, "requirements")
-    req_v = F.when(req.isNull() | (_type(req) == "VOID"), F.lit("")).otherwise(F.trim(variant_text(req)))
+    req_v = F.when(req.isNull() | (_type(req) == "VOID"), F.lit("")).otherwise(tx.strip(variant_text(req)))
     return F.struct(
         v.isNotNull().alias("usable"),
         F.coalesce(tags, F.array().cast("array<string>")).alias("tags"),
@@ -149,7 +178,7 @@ def _alias_term(term: Column) -> Column:
 def suggested_items(replies: DataFrame) -> DataFrame:
     """Every object item of each suggest reply's ``queries`` array, normalized, with validity."""
     r = replies.where(F.col("task") == SUGGEST).select(
-        "reply_id", F.trim("subject").try_cast("int").alias("batch"), suggestion_payload(F.col("response")).alias("_p")
+        "reply_id", tx.strip("subject").try_cast("int").alias("batch"), suggestion_payload(F.col("response")).alias("_p")
     )
     items = r.select(
         "reply_id", "batch", F.posexplode(F.try_variant_get("_p", "$.queries", "array<variant>")).alias("pos", "_i")
@@ -163,9 +192,9 @@ def suggested_items(replies: DataFrame) -> DataFrame:
         "reply_id",
         "batch",
         "pos",
-        F.lower(F.trim(text_of("source_domain"))).alias("source_domain"),
-        F.trim(text_of("role_keyword")).alias("role_keyword"),
-        _alias_term(F.lower(F.trim(text_of("campus_keyword")))).alias("campus_keyword"),
+        F.lower(tx.strip(text_of("source_domain"))).alias("source_domain"),
+        tx.strip(text_of("role_keyword")).alias("role_keyword"),
+        _alias_term(F.lower(tx.strip(text_of("campus_keyword")))).alias("campus_keyword"),
     )
     valid = (
         F.col("source_domain").isin(config.SOURCE_DOMAINS)
@@ -235,7 +264,7 @@ def reply_parse_health(replies: DataFrame, posting_urls: DataFrame, search_log:
     batches = search_log.select(F.col("batch").cast("string").alias("_s")).distinct()
     known = urls.select(F.lit(True).alias("_url"), "_s").unionByName(batches.select(F.lit(False).alias("_url"), "_s"))
     is_url_task = F.col("task").isin(CLASSIFY, EXTRACT)
-    subj = F.when(is_url_task, F.col("subject")).otherwise(F.trim("subject").try_cast("int").cast("string"))
+    subj = F.when(is_url_task, F.col("subject")).otherwise(tx.strip("subject").try_cast("int").cast("string"))
     orphans = (
         subjects.withColumn("_s", subj)
         .withColumn("_url", is_url_task)
