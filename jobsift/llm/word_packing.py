@@ -27,9 +27,14 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     selector = np.full(n, ESCAPE, np.uint8)
     taken = np.ones(n, np.int64)
     open_ = np.ones(n, bool)
+    bits = np.frexp(values.astype(float))[1].astype(np.uint8)  # may round up, never down
     for k, width in enumerate(WIDTHS):  # the most values that fit win
+        too_wide = bits > width
+        runs = np.diff(np.flatnonzero(too_wide), prepend=-1, append=n) - 1
+        if runs.max() < 60 // width:
+            continue  # nowhere do so many narrow values stand together
         # first position from here whose value is too wide, or the end of the frame
-        wide = np.where(values >> np.uint64(width) != 0, position, n)
+        wide = np.where(too_wide, position, n)
         stop = np.minimum(np.minimum.accumulate(wide[::-1])[::-1], frame_end)
         room = np.minimum(60 // width, frame_end - position)
         fits = open_ & (stop - position >= room)

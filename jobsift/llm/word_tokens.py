@@ -8,11 +8,11 @@ safe boundary: long texts are cut there, and a word that recurs is encoded once.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -23,9 +23,14 @@ CACHED_BYTES = 16 << 20
 
 
 class WordEncoder:
-    """Keeps ``value(encoding)`` of each word seen lately, within a bound on the words' bytes."""
+    """Keeps ``value(ids)`` of each word seen lately, within a bound on the words' bytes.
 
-    def __init__(self, definition: str, value: Callable[[Any], Any]) -> None:
+    Plain lower-case words, with or without a mark behind them, go straight to the
+    vocabulary's merges if its normalizer and splitter leave them as they are; the
+    rest take the whole way.
+    """
+
+    def __init__(self, definition: str, value: Callable[[list[int]], Any]) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each task has one core
         from tokenizers import Tokenizer
 
@@ -33,16 +38,33 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.value, self.known, self.held = value, {}, 0
+        whole = [self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("PROBE", "probe", "probe.", "probe,")]
+        probe = self._merged("probe")
+        self.marks = {b"": [], b".": self._merged("."), b",": self._merged(",")}
+        self.plain = whole == [probe, *(probe + ids for ids in self.marks.values())]
+
+    def _merged(self, word: str) -> list[int]:
+        return [token.id for token in self.tokenizer.model.tokenize(word)]
 
     def __call__(self, texts: list[bytes]) -> Iterator[Iterator[Any]]:
         """For each text the values of its words, in order."""
+        if self.plain:  # the vocabulary takes no notice of case, but for the names of special tokens
+            texts = [text if b"<" in text else text.lower() for text in texts]
         split = [text.split() for text in texts]  # bytes split at ASCII white space only
         if self.held > CACHED_BYTES:
             self.known, self.held = {}, 0
-        unseen = list(set().union(*split).difference(self.known))
+        unseen = set().union(*split).difference(self.known)
         self.held += sum(map(len, unseen))
-        encoded = self.tokenizer.encode_batch([w.decode() for w in unseen], add_special_tokens=False)
-        self.known.update(zip(unseen, map(self.value, encoded), strict=True))
+        rest = []
+        for word in unseen:
+            stem = word.rstrip(b".,")
+            mark = word[len(stem) :]
+            if self.plain and mark in self.marks and stem.isalpha() and stem.islower():  # ASCII letters only
+                self.known[word] = self.value(self._merged(stem.decode()) + self.marks[mark])
+            else:
+                rest.append(word)
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
+        self.known.update((w, self.value(e.ids)) for w, e in zip(rest, encoded, strict=True))
         return (map(self.known.__getitem__, words) for words in split)
 
 
@@ -54,7 +76,7 @@ def length_encoder(definition: str) -> WordEncoder:
 @lru_cache(maxsize=1)
 def id_encoder(definition: str) -> WordEncoder:
     """Values are ids as little-endian unsigned 32-bit integers."""
-    return WordEncoder(definition, lambda encoding: np.array(encoding.ids, "<u4").tobytes())
+    return WordEncoder(definition, lambda ids: struct.pack(f"<{len(ids)}I", *ids))
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
