@@ -21,10 +21,11 @@ from jobsift.operators import search as se
 from jobsift.operators import similarity as sm
 from jobsift.operators import normalize as nz
 from jobsift.operators import scoring as sc
+from jobsift.plans import catalog as ct
 from jobsift.plans import collect as co
 from jobsift.plans import crawl as cr
 from jobsift.plans import curate as cu
-from jobsift.session import materialize, new_output_dir
+from jobsift.session import drop_scratch, materialize, new_output_dir, scratch_table
 from jobsift.sinks import export as ex
 from jobsift.sources import feeds as fd
 from jobsift.sources import links as lk
@@ -44,7 +45,7 @@ def _report_time(spark: SparkSession, folder: str):
 
 
 def clean_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    return one_per_seq(nz.clean_corpus(raw_postings(spark, folder)))
+    return nz.clean_corpus(postings(spark, folder))
 
 
 def explode_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +91,7 @@ def _accepted(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_best(spark: SparkSession, folder: str) -> DataFrame:
-    return dd.dedupe_best(_accepted(spark, folder)).select("seq", "entity_key", "job_url", "completeness")
+    return dd.dedupe_best(_accepted(spark, folder).select("seq", "entity_key", "job_url", "completeness"))
 
 
 def dedupe_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +107,8 @@ def take_until_target(spark: SparkSession, folder: str, n: int = DEFAULT_TARGET)
 
 
 def order_for_export(spark: SparkSession, folder: str) -> DataFrame:
-    best = dd.dedupe_best(_accepted(spark, folder))
+    keys = ["seq", "entity_key", "job_url", "completeness", "source", "company", "title"]
+    best = dd.dedupe_best(_accepted(spark, folder).select(*keys))
     return dd.order_for_export(best).select("rank", "seq")
 
 
@@ -496,6 +498,11 @@ def skill_demand_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return an.skill_demand_by_source(_curated(spark, folder))
 
 
+def pay_by_skill(spark: SparkSession, folder: str) -> DataFrame:
+    """What curated jobs pay per skill tag and pay period, read from their salary texts."""
+    return an.pay_by_skill(_curated(spark, folder))
+
+
 def _feed_tables(spark: SparkSession, folder: str):
     feeds, boards = _feeds(spark, folder)
     flat = fd.ingest_feeds(feeds, boards)
@@ -513,6 +520,55 @@ def latest_board_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return an.latest_board_snapshot(status, flat)
 
 
+def track_board_openings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every board opening, from first listing to closing; writes the history table."""
+    status, flat = _feed_tables(spark, folder)
+    flat, path = scratch_table(flat, "board_jobs")
+    history = ex.write_table(ct.opening_history(status, flat), f"{new_output_dir(spark, 'track_board_openings')}/history")
+    drop_scratch(spark, path)
+    return history
+
+
+def build_job_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """One catalog of early-career AI jobs from board feeds, posting pages and collected postings.
+
+    Writes the catalog, the bad feeds and failed pages with their reasons, and the rejection log.
+    """
+    out = new_output_dir(spark, "build_job_catalog")
+    feeds, pages = read_table(spark, folder, "board_feeds"), read_table(spark, folder, "job_pages")
+    status, flat = _feed_tables(spark, folder)
+    flat, flat_path = scratch_table(flat, "board_jobs")
+    status, status_path = scratch_table(status, "feed_status")
+    parsed = pg.parse_posting_pages(pages).where(F.col("outcome") == "parsed")
+    posts = read_table(spark, folder, "postings")
+    records = (
+        ct.as_records(
+            fd.prefilter_candidates(flat).join(feeds.select("feed_id", "fetched_at"), "feed_id"),
+            ct.FEED, "feed_id", "fetched_at", "pos",
+        )
+        .unionByName(ct.as_records(parsed.join(pages.select("page_id", "fetched_at"), "page_id"), ct.PAGE, "page_id", "fetched_at"))
+        .unionByName(ct.as_records(cu.prepare_postings(posts, "collected_at"), ct.POSTING, "seq", "collected_at"))
+    )
+    judged, judged_path = scratch_table(sc.with_verdict(records), "catalog_judged")
+    rejected = judged.where(~F.col("accepted")).select(
+        "origin", "id", "pos", "job_url", "title", "company", F.col("match_reason").alias("reason")
+    )
+    ex.write_table(rejected.distinct(), f"{out}/rejections")
+    bad_feeds = status.where(F.col("quarantine").isNotNull()).select(
+        F.lit("feed").alias("kind"), F.col("feed_id").alias("id"), F.col("board_token").alias("name"), F.col("quarantine").alias("reason")
+    )
+    bad_pages = pg.page_errors(pages).select(
+        F.lit("page").alias("kind"), F.col("page_id").alias("id"), F.col("url").alias("name"), "reason"
+    )
+    ex.write_table(bad_feeds.unionByName(bad_pages), f"{out}/quarantine")
+    accepted, accepted_path = scratch_table(ct.catalog_records(judged), "catalog_records")
+    states = ct.url_states(flat, an.latest_board_snapshot(status, flat))
+    catalog = ex.write_table(ct.build_catalog(accepted, states), f"{out}/catalog")
+    for path in (flat_path, status_path, judged_path, accepted_path):
+        drop_scratch(spark, path)
+    return catalog
+
+
 def near_duplicate_postings(spark: SparkSession, folder: str) -> DataFrame:
     return sm.near_duplicate_pairs(raw_postings(spark, folder))
 

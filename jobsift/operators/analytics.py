@@ -8,7 +8,7 @@ afterwards, so no report sends a hot source or company whole to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsift import config
@@ -119,6 +119,41 @@ def skill_demand_by_source(jobs: DataFrame) -> DataFrame:
     )
 
 
+def pay_by_skill(jobs: DataFrame) -> DataFrame:
+    """Per skill tag and pay period: jobs that state their pay, and the medians of its low and high ends.
+
+    The pay text is the one in ``salary`` or, if that names no period, the one in
+    ``description``.  Jobs without a period or with an unreadable amount are left out;
+    periods are not converted.  Medians are exact: their state holds one count per
+    different amount and is combined before the shuffle.
+    """
+
+    def period(pay: Column) -> Column:
+        return F.replace(F.lower(F.regexp_extract(pay, "(?i)(year|yr|hour|month)$", 1)), F.lit("yr"), F.lit("year"))
+
+    own, described = tx.salary_in("salary"), tx.salary_in("description")
+    pay = jobs.select("tech_tags", F.when(period(own) != "", own).otherwise(described).alias("_pay"))
+    amounts = F.transform(
+        F.regexp_extract_all("_pay", F.lit(r"\$([\p{Nd},.]+)"), 1),
+        lambda a: F.regexp_replace(F.replace(a, F.lit(","), F.lit("")), r"\.+$", ""),
+    )
+    read = pay.select("tech_tags", period(F.col("_pay")).alias("period"), amounts.alias("_amounts")).where(
+        (F.col("period") != "") & F.forall("_amounts", lambda a: a.rlike(r"^[0-9]+(\.[0-9]+)?$"))
+    )
+    values = F.transform("_amounts", lambda a: a.try_cast("double"))
+    per_tag = read.select(
+        F.explode(F.array_distinct("tech_tags")).alias("tag"),
+        "period",
+        F.array_min(values).alias("_low"),
+        F.array_max(values).alias("_high"),
+    )
+    return per_tag.groupBy("tag", "period").agg(
+        F.count("*").alias("jobs"),
+        F.percentile("_low", F.lit(0.5)).alias("median_low"),
+        F.percentile("_high", F.lit(0.5)).alias("median_high"),
+    )
+
+
 def board_yield(feeds: DataFrame, flat: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per board: fetches, failed fetches, flattened jobs, distinct URLs, prefilter passes, rule acceptances.
 

@@ -37,13 +37,14 @@ JOB_COLUMNS = [
 ]
 
 
-def prepare_postings(postings: DataFrame) -> DataFrame:
+def prepare_postings(postings: DataFrame, *keep: str) -> DataFrame:
     """Title, company, location, salary and source cleaned; description and job_url as given, null as ''."""
     return postings.select(
         "seq",
         *[tx.clean(c).alias(c) for c in ["title", "company", "location", "salary", "source"]],
         tx.text("description").alias("description"),
         tx.text("job_url").alias("job_url"),
+        *keep,
     )
 
 
@@ -70,13 +71,19 @@ class Curation:
     classified: DataFrame  # every posting with its verdict (description kept for accepted ones when written)
     accepted: DataFrame  # accepted jobs before the arrival cut, enriched
     rejections: DataFrame  # rejection log (cleaned title and company)
+    delivered: DataFrame  # accepted jobs as delivered, copies included
     target: int | None = None
 
     @cached_property
     def jobs(self) -> DataFrame:
-        """Ranked, deduplicated jobs."""
-        cut = dd.take_until_target(self.accepted, self.target)
-        best = dd.dedupe_best(cut.select(*JOB_COLUMNS, "entity_key", "completeness"))
+        """Ranked, deduplicated jobs; needs a stored ``classified``.
+
+        The best jobs are picked on narrow rows, and then taken from the stored
+        ones by their row number, so no description enters an aggregation.
+        """
+        keys = self.accepted.select("seq", "job_url", "entity_key", "completeness", "_row")
+        best = dd.dedupe_best(dd.take_until_target(keys, self.target))
+        best = self.delivered.join(best.select("_row"), "_row", "left_semi").select(*JOB_COLUMNS)
         return dd.order_for_export(best).select("rank", *JOB_COLUMNS)
 
 
@@ -94,7 +101,7 @@ def curate(postings: DataFrame, target: int | None = None, verdicts=None, extrac
         # keeps descriptions for accepted postings alone: the write is the
         # narrow fields of all postings plus the accepted share of the text.
         slim = classified.withColumn("description", F.when(F.col("accepted"), F.col("description")))
-        classified = materialize(slim, "classified")
+        classified = materialize(slim.withColumn("_row", F.monotonically_increasing_id()), "classified")
     # Postings may hold re-delivered copies (same seq, equal rows).  Verdicts
     # and enrichment are per row, so copies are dropped only from the narrow
     # rejection log and from the enriched accepted rows, never by shuffling
@@ -105,8 +112,7 @@ def curate(postings: DataFrame, target: int | None = None, verdicts=None, extrac
         accepted = enrich(extractions(accepted), tags="tech_tags", requirements="requirements")
     else:
         accepted = enrich(accepted)
-    accepted = one_per_seq(accepted)
-    return Curation(classified=classified, accepted=accepted, rejections=rejections, target=target)
+    return Curation(classified, one_per_seq(accepted), rejections, accepted, target)
 
 
 def run_summary(

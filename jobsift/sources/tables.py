@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.session import ship_package
+from jobsift.session import materialize, ship_package
 
 POSTING_TEXT_COLUMNS = ["title", "company", "location", "salary", "description", "source", "job_url"]
 
@@ -30,17 +30,21 @@ def one_per_seq(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["seq"])
 
 
-distinct_postings = one_per_seq
-
-
 def raw_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered posting row of a folder (copies included): seq and the seven text fields."""
     return read_table(spark, folder, "postings").select("seq", *POSTING_TEXT_COLUMNS)
 
 
 def postings(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct postings of a folder, columns seq and the seven text fields."""
-    return one_per_seq(raw_postings(spark, folder))
+    """Distinct postings of a folder, columns seq and the seven text fields.
+
+    Few postings are delivered again.  Their ``seq`` values are found from that
+    column alone and stored, so Spark knows how few they are and only the copies'
+    texts are shuffled.
+    """
+    rows = raw_postings(spark, folder)
+    repeated = materialize(rows.groupBy("seq").count().where("count > 1").select("seq"), "repeated")
+    return rows.join(repeated, "seq", "left_anti").unionByName(one_per_seq(rows.join(repeated, "seq", "left_semi")))
 
 
 def as_text(df: DataFrame, cols: list[str]) -> DataFrame:
