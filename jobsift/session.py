@@ -68,6 +68,21 @@ def scratch_table(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     return df.sparkSession.read.parquet(path), path
 
 
+def grouped_table(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Like ``materialize``, but stored in buckets of ``key``, so that joins on it never shuffle the table again.
+
+    Worth it for wide rows that several joins need.  The session's catalog knows
+    the table only until the returned frame holds its layout.
+    """
+    spark = df.sparkSession
+    path, table = new_output_dir(spark, name), f"{name}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(buckets, key).write.bucketBy(buckets, key).option("path", path).saveAsTable(table)
+    grouped = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return grouped
+
+
 def drop_scratch(spark: SparkSession, path: str) -> None:
     """Delete a folder that ``scratch_table`` made in this run (never a caller's path)."""
     jvm = spark.sparkContext._jvm
