@@ -8,19 +8,19 @@ Two kinds of state are used:
 
 * Spark's own state store, for distinct URLs (``dropDuplicates``), distinct
   postings and per-source counters (a grouped streaming aggregation).
-* Parquet state tables partitioned by a hash bucket of their key, for
-  running per-entity state (best record so far, the curated job table).
-  Each micro-batch reads only the buckets its keys fall in, merges its rows
-  with the same distributed logic as the batch jobs, and rewrites just those
-  buckets with Spark's dynamic partition overwrite.  Merges are idempotent,
-  and each state row remembers its value before the micro-batch that last
-  changed it, so replaying a micro-batch after a failure gives the same
-  result.  Unlike a per-key state function, this never sends a hot entity's
-  rows to a single task.
+* Parquet logs, for running per-entity state (best record so far, the curated
+  job table).  Each micro-batch appends what it contributes in a folder of its
+  own and changes no earlier one, so a stop at any point loses nothing: the
+  micro-batch is replayed against the same earlier folders and overwrites only
+  its own.  Every few micro-batches one stores the whole merged state instead,
+  and later ones read no further back than that.  Unlike a per-key state
+  function, this never sends a hot entity's rows to a single task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,49 +33,64 @@ from jobsift.sources import feeds as fd
 from jobsift.sources import pages as pg
 
 
-# Buckets of a state table.  A key's bucket is a stable hash of it, so the
-# count must stay the same for the life of a state table.  More buckets let a
-# small micro-batch rewrite a smaller share of a large state; each bucket
-# rewritten costs at least one file.
-STATE_BUCKETS = 16
-
-
-def bucket_of(key, buckets: int = STATE_BUCKETS) -> F.Column:
-    """State bucket of a key: a stable hash, so a key always lands in the same bucket."""
-    c = F.col(key) if isinstance(key, str) else key
-    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
-
-
-def read_state(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """A bucketed state table (``bucket`` column included); empty before its first write."""
-    full = T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
-    try:
-        return spark.read.schema(full).parquet(table)
-    except Exception as exc:  # the table is missing only before the first micro-batch
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], full)
-        raise
+#: Every so many micro-batches the whole state is stored in one folder.  It must
+#: stay the same for the life of a state log.
+MERGE_EVERY = 16
 
 
-def rewrite_buckets(df: DataFrame, table: str) -> None:
-    """Replace the buckets present in ``df`` and leave every other bucket as it is.
+class StateLog:
+    """State kept as a log of micro-batches.
 
-    ``df`` is written once to a staging table first, because it is computed
-    from the buckets it replaces.
+    ``merge`` reduces rows of any number of micro-batches to the state after them.
+    It must be idempotent and associative.
     """
-    staged, path = scratch_table(df, "state_update")
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table)
-    )
-    drop_scratch(df.sparkSession, path)
+
+    def __init__(self, table: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame]):
+        self.table, self.schema, self.merge = table, schema, merge
+        self._written: list[int] = []
+
+    def _read(self, spark: SparkSession) -> DataFrame:
+        stored = T.StructType([*self.schema.fields, T.StructField("batch", T.LongType())])
+        return spark.read.schema(stored).parquet(self.table)
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The state that micro-batch ``batch_id`` starts from, also when it is replayed."""
+        if batch_id == 0:
+            return spark.createDataFrame([], self.schema)
+        whole = (batch_id - 1) // MERGE_EVERY * MERGE_EVERY
+        return self.merge(self._read(spark).where(F.col("batch").between(whole, batch_id - 1)).drop("batch"))
+
+    def latest(self, spark: SparkSession) -> DataFrame:
+        """The state after all micro-batches so far; the last one may still be writing."""
+        rows = self._read(spark)
+        settled = rows.agg(F.max("batch") - 1).scalar()
+        whole = settled - F.pmod(settled, F.lit(MERGE_EVERY))
+        return self.merge(rows.where(F.col("batch") >= whole).drop("batch"))
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store what a micro-batch contributes, or the whole state after it when that is due."""
+        rows = rows.select(*self.schema.fieldNames())
+        if batch_id % MERGE_EVERY == 0:
+            rows = self.before(rows.sparkSession, batch_id).unionByName(rows)
+        _append_batch(self.merge(rows), self.table, batch_id)
+        self._drop_merged(rows.sparkSession, batch_id)
+        self._written.append(batch_id)
+
+    def _drop_merged(self, spark: SparkSession, batch_id: int) -> None:
+        """Delete folders of this run that neither a replay of ``batch_id`` nor a later micro-batch reads."""
+        whole = (batch_id - 1) // MERGE_EVERY * MERGE_EVERY
+        for old in [b for b in self._written if b < whole]:
+            drop_scratch(spark, _batch_folder(self.table, old))
+            self._written.remove(old)
+
+
+def _batch_folder(table: str, batch_id: int) -> str:
+    return f"{table}/batch={batch_id:012d}"
 
 
 def _append_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Append a micro-batch's rows under its own folder; a replay overwrites it."""
-    df.write.mode("overwrite").parquet(f"{table}/batch={batch_id:012d}")
+    df.write.mode("overwrite").parquet(_batch_folder(table, batch_id))
 
 
 def _start(stream: DataFrame, name: str, checkpoint: str, handler=None, trigger=None, sink=None):
@@ -149,14 +164,12 @@ def stream_parse_pages(pages: DataFrame, out: str, checkpoint: str, trigger=None
 
 # Running per-entity state -------------------------------------------------------
 
-BEST_STATE = T.StructType(
-    [
-        T.StructField("entity_key", T.StringType()),
-        T.StructField("best", T.IntegerType()),
-        T.StructField("prior", T.IntegerType()),
-        T.StructField("updated_in", T.LongType()),
-    ]
-)
+BEST_STATE = T.StructType([T.StructField("entity_key", T.StringType()), T.StructField("best", T.IntegerType())])
+
+
+def best_log(out: str) -> StateLog:
+    """Best completeness seen per entity key."""
+    return StateLog(f"{out}/state", BEST_STATE, lambda rows: rows.groupBy("entity_key").agg(F.max("best").alias("best")))
 
 
 def label_arrivals(batch: DataFrame, state: DataFrame) -> DataFrame:
@@ -177,49 +190,21 @@ def label_arrivals(batch: DataFrame, state: DataFrame) -> DataFrame:
     return joined.withColumn("label", label).drop("best")
 
 
-def best_before(state: DataFrame, batch_id: int) -> DataFrame:
-    """Per key, the best completeness before micro-batch ``batch_id`` (also when replaying it)."""
-    was = F.when(F.col("updated_in") == batch_id, F.col("prior")).otherwise(F.col("best"))
-    return state.select("entity_key", was.alias("best"))
-
-
-def merge_best(state: DataFrame, batch: DataFrame, batch_id: int, buckets: int = STATE_BUCKETS) -> DataFrame:
-    """State rows of the touched buckets after the micro-batch: keys it holds take its best."""
-    was = F.when(F.col("updated_in") == batch_id, F.col("prior")).otherwise(F.col("best"))
-    before = state.select("entity_key", "best", "prior", "updated_in", was.alias("_was"))
-    top = batch.groupBy("entity_key").agg(F.max("completeness").cast("int").alias("_top"))
-    rows = before.join(top, "entity_key", "full_outer")
-    hit = F.col("_top").isNotNull()
-    return rows.select(
-        "entity_key",
-        F.when(hit, F.greatest(F.col("_was"), F.col("_top"))).otherwise(F.col("best")).cast("int").alias("best"),
-        F.when(hit, F.col("_was")).otherwise(F.col("prior")).cast("int").alias("prior"),
-        F.when(hit, F.lit(batch_id)).otherwise(F.col("updated_in")).cast("long").alias("updated_in"),
-        bucket_of("entity_key", buckets).alias("bucket"),
-    )
-
-
-def stream_best_record(
-    postings: DataFrame, out: str, checkpoint: str, trigger=None, buckets: int = STATE_BUCKETS
-):
+def stream_best_record(postings: DataFrame, out: str, checkpoint: str, trigger=None):
     """Label each accepted posting on arrival: 'added', 'replaced' or 'duplicate' by entity key.
 
     Re-delivered rows (same seq) are dropped by the streaming state store.
-    The per-key best completeness lives in a bucketed state table under
-    ``out``; state never expires.  ``buckets`` must stay the same for the
-    life of the state table.
+    The per-key best completeness is kept under ``out`` and never expires.
     """
     distinct = postings.dropDuplicates(["seq"])
-    state_table = f"{out}/state"
+    log = best_log(out)
 
     def handle(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         jobs = cu.curate(df, checkpoint=False).accepted.select("seq", "entity_key", "completeness")
         jobs, scratch = scratch_table(jobs, "best_record_batch")
-        touched = jobs.select(bucket_of("entity_key", buckets).alias("bucket")).distinct()
-        state = read_state(spark, state_table, BEST_STATE).join(touched, "bucket", "left_semi")
-        _append_batch(label_arrivals(jobs, best_before(state, batch_id)), f"{out}/labels", batch_id)
-        rewrite_buckets(merge_best(state, jobs, batch_id, buckets), state_table)
+        _append_batch(label_arrivals(jobs, log.before(spark, batch_id)), f"{out}/labels", batch_id)
+        log.append(jobs.select("entity_key", F.col("completeness").alias("best")), batch_id)
         drop_scratch(spark, scratch)
 
     return _start(distinct, "best_record", checkpoint, handle, trigger)
@@ -246,33 +231,26 @@ CURATED_LAYER = T.StructType(
 )
 
 
-def stream_curate_postings(
-    postings: DataFrame, out: str, checkpoint: str, trigger=None, buckets: int = STATE_BUCKETS
-):
-    """Keep the curated job table current: per micro-batch, merge new accepted jobs.
+def curated_log(out: str) -> StateLog:
+    """Best accepted job per URL."""
+    return StateLog(f"{out}/layer", CURATED_LAYER, dd.best_per_url)
 
-    The stored layer is the best job per URL, bucketed by URL; each
-    micro-batch rewrites only the buckets of its URLs.  The curated table is
-    the layer's best job per entity key, equal to the batch curation without
-    a cut.
+
+def stream_curate_postings(postings: DataFrame, out: str, checkpoint: str, trigger=None):
+    """Keep the curated job table current: each micro-batch adds its best job per URL.
+
+    ``curated_table`` reads the table: the best job per entity key, equal to the
+    batch curation without a cut.
     """
-    schema = CURATED_LAYER
     distinct = postings.dropDuplicates(["seq"])
-    layer = f"{out}/layer"
+    log = curated_log(out)
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        jobs = cu.curate(df, checkpoint=False).accepted.select(*schema.fieldNames())
-        jobs, scratch = scratch_table(jobs, "curate_batch")
-        touched = jobs.select(bucket_of("job_url", buckets).alias("bucket")).distinct()
-        stored = read_state(spark, layer, schema).join(touched, "bucket", "left_semi").drop("bucket")
-        merged = dd.merge_batch(stored, jobs).withColumn("bucket", bucket_of("job_url", buckets))
-        rewrite_buckets(merged, layer)
-        drop_scratch(spark, scratch)
+        log.append(cu.curate(df, checkpoint=False).accepted, batch_id)
 
     return _start(distinct, "curate_postings", checkpoint, handle, trigger)
 
 
 def curated_table(spark: SparkSession, out: str) -> DataFrame:
     """The current curated job table kept by ``stream_curate_postings`` under ``out``."""
-    return dd.curated_view(read_state(spark, f"{out}/layer", CURATED_LAYER).drop("bucket"))
+    return dd.curated_view(curated_log(out).latest(spark))

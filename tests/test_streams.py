@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from jobsift import jobs as J
@@ -99,23 +101,45 @@ def test_curated_table_stream_equals_batch(spark, odd):
     assert rows(got.select(*want.columns)) == rows(want)
 
 
-def test_replaying_a_micro_batch_gives_the_same_labels_and_state(spark):
-    schema = "seq long, entity_key string, completeness int"
-    first = spark.createDataFrame([(1, "a", 3), (2, "a", 5), (3, "b", 2)], schema)
-    second = spark.createDataFrame([(4, "a", 4), (5, "a", 6)], schema)
-    empty = spark.createDataFrame([], "entity_key string, best int, prior int, updated_in long, bucket int")
-
-    def apply(state, batch, batch_id):
-        labels = rows(sj.label_arrivals(batch, sj.best_before(state, batch_id)).select("seq", "label"))
-        return labels, sj.merge_best(state, batch, batch_id)
-
-    labels0, state0 = apply(empty, first, 0)
-    assert labels0 == [(1, "added"), (2, "replaced"), (3, "added")]
-    # replay batch 0 against the state it already wrote
-    again, state0b = apply(state0, first, 0)
-    assert again == labels0 and rows(state0b) == rows(state0)
-    labels1, state1 = apply(state0, second, 1)
-    assert labels1 == [(4, "duplicate"), (5, "replaced")]
-    replay1, state1b = apply(state1, second, 1)
-    assert replay1 == labels1 and rows(state1b) == rows(state1)
-    assert {(r.entity_key, r.best, r.prior, r.updated_in) for r in state1.collect()} == {("a", 6, 5, 1), ("b", 2, None, 0)}
+def test_replaying_any_micro_batch_gives_the_same_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sj, "MERGE_EVERY", 2)
+    log = sj.best_log(str(tmp_path))
+    batches = [[("a", 3), ("b", 2)], [("a", 5)], [("a", 4), ("c", 1)], [("b", 7)], [("c", 0)], [("d", 1)]]
+    want: dict[str, int] = {}
+    for i, batch in enumerate(batches):
+        for _ in range(2):  # the second time as after a stop before the micro-batch was committed
+            assert dict(rows(log.before(spark, i))) == want
+            log.append(spark.createDataFrame(batch, "entity_key string, best int"), i)
+        for key, best in batch:
+            want[key] = max(best, want.get(key, 0))
+        assert dict(rows(log.latest(spark))) == want
+    assert len(list((tmp_path / "state").glob("batch=*"))) < len(batches)
+
+
+def test_stop_in_the_middle_of_a_state_write_loses_nothing(spark, odd, monkeypatch):
+    monkeypatch.setattr(sj, "MERGE_EVERY", 2)
+    write, calls = sj._append_batch, []
+
+    def failing(df, table, batch_id):
+        if table.endswith("/layer"):
+            calls.append(batch_id)
+            if calls == [0, 1, 2]:
+                write(df.limit(1), table, batch_id)  # part of the rows arrive, then the job stops
+                raise RuntimeError("stopped")
+        write(df, table, batch_id)
+
+    monkeypatch.setattr(sj, "_append_batch", failing)
+
+    def start(stream, base):
+        run = lambda: sj.stream_curate_postings(stream, f"{base}/out", f"{base}/checkpoint")
+        if 2 in calls or not calls:
+            return run()
+        with pytest.raises(StreamingQueryException):
+            run().awaitTermination()
+        return run()
+
+    base = staged_run(spark, odd, "postings", "seq", start)
+    assert calls == [0, 1, 2, 2, 3]
+    got = sj.curated_table(spark, f"{base}/out").drop("entity_key", "completeness")
+    want = J.curate_postings(spark, odd).drop("rank")
+    assert rows(got.select(*want.columns)) == rows(want)
