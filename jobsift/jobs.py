@@ -285,10 +285,8 @@ def canonicalize_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _web_links(spark: SparkSession, folder: str, k: int = config.RESULTS_PER_QUERY) -> DataFrame:
-    results = read_table(spark, folder, "search_results")
     return lk.filter_links(
-        lk.extract_links(results),
-        results,
+        read_table(spark, folder, "search_results"),
         read_table(spark, folder, "search_log"),
         read_table(spark, folder, "visited"),
         k,
@@ -570,7 +568,8 @@ def build_job_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_postings(spark: SparkSession, folder: str) -> DataFrame:
-    return sm.near_duplicate_pairs(raw_postings(spark, folder))
+    """The opening that each posting describes, however its title, company and location are spelled."""
+    return sm.group_by_opening(raw_postings(spark, folder))
 
 
 def upsert_curated_jobs(spark: SparkSession, folder: str, boundary: int | None = None) -> DataFrame:

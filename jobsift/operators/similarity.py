@@ -1,18 +1,15 @@
-"""Near-duplicate postings: MinHash signatures, banding, star pairs.
+"""Postings grouped by the opening they describe, by similar title, company and location.
 
 Copies of one opening come back under new URLs with the title, company and
 location spelled differently ('Acme, Inc.' / 'ACME' / 'Acme LLC',
 'Remote - US' / 'Remote, US'); the description is often rewritten entirely.
-So similarity is measured on the identity text: the normalized title,
-company and location.  Each posting gets a MinHash signature over character
-3-grams of that text (JVM ``xxhash64``, no Python); postings whose
-signatures agree on a whole band share a bucket.  A bucket can hold a third
-of all postings (one opening re-posted endlessly), so instead of emitting
-every pair inside it, each member is paired with the bucket's earliest
-posting: pairs grow linearly with the data.  Such heavy buckets are paired
-map-side against their broadcast heads, so no task receives a whole bucket.  A pair is kept when the
-signatures agree on at least ``threshold`` of positions (an estimate of
-3-gram Jaccard similarity) and the postings' given texts differ.
+So postings are compared by their normalized title, company and location, and
+by their description only if they have none of these.
+
+Equal texts are compared once, however many postings have them.  Texts whose
+MinHash signatures agree on a whole band share a bucket, and each is compared
+with a few heads of its buckets rather than with every other text there, so
+comparisons grow linearly with the data.
 """
 
 from __future__ import annotations
@@ -23,12 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions import text as tx
+from jobsift.operators.components import connected_components
 from jobsift.operators.normalize import entity_key
-from jobsift.session import materialize
+from jobsift.session import drop_scratch, materialize, scratch_table
 from jobsift.sources.tables import one_per_seq
 
-NUM_HASHES = 32
-BANDS = 8
+#: Texts at the threshold of 0.8 share a bucket with a probability of 0.998.
+BANDS, BAND_SIZE = 12, 4
+#: Texts of a bucket that all others in it are compared with.
+HEADS = 4
 SHINGLE_CHARS = 3
 
 
@@ -49,87 +49,55 @@ def _masks(num_hashes: int) -> list[int]:
     return out
 
 
-def minhash_signatures(texts: DataFrame, text_col: str, num_hashes: int = NUM_HASHES) -> DataFrame:
-    """Per row key ``seq``: MinHash signature (array of longs) of the text's 3-grams.
+def _buckets(texts: DataFrame) -> DataFrame:
+    """The bucket of every text ``id`` in every band.
 
     Each shingle is hashed once; signature position i is the least
     ``hash XOR mask_i``.  The minimums are one grouped aggregation, combined
     map-side, so the work stays in generated code.
     """
-    grams = texts.select("seq", F.explode(shingles(F.col(text_col))).alias("_g"))
-    hashed = grams.select("seq", F.xxhash64("_g").alias("_h"))
-    mins = hashed.groupBy("seq").agg(
-        *[F.min(F.col("_h").bitwiseXOR(F.lit(m))).alias(f"_m{i}") for i, m in enumerate(_masks(num_hashes))]
+    hashed = texts.select("id", F.explode(shingles(F.col("text"))).alias("_g")).select("id", F.xxhash64("_g").alias("_h"))
+    masks = _masks(BANDS * BAND_SIZE)
+    least = hashed.groupBy("id").agg(*[F.min(F.col("_h").bitwiseXOR(F.lit(m))).alias(f"_m{i}") for i, m in enumerate(masks)])
+    bands = [F.xxhash64(F.lit(b), *[f"_m{b * BAND_SIZE + i}" for i in range(BAND_SIZE)]) for b in range(BANDS)]
+    return least.select("id", F.explode(F.array(*bands)).alias("bucket"))
+
+
+def _links(texts: DataFrame, buckets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of a text and a head of one of its buckets that are similar enough."""
+    salted = [F.struct(F.xxhash64("id", F.lit(i)), "id") for i in range(HEADS)]
+    heads = buckets.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.array_distinct(F.array(*[F.min(s)["id"] for s in salted])).alias("heads")
     )
-    return mins.select("seq", F.array(*[F.col(f"_m{i}") for i in range(num_hashes)]).alias("sig"))
+    met = buckets.join(heads.where("n > 1"), "bucket").select(F.col("id").alias("a"), F.explode("heads").alias("b"))
+    met = met.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    a, b = (texts.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
+    left, right = shingles(F.col("text_a")), shingles(F.col("text_b"))
+    alike = F.size(F.array_intersect(left, right)) >= F.lit(threshold) * F.size(F.array_union(left, right))
+    return met.join(a, "a").join(b, "b").where(alike).select("a", "b")
 
 
-def near_duplicate_pairs(
-    postings: DataFrame,
-    threshold: float = 0.8,
-    bands: int = BANDS,
-    num_hashes: int = NUM_HASHES,
-    heavy_share: float = 0.001,
-) -> DataFrame:
-    """Pairs (seq_a < seq_b) of postings with similar but not identical text.
+def group_by_opening(postings: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """For every posting ``seq``, its ``opening`` (the least seq in the group) and how many ``postings`` that has.
 
-    ``postings`` carries seq, title, company and location; re-delivered copies are dropped.
+    Postings are linked if their texts have at least ``threshold`` of their
+    distinct character 3-grams in common, and linked postings form a group.
+    Re-delivered copies count once.  Postings without any text form one group.
     """
-    rows = num_hashes // bands
-    given = F.concat_ws("\u0000", tx.text("title"), tx.text("company"), tx.text("location"))
-    sig = one_per_seq(
-        postings.select("seq", entity_key().alias("_key"), F.xxhash64(given).alias("_text")).where(
-            F.col("_key") != "||"
-        )
-    )
-    sig = minhash_signatures(sig, "_key", num_hashes).join(sig.select("seq", "_text"), "seq")
-    # Buckets, heads and both pair sides all read the signatures: write them
-    # once (one long array and a hash per posting) instead of re-deriving them
-    # from the posting text for every reader.
-    sig = materialize(sig, "minhash_signatures")
-    banded = sig.select(
-        "seq",
-        F.posexplode(
-            F.array(*[F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)])
-        ).alias("band", "bucket"),
-    )
-    heads = banded.groupBy("band", "bucket").agg(F.min("seq").alias("seq_a"), F.count(F.lit(1)).alias("_n"))
-    heads = materialize(heads.where(F.col("_n") > 1), "bucket_heads")
-    # One opening reposted endlessly puts a large share of all postings in one
-    # bucket.  Buckets holding at least ``heavy_share`` of the postings are
-    # heavy: a band has at most 1 / heavy_share of them, a proven bound, so
-    # their heads are broadcast and their members pair with them map-side.
-    # Only light buckets go through a shuffle join, and heavy members never
-    # enter that shuffle.
-    total = sig.agg(F.count(F.lit(1))).scalar()
-    is_heavy = F.col("_n") >= total * F.lit(heavy_share)
-    heavy = F.broadcast(heads.where(is_heavy))
-    hot = banded.join(heavy, ["band", "bucket"])
-    cold = banded.join(heavy.select("band", "bucket"), ["band", "bucket"], "left_anti").join(
-        heads.where(~is_heavy), ["band", "bucket"]
-    )
-    pairs = (
-        hot.unionByName(cold)
-        .where(F.col("seq") != F.col("seq_a"))
-        .select("seq_a", F.col("seq").alias("seq_b"))
-        .distinct()
-    )
-    a = sig.select(F.col("seq").alias("seq_a"), F.col("sig").alias("sig_a"), F.col("_text").alias("text_a"))
-    b = sig.select(F.col("seq").alias("seq_b"), F.col("sig").alias("sig_b"), F.col("_text").alias("text_b"))
-    # A heavy head is the first side of many pairs; its signature (bounded like
-    # the heavy buckets) is broadcast to them instead of joined by a shuffle.
-    heavy_heads = F.broadcast(heads.where(is_heavy).select("seq_a").distinct())
-    a_heavy = F.broadcast(a.join(heavy_heads, "seq_a"))
-    scored = (
-        pairs.join(heavy_heads, "seq_a")
-        .join(a_heavy, "seq_a")
-        .unionByName(pairs.join(heavy_heads, "seq_a", "left_anti").join(a, "seq_a"))
-        .join(b, "seq_b")
-    )
-    agree = F.aggregate(
-        F.zip_with("sig_a", "sig_b", lambda x, y: F.when(x == y, 1).otherwise(0)), F.lit(0), lambda acc, v: acc + v
-    )
-    scored = scored.withColumn("similarity", (agree / F.lit(num_hashes)).cast("double"))
-    return scored.where((F.col("similarity") >= threshold) & (F.col("text_a") != F.col("text_b"))).select(
-        "seq_a", "seq_b", "similarity"
-    )
+    spark = postings.sparkSession
+    key = entity_key()
+    text = F.when(key == "||", F.lower(F.trim(tx.text("description")))).otherwise(key)
+    rows = postings.select("seq", text.alias("text"))
+    ids, ids_path = scratch_table(one_per_seq(rows.select("seq", F.xxhash64("text").alias("id"))), "posting_texts")
+    texts, texts_path = scratch_table(rows.select(F.xxhash64("text").alias("id"), "text").distinct(), "distinct_texts")
+    buckets, buckets_path = scratch_table(_buckets(texts), "text_buckets")
+    groups = connected_components(_links(texts, buckets, threshold)).withColumnRenamed("node", "id")
+    # Summed up per text first, so that an opening posted endlessly is one row here.
+    per_text = ids.groupBy("id").agg(F.min("seq").alias("first"), F.count(F.lit(1)).alias("n")).join(groups, "id", "left")
+    per_text = per_text.withColumn("component", F.coalesce("component", "id"))
+    openings = per_text.groupBy("component").agg(F.min("first").alias("opening"), F.sum("n").alias("postings"))
+    named = per_text.select("id", "component").join(openings, "component").select("id", "opening", "postings")
+    result = materialize(ids.join(named, "id").select("seq", "opening", "postings"), "openings")
+    for path in (ids_path, texts_path, buckets_path):
+        drop_scratch(spark, path)
+    return result

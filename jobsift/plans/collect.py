@@ -69,7 +69,7 @@ def run_outcomes(
     """One row per visited URL of the run: batch, query, arrival, outcome and the judged posting."""
     target = config.TARGET_COUNT if target is None else target
     k = config.RESULTS_PER_QUERY if k is None else k
-    web = lk.filter_links(lk.extract_links(results), results, search_log, visited, k)
+    web = lk.filter_links(results, search_log, visited, k)
     board = board_slices(candidates, search_log, visited, k)
     answered = lk.first_provider(board, web)
     prio = F.array_position(F.array(*[F.lit(p) for p in lk.PROVIDER_PRIORITY]), F.col("provider"))

@@ -52,20 +52,17 @@ def canonicalize_urls(links: DataFrame) -> DataFrame:
     )
 
 
-def filter_links(
-    links: DataFrame, results: DataFrame, search_log: DataFrame, visited: DataFrame, k: int | None = None
-) -> DataFrame:
+def filter_links(results: DataFrame, search_log: DataFrame, visited: DataFrame, k: int | None = None) -> DataFrame:
     """First k distinct, on-domain, unvisited links of each successful result page.
 
     DuckDuckGo links are unwrapped to their targets; Bing links stay as given.
     """
     k = config.RESULTS_PER_QUERY if k is None else k
-    ok_pages = results.where((F.col("status") >= 200) & (F.col("status") <= 299)).select("result_id")
+    links = extract_links(results.where(F.col("status").between(200, 299)))
     domains = search_log.select("query_id", "source_domain")
     url = F.when(F.col("provider") == "duckduckgo", urls.target_url(F.col("href"))).otherwise(F.col("href"))
     cand = (
-        links.join(ok_pages, "result_id", "left_semi")
-        .join(domains, "query_id")
+        links.join(domains, "query_id")
         .withColumn("job_url", url)
         .where(F.col("job_url").startswith("http") & F.col("job_url").contains(F.col("source_domain")))
         .join(visited.select("job_url"), "job_url", "left_anti")
@@ -101,9 +98,9 @@ def first_provider(board_per_query: DataFrame, web: DataFrame) -> DataFrame:
     cols = ["query_id", "provider", "result_id", "rank", "job_url"]
     rows = board_per_query.select(*cols).unionByName(web.select(*cols))
     prio = F.array_position(F.array(*[F.lit(p) for p in PROVIDER_PRIORITY]), F.col("provider"))
-    rows = rows.withColumn("_prio", prio)
-    best = rows.groupBy("query_id").agg(F.min("_prio").alias("_prio"))
-    return rows.join(best, ["query_id", "_prio"], "left_semi").drop("_prio")
+    # A query has at most a few links per result page, so its rows fit in one window.
+    first = F.min(prio).over(Window.partitionBy("query_id"))
+    return rows.withColumn("_first", first).where(prio == F.col("_first")).drop("_first")
 
 
 def priority_union(board: DataFrame, web: DataFrame, search_log: DataFrame) -> DataFrame:

@@ -88,18 +88,42 @@ def grams(text, k=3):
     return {text[i:i + k] for i in range(max(len(text) - k + 1, 1))}
 
 
-def test_near_duplicate_pairs_are_similar_and_distinct(spark, folder):
-    ps = {p["seq"]: p for p in P.postings(folder)}
-    pairs = J.near_duplicate_postings(spark, folder).collect()
-    assert pairs
-    for r in pairs:
-        a, b = ps[r.seq_a], ps[r.seq_b]
-        ka, kb = (P.key(x["title"], x["company"], x["location"]) for x in (a, b))
-        ga, gb = grams(ka), grams(kb)
-        jaccard = len(ga & gb) / len(ga | gb)
-        assert r.seq_a < r.seq_b
-        assert jaccard >= 0.5, (ka, kb, r.similarity)
-        assert (a["title"], a["company"], a["location"]) != (b["title"], b["company"], b["location"])
+def test_openings_hold_similar_postings_together(spark, folder):
+    """Against all pairs of texts: groups never join what no chain of links does, and miss hardly any link."""
+    texts = {}
+    for p in P.postings(folder):
+        key = P.key(p["title"], p["company"], p["location"])
+        texts[p["seq"]] = (p["description"] or "").strip(" ").lower() if key == "||" else key
+    sets = {t: grams(t) for t in set(texts.values())}
+    order = sorted(sets, key=lambda t: len(sets[t]))
+    links = []
+    for i, a in enumerate(order):
+        for b in order[i + 1:]:
+            if len(sets[a]) < 0.8 * len(sets[b]):
+                break
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                links.append((a, b))
+    whole = {t: t for t in sets}
+
+    def root(t):
+        while whole[t] != t:
+            t = whole[t]
+        return t
+
+    for a, b in links:
+        whole[root(a)] = root(b)
+    got = {r.seq: (r.opening, r.postings) for r in J.near_duplicate_postings(spark, folder).collect()}
+    assert set(got) == set(texts)
+    members = {}
+    for seq, (opening, _) in got.items():
+        members.setdefault(opening, []).append(seq)
+    opening_of = {}
+    for opening, seqs in members.items():
+        assert min(seqs) == opening and {got[s][1] for s in seqs} == {len(seqs)}
+        assert len({root(texts[s]) for s in seqs}) == 1
+        opening_of |= {texts[s]: opening for s in seqs}
+    together = sum(opening_of[a] == opening_of[b] for a, b in links)
+    assert links and together >= 0.99 * len(links), (together, len(links))
 
 
 def test_visited_coverage(spark, folder):
@@ -118,13 +142,3 @@ def test_late_arrivals_ignore_partitioning(spark, folder, partitions):
     want = {(s, n, late, round(worst, 6)) for s, n, late, worst in P.late_report(folder)}
     assert any(w[2] > 0 for w in want)
     assert got == want
-
-
-def test_near_duplicates_same_with_heavy_buckets_broadcast_or_shuffled(spark, folder):
-    from jobsift.operators import similarity as sm
-    from jobsift.sources.tables import raw_postings
-
-    posts = raw_postings(spark, folder)
-    all_heavy = as_rows(sm.near_duplicate_pairs(posts, heavy_share=0.0))
-    all_light = as_rows(sm.near_duplicate_pairs(posts, heavy_share=1.01))
-    assert all_heavy and all_heavy == all_light
