@@ -17,6 +17,11 @@ import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Most bytes that Spark hands to a Python worker at once, unless the session sets its own bound.
+#: Spark's default allows 64 MB, which a worker's arrays multiply.
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _LOCK = threading.Lock()
 _SHIPPED: set[int] = set()
 
@@ -95,8 +100,11 @@ def ship_package(spark: SparkSession) -> None:
 
     Pandas UDFs and ``mapInArrow`` functions refer to this package by module
     name.  On a cluster the package is shipped with ``--py-files`` (see the
-    README); a local session gets a zip of the installed package once.
+    README); a local session gets a zip of the installed package once.  Also
+    bounds the batches that the workers get.
     """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
     sc = spark.sparkContext
     key = id(sc._jsc)
     with _LOCK:
