@@ -22,6 +22,8 @@ from jobsift.llm import arrow_text, word_packing
 from jobsift.llm.word_tokens import id_encoder
 from jobsift.session import ship_package
 
+#: Text per block of a file.
+BLOCK_BYTES = 4 << 20
 _FILE_COLUMNS = "part int, block int, first long, keys array<long>, counts array<long>, frames array<long>, words binary"
 
 
@@ -42,7 +44,7 @@ def write_token_files(
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, first = id_encoder(definition.value), 0
         part = TaskContext.get().partitionId()
-        for block, rows in enumerate(arrow_text.slices(batches)):
+        for block, rows in enumerate(arrow_text.slices(batches, limit=BLOCK_BYTES)):
             ids = [b"".join([*word_ids, end]) for word_ids in encoder(arrow_text.utf8_texts(rows.column("text")))]
             words, frames = word_packing.pack(np.frombuffer(b"".join(ids), "<u4"))
             counts = [len(x) // 4 for x in ids]
