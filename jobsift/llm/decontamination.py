@@ -2,8 +2,8 @@
 
 Benchmark passages and windows of documents are TF-IDF vectors over the words of
 the benchmark.  A randomised singular value decomposition of the passages gives a
-latent space in which each window is compared with all passages by cosine.  Pairs
-that come close are checked on their words: by the longest common subsequence
+latent space, in which each window is measured along all passages.  Pairs with enough
+in common are checked on their words: by the longest common subsequence
 and by whether the window also holds the passage's answer, its last words.
 """
 
@@ -24,14 +24,11 @@ from jobsift.session import ship_package
 RANK, EXTRA = 128, 16
 #: Words of half a window; windows overlap by half.
 HALF_WINDOW = 24
-MIN_COSINE = 0.4
-#: Share of a passage's own weight that a window must have in common with it.
+#: Share of a passage's own length in latent space that a window must have in common with it.
 MIN_COVERED = 0.4
 #: Shares of a passage's words in the common subsequence: enough alone, and enough with the answer.
 VERBATIM, PARAPHRASED = 0.7, 0.5
 ANSWER_WORDS = 6
-#: Words in a larger share of documents say nothing about a passage.
-MAX_DOCUMENT_SHARE = 0.1
 #: The benchmark is held by every task; larger ones are to be searched in parts.
 MAX_BENCHMARK_BYTES = 64 << 20
 
@@ -131,9 +128,8 @@ def fit_benchmark(benchmark: DataFrame, docs: DataFrame, key: str = "item_id") -
         return None
     vocabulary = np.unique(hashes)
     counts, n = _document_counts(docs, vocabulary)
-    weights = np.where(counts > MAX_DOCUMENT_SHARE * n, 0, np.log((1 + n) / (1 + counts)))
-    if not weights.any():
-        weights = np.ones(len(vocabulary))
+    # Words of a passage that most documents leak are common words, so these keep some weight.
+    weights = np.log((1 + n) / (1 + counts)) + 1
 
     size = min(RANK + EXTRA, len(vocabulary))
     basis = np.random.default_rng(11).standard_normal((len(vocabulary), size))
@@ -192,11 +188,10 @@ def _leaks(bench: Benchmark, texts: list[bytes]) -> list[tuple[int, int, float]]
     joined = np.flatnonzero((block[1:] == block[:-1] + 1) & (owner[1:] == owner[:-1]))
     sums = halves.copy()
     sums[joined] += halves[joined + 1]
-    lengths = np.linalg.norm(sums, axis=1, keepdims=True)
     best: dict[tuple[int, int], float] = {}
     for at in range(0, len(sums), 8192):
         common = sums[at : at + 8192] @ bench.places.T
-        close = (common >= MIN_COSINE * lengths[at : at + 8192]) & (common >= MIN_COVERED * bench.sizes)
+        close = common >= MIN_COVERED * bench.sizes
         for i, item in np.argwhere(close & (common > 0)).tolist():
             own, passage = int(owner[at + i]), bench.words[item]
             start = first[own] + (block[at + i] - base[own]) * HALF_WINDOW

@@ -132,6 +132,25 @@ def test_leaks_are_found_and_others_left_alone(spark, folder):
     assert decontamination.find_leaks(docs, None).where("leaked").count() == 0
 
 
+def made_up_words(rng, n: int) -> str:
+    return " ".join("".join(rng.choice(list("abcde"), 4)) for _ in range(n))
+
+
+def leaked_items(spark, passages: list[str], texts: list[str]) -> list[list[int]]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    found = decontamination.find_leaks(docs, decontamination.fit_benchmark(items, docs))
+    return [r["items"] for r in found.orderBy("doc_id").collect()]
+
+
+def test_passages_that_most_documents_leak_are_found(spark):
+    rng = np.random.default_rng(6)
+    passages = [made_up_words(rng, n) for n in (12, 40, 30, 30)]
+    leaks = [[k for k, every in enumerate((1, 2, 50)) if i % every == 0] for i in range(100)]
+    texts = [" ".join([made_up_words(rng, 60), *(f"{passages[k]} {made_up_words(rng, 60)}" for k in own)]) for own in leaks]
+    assert leaked_items(spark, passages, texts) == leaks
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, folder):
     stored = spark.read.parquet(f"{folder}/documents.parquet")
     docs = stored.union(stored.limit(3)).union(stored.limit(1).selectExpr("cast(null as long)", "cast(null as string)", "lang", "source", "n_chars"))
