@@ -2,9 +2,9 @@
 
 Benchmark passages and windows of documents are TF-IDF vectors over the words of
 the benchmark.  A randomised singular value decomposition of the passages gives a
-latent space, in which each window is measured along all passages.  Pairs with enough
-in common are checked on their words: by the longest common subsequence
-and by whether the window also holds the passage's answer, its last words.
+latent space, in which each window is measured along all passages; passages longer than
+a window are cut into overlapping parts for that.  Pairs with enough in common are checked on the words of the whole passage: by the longest common subsequence
+and by whether the document also holds the passage's answer, its last words.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from jobsift.session import ship_package
 RANK, EXTRA = 128, 16
 #: Words of half a window; windows overlap by half.
 HALF_WINDOW = 24
-#: Share of a passage's own length in latent space that a window must have in common with it.
+#: Share of a part's own length in latent space that a window must have in common with it.
 MIN_COVERED = 0.4
 #: Shares of a passage's words in the common subsequence: enough alone, and enough with the answer.
 VERBATIM, PARAPHRASED = 0.7, 0.5
@@ -39,14 +39,15 @@ _PLAIN = bytes(
 
 @dataclass(frozen=True)
 class Benchmark:
-    """Passages in latent space, and what it takes to bring documents there."""
+    """Parts of passages in latent space, and what it takes to bring documents there."""
 
     ids: list
     words: list[np.ndarray]  # hashes of the words of each passage
     vocabulary: np.ndarray  # sorted hashes
     axes: np.ndarray  # weight times latent vector of each word
-    places: np.ndarray  # latent unit vector of each passage
-    sizes: np.ndarray  # length of each passage's vector before that
+    places: np.ndarray  # latent unit vector of each part
+    sizes: np.ndarray  # length of each part's vector before that
+    passages: np.ndarray  # number of the passage that each part is of
 
 
 def _plain_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -56,6 +57,19 @@ def _plain_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return arrow_text.RangeHasher(data)(starts, ends), text
 
 
+def _parts(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Parts of a window's length that overlap by half: the word and part of each pair of them, and each part's text."""
+    texts, first, own, lengths = np.unique(text, return_index=True, return_inverse=True, return_counts=True)
+    half = (np.arange(len(text)) - first[own]) // HALF_WINDOW
+    n_parts = np.maximum(-(-lengths // HALF_WINDOW) - 1, 1)
+    base = np.cumsum(n_parts) - n_parts
+    opens, closes = np.flatnonzero(half < n_parts[own]), np.flatnonzero(half > 0)
+    word = np.r_[opens, closes]
+    part = np.r_[(base[own] + half)[opens], (base[own] + half)[closes] - 1]
+    order = np.argsort(part, kind="stable")
+    return word[order], part[order], np.repeat(texts, n_parts)
+
+
 def _known(hashes: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of words that the vocabulary has, and their numbers there."""
     at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
@@ -83,7 +97,7 @@ def _document_counts(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarra
 
 
 def _gram_product(passages: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """A'A times the basis, for the matrix A of all passages' unit TF-IDF vectors; each task adds up its passages."""
+    """A'A times the basis, for the matrix A of the unit TF-IDF vectors of all parts; each task adds up its passages."""
     sent = passages.sparkSession.sparkContext.broadcast((vocabulary, weights, basis))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,12 +116,13 @@ def _gram_product(passages: DataFrame, vocabulary: np.ndarray, weights: np.ndarr
 
 
 def _passage_vectors(texts: list[bytes], vocabulary: np.ndarray, weights: np.ndarray, block: int = 256) -> Iterator[np.ndarray]:
-    for at in range(0, len(texts), block):
-        own = texts[at : at + block]
-        hashes, text = _plain_words(own)
-        found, word = _known(hashes, vocabulary)
-        rows = np.bincount(text[found] * len(vocabulary) + word, weights[word], len(own) * len(vocabulary))
-        rows = rows.reshape(len(own), -1)
+    hashes, text = _plain_words(texts)
+    place, part, _ = _parts(text)
+    for at in range(0, part[-1] + 1 if len(part) else 0, block):
+        own = slice(*np.searchsorted(part, [at, at + block]))
+        found, word = _known(hashes[place[own]], vocabulary)
+        rows = np.bincount((part[own][found] - at) * len(vocabulary) + word, weights[word], block * len(vocabulary))
+        rows = rows.reshape(block, -1)
         yield rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
@@ -137,9 +152,9 @@ def fit_benchmark(benchmark: DataFrame, docs: DataFrame, key: str = "item_id") -
         basis = np.linalg.qr(_gram_product(passages, vocabulary, weights, basis))[0]
     _, turn = np.linalg.eigh(basis.T @ _gram_product(passages, vocabulary, weights, basis))
     axes = basis @ turn[:, ::-1][:, :RANK]
-    found, word = _known(hashes, vocabulary)
-    places = np.zeros((len(rows), axes.shape[1]))
-    np.add.at(places, text[found], (axes * weights[:, None])[word])
+    place, part, owner = _parts(text)
+    places = np.zeros((len(owner), axes.shape[1]))
+    np.add.at(places, part, (axes * weights[:, None])[np.searchsorted(vocabulary, hashes[place])])
     sizes = np.linalg.norm(places, axis=1)
     places /= np.maximum(sizes, 1e-12)[:, None]
     some = np.unique(text)
@@ -148,8 +163,9 @@ def fit_benchmark(benchmark: DataFrame, docs: DataFrame, key: str = "item_id") -
         [hashes[text == i] for i in some],
         vocabulary,
         (axes * weights[:, None]).astype(np.float32),
-        places[some].astype(np.float32),
-        sizes[some].astype(np.float32),
+        places.astype(np.float32),
+        sizes.astype(np.float32),
+        np.searchsorted(some, owner),
     )
 
 
@@ -192,8 +208,11 @@ def _leaks(bench: Benchmark, texts: list[bytes]) -> list[tuple[int, int, float]]
     for at in range(0, len(sums), 8192):
         common = sums[at : at + 8192] @ bench.places.T
         close = common >= MIN_COVERED * bench.sizes
-        for i, item in np.argwhere(close & (common > 0)).tolist():
+        window, part = np.nonzero(close & (common > 0))
+        for i, item in np.unique(np.column_stack([window, bench.passages[part]]), axis=0).tolist():
             own, passage = int(owner[at + i]), bench.words[item]
+            if best.get((own, item)) == 1:
+                continue
             start = first[own] + (block[at + i] - base[own]) * HALF_WINDOW
             near = hashes[max(first[own], start - len(passage)) : min(first[own + 1], start + 2 * HALF_WINDOW + len(passage))]
             # Only the stretch where the passage's words are densest counts, not words from far apart.

@@ -151,6 +151,14 @@ def test_passages_that_most_documents_leak_are_found(spark):
     assert leaked_items(spark, passages, texts) == leaks
 
 
+def test_long_passages_are_found(spark):
+    rng = np.random.default_rng(7)
+    passages = [made_up_words(rng, n) for n in (49, 120, 160, 250, 1000) * 4]
+    texts = [f"{made_up_words(rng, 100 + i)} {p} {made_up_words(rng, 100)}" for i, p in enumerate(passages)]
+    openings = [" ".join(p.split()[: len(p.split()) // 3]) for p in passages]
+    assert leaked_items(spark, passages, texts + openings) == [[i] for i in range(20)] + [[]] * 20
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, folder):
     stored = spark.read.parquet(f"{folder}/documents.parquet")
     docs = stored.union(stored.limit(3)).union(stored.limit(1).selectExpr("cast(null as long)", "cast(null as string)", "lang", "source", "n_chars"))
