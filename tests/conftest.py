@@ -18,6 +18,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .appName("jobsift-tests")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
@@ -43,18 +44,3 @@ def small(data_dir) -> str:
 @pytest.fixture(scope="session")
 def odd(data_dir) -> str:
     return f"{data_dir}/odd"
-
-
-def normalize(value):
-    """Comparable form of a collected value: lists to tuples, floats rounded."""
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
-    if isinstance(value, dict):
-        return tuple(sorted((k, normalize(v)) for k, v in value.items()))
-    if isinstance(value, float):
-        return round(value, 9)
-    return value
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(normalize(v) for v in r) for r in df.collect()), key=repr)
