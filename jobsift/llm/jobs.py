@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from jobsift.llm import (
     byte_tokens,
     decontamination,
+    lexical_search,
     line_dedup,
     line_quality,
     main_text,
     near_duplicates,
     repeated_passages,
+    simhash,
     token_files,
     url_rules,
     word_tokens,
@@ -115,3 +117,13 @@ def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages")
     texts = main_text.extract_main_text(pages.select("page_id", "html", "url"), keep=["url"])
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def group_documents_by_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the group of close fingerprints it belongs to."""
+    return simhash.group_by_fingerprint(_table(spark, folder, "documents"))
+
+
+def rank_documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, word by word."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
