@@ -30,7 +30,7 @@ from jobsift.sinks import export as ex
 from jobsift.sources import feeds as fd
 from jobsift.sources import links as lk
 from jobsift.sources import pages as pg
-from jobsift.sources.tables import as_text, one_per_seq, postings, raw_postings, read_table
+from jobsift.sources.tables import one_per_seq, postings, raw_postings, read_table
 
 DEFAULT_TARGET = config.TARGET_COUNT
 
@@ -87,7 +87,7 @@ def summarize_requirements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _accepted(spark: SparkSession, folder: str) -> DataFrame:
-    return cu.curate(raw_postings(spark, folder), checkpoint=False).accepted
+    return cu.accepted_jobs(raw_postings(spark, folder))
 
 
 def dedupe_best(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,36 +112,39 @@ def order_for_export(spark: SparkSession, folder: str) -> DataFrame:
     return dd.order_for_export(best).select("rank", "seq")
 
 
-def curate_postings(spark: SparkSession, folder: str, target: int | None = None) -> DataFrame:
-    """Whole curation: writes CSV, JSON Lines, rejection log and run report; returns ranked jobs."""
-    run = cu.curate(raw_postings(spark, folder), target=target)
-    out = new_output_dir(spark, "curate_postings")
+def _write_curation(spark: SparkSession, folder: str, run: cu.Curation, name: str) -> DataFrame:
+    """Write CSV, JSON Lines, rejection log and run report of a curation; return its ranked jobs."""
+    out = new_output_dir(spark, name)
     jobs = materialize(run.jobs)
     ex.export_csv(jobs, f"{out}/csv")
     ex.export_json(jobs, f"{out}/json")
-    ex.write_table(run.rejections.drop("seq"), f"{out}/rejections")
+    rejections = ex.write_table(run.rejections.drop("seq"), f"{out}/rejections")
     log = read_table(spark, folder, "search_log")
-    summary = cu.run_summary(jobs, run.rejections, log, target, _report_time(spark, folder))
-    ex.export_report(summary, f"{out}/report")
+    ex.export_report(cu.run_summary(jobs, rejections, log, run.target, _report_time(spark, folder)), f"{out}/report")
     return jobs
 
 
-def _curated(spark: SparkSession, folder: str, target: int | None = None) -> DataFrame:
-    return cu.curate(raw_postings(spark, folder), target=target).jobs
+def curate_postings(spark: SparkSession, folder: str, target: int | None = None) -> DataFrame:
+    """Whole curation: writes CSV, JSON Lines, rejection log and run report; returns ranked jobs."""
+    return _write_curation(spark, folder, cu.curate(raw_postings(spark, folder), target), "curate_postings")
+
+
+def _curated(spark: SparkSession, folder: str) -> cu.Curation:
+    return cu.curate(raw_postings(spark, folder))
 
 
 def export_csv(spark: SparkSession, folder: str) -> DataFrame:
-    return ex.export_csv(_curated(spark, folder), f"{new_output_dir(spark, 'export_csv')}/csv")
+    return ex.export_csv(_curated(spark, folder).jobs, f"{new_output_dir(spark, 'export_csv')}/csv")
 
 
 def export_json(spark: SparkSession, folder: str) -> DataFrame:
-    return ex.export_json(_curated(spark, folder), f"{new_output_dir(spark, 'export_json')}/json")
+    return ex.export_json(_curated(spark, folder).jobs, f"{new_output_dir(spark, 'export_json')}/json")
 
 
 def run_summary(spark: SparkSession, folder: str, target: int | None = DEFAULT_TARGET) -> DataFrame:
     run = cu.curate(raw_postings(spark, folder), target=target)
     log = read_table(spark, folder, "search_log")
-    return cu.run_summary(run.jobs, run.rejections, log, target, _report_time(spark, folder))
+    return cu.run_summary(run.unranked_jobs, run.rejections, log, target, _report_time(spark, folder))
 
 
 def export_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,13 +354,14 @@ def _replies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_model_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    classified = sc.with_verdict(tx_postings(spark, folder))
+    classified = _verdicts_by_url(spark, folder)
     merged = rp.merge_model_verdicts(classified, _replies(spark, folder))
     return one_per_seq(merged.select("seq", "accepted", "match_score", "match_reason", "verdict_source"))
 
 
 def merge_model_extractions(spark: SparkSession, folder: str) -> DataFrame:
-    merged = rp.merge_model_extractions(tx_postings(spark, folder), _replies(spark, folder))
+    detailed = sc.with_details(raw_postings(spark, folder)).select("seq", tx.text("job_url").alias("job_url"), "tech_tags", "requirements")
+    merged = rp.merge_model_extractions(detailed, _replies(spark, folder))
     return one_per_seq(merged.select("seq", "tech_tags", "requirements", "tags_source", "requirements_source"))
 
 
@@ -372,35 +376,19 @@ def reply_parse_health(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_verdict_agreement(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.model_verdict_agreement(sc.with_verdict(tx_postings(spark, folder)), _replies(spark, folder))
-
+    return rp.model_verdict_agreement(_verdicts_by_url(spark, folder), _replies(spark, folder))
 
-def tx_postings(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered posting rows (copies included) with null text read as ''."""
-    return as_text(raw_postings(spark, folder), ["title", "company", "location", "salary", "description", "source", "job_url"])
 
-
-def _model_curation(spark: SparkSession, folder: str, target: int | None = None) -> cu.Curation:
-    replies = _replies(spark, folder)
-    return cu.curate(
-        raw_postings(spark, folder),
-        target=target,
-        verdicts=lambda prepared: rp.merge_model_verdicts(sc.with_verdict(prepared), replies),
-        extractions=lambda accepted: rp.merge_model_extractions(accepted, replies),
-    )
+def _verdicts_by_url(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule verdict of every delivered posting (copies included) with its URL."""
+    judged = sc.with_verdict(raw_postings(spark, folder))
+    return judged.select("seq", tx.text("job_url").alias("job_url"), "accepted", "match_score", "match_reason")
 
 
 def curate_with_model_replies(spark: SparkSession, folder: str, target: int | None = None) -> DataFrame:
     """Curation with usable stored model verdicts and extractions; writes the same outputs."""
-    run = _model_curation(spark, folder, target)
-    out = new_output_dir(spark, "curate_with_model_replies")
-    jobs = materialize(run.jobs)
-    ex.export_csv(jobs, f"{out}/csv")
-    ex.export_json(jobs, f"{out}/json")
-    ex.write_table(run.rejections.drop("seq"), f"{out}/rejections")
-    log = read_table(spark, folder, "search_log")
-    ex.export_report(cu.run_summary(jobs, run.rejections, log, target, _report_time(spark, folder)), f"{out}/report")
-    return jobs
+    run = cu.curate(raw_postings(spark, folder), target, _replies(spark, folder))
+    return _write_curation(spark, folder, run, "curate_with_model_replies")
 
 
 def plan_next_batch(spark: SparkSession, folder: str, batch: int | None = None) -> DataFrame:
@@ -414,7 +402,7 @@ def plan_next_batch(spark: SparkSession, folder: str, batch: int | None = None)
 # Collection run ----------------------------------------------------------------
 
 
-def _run_outcomes(spark: SparkSession, folder: str, target: int | None = None) -> DataFrame:
+def _collection_run(spark: SparkSession, folder: str, target: int | None = None) -> co.CollectionRun:
     return co.run_outcomes(
         read_table(spark, folder, "search_log"),
         read_table(spark, folder, "search_results"),
@@ -435,7 +423,7 @@ def execute_search_batch(spark: SparkSession, folder: str, batch: int | None = N
     log = read_table(spark, folder, "search_log")
     if batch is None:
         batch = log.agg(F.min("batch")).first()[0]
-    return co.execute_search_batch(_run_outcomes(spark, folder), batch).select(*co.OUTCOME_COLUMNS)
+    return co.execute_search_batch(_collection_run(spark, folder).outcomes, batch).select(*co.OUTCOME_COLUMNS)
 
 
 def collect_to_target(spark: SparkSession, folder: str, target: int | None = None) -> DataFrame:
@@ -446,13 +434,14 @@ def collect_to_target(spark: SparkSession, folder: str, target: int | None = Non
     """
     target = DEFAULT_TARGET if target is None else target
     out = new_output_dir(spark, "collect_to_target")
-    outcomes = ex.write_table(_run_outcomes(spark, folder, target), f"{out}/outcomes")
+    run = _collection_run(spark, folder, target)
+    outcomes = ex.write_table(run.outcomes, f"{out}/outcomes")
     log = read_table(spark, folder, "search_log")
     ran = log.join(outcomes.select("batch").distinct(), "batch", "left_semi")
     metrics = oc.batch_metrics(ran, outcomes)
     ex.write_table(oc.loop_control(metrics), f"{out}/loop_control")
     ex.write_table(metrics.drop("_added"), f"{out}/batch_metrics")
-    jobs = materialize(co.collected_jobs(outcomes))
+    jobs = materialize(co.collected_jobs(outcomes, run.descriptions))
     ex.export_csv(jobs, f"{out}/csv")
     ex.export_json(jobs, f"{out}/json")
     rejections = outcomes.where(F.col("outcome") == "rejected").select(
@@ -493,12 +482,13 @@ def duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def skill_demand_by_source(spark: SparkSession, folder: str) -> DataFrame:
-    return an.skill_demand_by_source(_curated(spark, folder))
+    return an.skill_demand_by_source(_curated(spark, folder).unranked_jobs)
 
 
 def pay_by_skill(spark: SparkSession, folder: str) -> DataFrame:
     """What curated jobs pay per skill tag and pay period, read from their salary texts."""
-    return an.pay_by_skill(_curated(spark, folder))
+    run = _curated(spark, folder)
+    return an.pay_by_skill(run.unranked_jobs.join(run.descriptions, "_row"))
 
 
 def _feed_tables(spark: SparkSession, folder: str):

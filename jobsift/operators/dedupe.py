@@ -22,20 +22,15 @@ from jobsift.session import drop_scratch, materialize, scratch_table
 BIG_SEQ = (1 << 63) - 1
 
 
-def completeness_expr(
-    salary="salary", location="location", requirements="requirements", tech_tags="tech_tags", description="description"
-) -> Column:
+def completeness_expr(description_length: Column | None = None) -> Column:
     """How complete a job record is: salary 3, location 2, requirements 2, 1 per tag, up to 3 for length."""
-
-    def c(n):
-        return F.col(n) if isinstance(n, str) else n
-
+    length = F.length("description") if description_length is None else description_length
     return (
-        F.when(c(salary) != "", 3).otherwise(0)
-        + F.when(c(location) != "", 2).otherwise(0)
-        + F.when(c(requirements) != "", 2).otherwise(0)
-        + F.size(c(tech_tags))
-        + F.least(F.floor(F.length(c(description)) / 300), F.lit(3)).cast("int")
+        F.when(F.col("salary") != "", 3).otherwise(0)
+        + F.when(F.col("location") != "", 2).otherwise(0)
+        + F.when(F.col("requirements") != "", 2).otherwise(0)
+        + F.size("tech_tags")
+        + F.least(F.floor(length / 300), F.lit(3)).cast("int")
     ).cast("int")
 
 

@@ -18,7 +18,6 @@ from pyspark.sql.types import StringType
 
 from jobsift import config
 from jobsift.functions import text as tx
-from jobsift.operators import scoring as sc
 from jobsift.sources.tables import one_per_seq
 
 CLASSIFY = "classify"
@@ -141,7 +140,11 @@ def parse_extraction(response: Column) -> Column:
 
 
 def merge_model_extractions(jobs: DataFrame, replies: DataFrame) -> DataFrame:
-    """tech_tags and requirements: non-empty model values, else the rules; adds their sources."""
+    """Replace tech_tags and requirements by non-empty model values; adds where each comes from.
+
+    ``jobs`` carries job_url and the values of the rules.  Leave the descriptions out of it: its rows
+    are shuffled by URL.
+    """
     latest = latest_replies(replies, EXTRACT).select(
         F.col("subject").alias("job_url"), parse_extraction(F.col("response")).alias("_e")
     )
@@ -151,8 +154,8 @@ def merge_model_extractions(jobs: DataFrame, replies: DataFrame) -> DataFrame:
     model_req = F.when(use & (F.col("_e.requirements") != ""), F.col("_e.requirements"))
     return joined.withColumns(
         {
-            "tech_tags": F.coalesce(model_tags, sc.tag_expr("description")),
-            "requirements": F.coalesce(model_req, sc.requirements_expr("description")),
+            "tech_tags": F.coalesce(model_tags, "tech_tags"),
+            "requirements": F.coalesce(model_req, "requirements"),
             "tags_source": F.when(model_tags.isNotNull(), F.lit("model")).otherwise(F.lit("rules")),
             "requirements_source": F.when(model_req.isNotNull(), F.lit("model")).otherwise(F.lit("rules")),
         }

@@ -52,7 +52,7 @@ def with_verdict(
     ai_t, campus_t, neg_t = lex["ai"], lex["campus"], lex["negative"]
     t = F.lower(tx.text(title))
     x = F.concat(t, F.lit("\n"), F.lower(tx.text(description)))
-    staged = df.withColumns({"_t": t}).withColumns({"_x": x})
+    staged = df.withColumns({"_t": tx.fence(t), "_x": tx.fence(x)})
     scored = staged.withColumns(
         {
             "_ai": lexicon_score("_x", ai_t),
@@ -126,44 +126,61 @@ def prescore(title: Column, description: Column, lexicons: dict[str, dict[str, i
     return tx.fence(F.when((ai == 0) | (campus == 0), F.lit(0)).otherwise(raw).cast("int"))
 
 
-def tag_expr(description, catalog: dict[str, list[str]] | None = None) -> Column:
-    """Sorted skill tags whose keywords occur in lower(description)."""
+def tag_expr(lower_text, catalog: dict[str, list[str]] | None = None) -> Column:
+    """Sorted skill tags whose keywords occur in a lower-cased description."""
     catalog = config.TECH_TAG_CATALOG if catalog is None else catalog
-    d = F.lower(tx.text(description))
-    hits = [F.when(tx.contains_any(d, kws), F.lit(tag)) for tag, kws in catalog.items()]
+    hits = [F.when(tx.contains_any(lower_text, kws), F.lit(tag)) for tag, kws in catalog.items()]
     return F.array_sort(F.array_compact(F.array(*hits)))
 
 
 def tag_skills(postings: DataFrame) -> DataFrame:
     """Skill tags of each posting description (empty array when none apply)."""
-    return postings.select("seq", tag_expr("description").alias("tech_tags"))
+    return postings.select("seq", tag_expr(F.lower(tx.text("description"))).alias("tech_tags"))
 
 
-def _has_hint(c: Column, hints: list[str]) -> Column:
-    return tx.contains_any(F.lower(c), hints)
+def _with_hint(items: str, lower: Column, hints: list[str]) -> Column:
+    """The items of an array column whose lower-cased form holds one of the hints."""
+    found = F.zip_with(F.col(items), lower, lambda item, low: F.when(tx.contains_any(low, hints), item))
+    return F.array_compact(found)
 
 
-def requirements_expr(description, hints: list[str] | None = None, max_chars: int | None = None) -> Column:
-    """Extractive requirements summary of a description.
+def with_details(
+    df: DataFrame, description: str = "description", hints: list[str] | None = None, max_chars: int | None = None
+) -> DataFrame:
+    """Add ``tech_tags`` and ``requirements``, the skill tags and extractive summary of a description.
 
-    First three cleaned lines with a hint; else first three cleaned sentences
-    (split on the raw text) with a hint; else the cleaned text; cut to
-    ``max_chars`` code points.
+    The summary is the first three cleaned lines with a hint; else the first three cleaned
+    sentences (split on the raw text) with one; else the cleaned text; cut to ``max_chars`` code
+    points.  Only lines that can hold a hint are cleaned: cleaning decodes entities and puts spaces for
+    tags, so without an entity every word of a hint already stands in the raw line.  Each step is fenced,
+    or Spark would repeat it wherever the next ones refer to it.
     """
     hints = config.REQUIREMENT_HINTS if hints is None else hints
     max_chars = config.MAX_SUMMARY_CHARS if max_chars is None else max_chars
+    possible = ["&", *dict.fromkeys(hint.split()[0] for hint in hints)]
     raw = tx.text(description)
-    lines = F.filter(cleaned_lines(raw), lambda s: _has_hint(s, hints))
-    sentences = F.filter(F.split(raw, tx.SENTENCE_BREAK), lambda s: _has_hint(s, hints))
-    sent_clean = F.filter(tx.clean_items(sentences), lambda s: s != "")
-    picked = F.when(F.size(lines) > 0, lines).otherwise(sent_clean)
-    summary = F.when(F.size(picked) > 0, F.array_join(F.slice(picked, 1, 3), " ")).otherwise(tx.clean(raw))
-    return F.substring(summary, 1, max_chars)
+    rest = F.when(F.size("_found") == 0, raw)
+    summary = F.when(F.size("_found") > 0, F.array_join("_found", " ")).otherwise(tx.clean("_rest"))
+    steps = [
+        {"_lines": tx.split_lines(description), "_lower": F.lower(raw)},
+        {"_lines": _with_hint("_lines", tx.split_lines("_lower"), possible)},
+        {"_lines": tx.clean_items("_lines")},
+        # The tags wait for the step in Python, which ends the first piece of generated code before it gets too long.
+        {"_found": F.slice(_with_hint("_lines", F.transform("_lines", F.lower), hints), 1, 3), "tech_tags": tag_expr("_lower")},
+        {"_rest": rest, "_lines": F.split(rest, tx.SENTENCE_BREAK)},
+        {"_lines": _with_hint("_lines", F.transform("_lines", F.lower), hints)},
+        {"_lines": F.slice(F.filter(tx.clean_items("_lines"), lambda sentence: sentence != ""), 1, 3)},
+        {"_found": F.coalesce("_lines", "_found")},
+        {"requirements": F.substring(summary, 1, max_chars)},
+    ]
+    for step in steps:
+        df = df.withColumns({name: tx.fence(value) for name, value in step.items()})
+    return df.drop("_lines", "_lower", "_found", "_rest")
 
 
 def summarize_requirements(postings: DataFrame) -> DataFrame:
     """Requirements summary of each posting, at most 320 characters."""
-    return postings.select("seq", requirements_expr("description").alias("requirements"))
+    return with_details(postings).select("seq", "requirements")
 
 
 # Reference SQL (DuckDB dialect) over the stored tables, built from the default

@@ -1,9 +1,9 @@
 """The curation job: postings in, ranked early-career AI jobs and audit tables out.
 
 Pipeline: clean -> classify -> (rejection log | tag, summarize, key) ->
-arrival cut -> dedupe -> export order.  The classified table is read by
-several sinks, so it is written once as a table in the session's shared
-checkpoint folder instead of being recomputed per sink.
+arrival cut -> dedupe -> export order.  All that depends on a posting's text is
+computed once and stored; model replies, deduplication and ranking then work on
+narrow rows, and descriptions are fetched for the jobs that remain.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions import text as tx
 from jobsift.operators import dedupe as dd
+from jobsift.operators import replies as rp
 from jobsift.operators import scoring as sc
 from jobsift.operators.normalize import entity_key
 from jobsift.session import materialize
@@ -48,71 +49,63 @@ def prepare_postings(postings: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def enrich(accepted: DataFrame, tags: str | None = None, requirements: str | None = None) -> DataFrame:
-    """Add tech_tags, requirements (unless given), entity_key and completeness."""
-    cols = {}
-    if tags is None:
-        cols["tech_tags"] = sc.tag_expr("description")
-    if requirements is None:
-        cols["requirements"] = sc.requirements_expr("description")
-    df = accepted.withColumns(cols) if cols else accepted
-    df = df.withColumn("entity_key", entity_key())
-    return df.withColumn("completeness", dd.completeness_expr())
+def enrich(jobs: DataFrame) -> DataFrame:
+    """Add tech_tags, requirements, entity_key and completeness by the rules."""
+    return sc.with_details(jobs).withColumn("entity_key", entity_key()).withColumn("completeness", dd.completeness_expr())
+
+
+def accepted_jobs(postings: DataFrame) -> DataFrame:
+    """Accepted postings, enriched, each once; nothing is stored."""
+    judged = sc.with_verdict(prepare_postings(postings))
+    return one_per_seq(enrich(judged.where(F.col("accepted"))))
 
 
 @dataclass
 class Curation:
-    """Results of one curation run.
+    """Results of one curation run, derived from stored tables when they are used."""
 
-    ``jobs`` is built on first use: ranking writes its input once, so callers
-    that only need the accepted or rejected rows never run it.
-    """
-
-    classified: DataFrame  # every posting with its verdict (description kept for accepted ones when written)
-    accepted: DataFrame  # accepted jobs before the arrival cut, enriched
-    rejections: DataFrame  # rejection log (cleaned title and company)
-    delivered: DataFrame  # accepted jobs as delivered, copies included
+    details: DataFrame  # every posting as delivered: verdict, tags, summary, key, completeness; no description
+    descriptions: DataFrame  # by the same row number
     target: int | None = None
 
     @cached_property
-    def jobs(self) -> DataFrame:
-        """Ranked, deduplicated jobs; needs a stored ``classified``.
+    def rejections(self) -> DataFrame:
+        """Rejection log (cleaned title and company)."""
+        return one_per_seq(sc.rejection_log(self.details))
 
-        The best jobs are picked on narrow rows, and then taken from the stored
-        ones by their row number, so no description enters an aggregation.
-        """
-        keys = self.accepted.select("seq", "job_url", "entity_key", "completeness", "_row")
+    @cached_property
+    def unranked_jobs(self) -> DataFrame:
+        """The jobs that remain after cut and deduplication, without rank and description."""
+        accepted = self.details.where(F.col("accepted"))
+        keys = one_per_seq(accepted.select("seq", "job_url", "entity_key", "completeness", "_row"))
         best = dd.dedupe_best(dd.take_until_target(keys, self.target))
-        best = self.delivered.join(best.select("_row"), "_row", "left_semi").select(*JOB_COLUMNS)
-        return dd.order_for_export(best).select("rank", *JOB_COLUMNS)
+        return self.details.join(best.select("_row"), "_row", "left_semi")
 
+    @cached_property
+    def jobs(self) -> DataFrame:
+        """The remaining jobs with rank and description."""
+        ranked = dd.order_for_export(self.unranked_jobs.select("_row", *[c for c in JOB_COLUMNS if c != "description"]))
+        return ranked.join(self.descriptions, "_row").select("rank", *JOB_COLUMNS)
 
-def curate(postings: DataFrame, target: int | None = None, verdicts=None, extractions=None, checkpoint=True) -> Curation:
-    """Classify, keep accepted, tag, summarize, cut at the target, dedupe and rank.
 
-    ``verdicts`` optionally maps a prepared posting frame to one with
-    accepted, match_score and match_reason (model verdicts); ``extractions``
-    likewise adds tech_tags and requirements.  Both default to the rules.
+def curate(postings: DataFrame, target: int | None = None, replies: DataFrame | None = None) -> Curation:
+    """Classify, tag, summarize, cut at the target, dedupe and rank.
+
+    ``replies`` are stored model replies, whose usable verdicts and extractions replace those of the
+    rules.  A model may accept what the rules reject, so with replies all postings are tagged and
+    summarized; without, only accepted ones are, and only their descriptions are stored.
     """
-    prepared = prepare_postings(postings)
-    classified = verdicts(prepared) if verdicts is not None else sc.with_verdict(prepared)
-    if checkpoint:
-        # Rejected postings only feed the rejection log, so the written copy
-        # keeps descriptions for accepted postings alone: the write is the
-        # narrow fields of all postings plus the accepted share of the text.
-        slim = classified.withColumn("description", F.when(F.col("accepted"), F.col("description")))
-        classified = materialize(slim.withColumn("_row", F.monotonically_increasing_id()), "classified")
-    # Postings may hold re-delivered copies (same seq, equal rows).  Verdicts
-    # and enrichment are per row, so copies are dropped only from the narrow
-    # rejection log and from the enriched accepted rows, never by shuffling
-    # all posting text; enrichment runs before that shuffle, on every core.
-    rejections = one_per_seq(sc.rejection_log(classified))
-    accepted = classified.where(F.col("accepted"))
-    if extractions is not None:
-        accepted = enrich(extractions(accepted), tags="tech_tags", requirements="requirements")
-    else:
-        accepted = enrich(accepted)
-    return Curation(classified, one_per_seq(accepted), rejections, accepted, target)
+    judged = sc.with_verdict(prepare_postings(postings))
+    if replies is None:
+        judged = judged.withColumn("description", F.when(F.col("accepted"), F.col("description")))
+    numbered = enrich(judged).withColumns({"_row": F.monotonically_increasing_id(), "_length": F.length("description")})
+    stored = materialize(numbered, "curated_details")
+    details, descriptions = stored.drop("description"), stored.select("_row", "description")
+    if replies is not None:
+        details = rp.merge_model_extractions(rp.merge_model_verdicts(details, replies), replies)
+        details = details.withColumn("completeness", dd.completeness_expr(F.col("_length")))
+        details = materialize(details, "curated_with_replies")
+    return Curation(details, descriptions, target)
 
 
 def run_summary(

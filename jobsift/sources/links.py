@@ -52,12 +52,11 @@ def canonicalize_urls(links: DataFrame) -> DataFrame:
     )
 
 
-def filter_links(results: DataFrame, search_log: DataFrame, visited: DataFrame, k: int | None = None) -> DataFrame:
-    """First k distinct, on-domain, unvisited links of each successful result page.
+def result_links(results: DataFrame, search_log: DataFrame, visited: DataFrame) -> DataFrame:
+    """Distinct, on-domain, unvisited links of each successful result page, with their position.
 
     DuckDuckGo links are unwrapped to their targets; Bing links stay as given.
     """
-    k = config.RESULTS_PER_QUERY if k is None else k
     links = extract_links(results.where(F.col("status").between(200, 299)))
     domains = search_log.select("query_id", "source_domain")
     url = F.when(F.col("provider") == "duckduckgo", urls.target_url(F.col("href"))).otherwise(F.col("href"))
@@ -67,12 +66,21 @@ def filter_links(results: DataFrame, search_log: DataFrame, visited: DataFrame,
         .where(F.col("job_url").startswith("http") & F.col("job_url").contains(F.col("source_domain")))
         .join(visited.select("job_url"), "job_url", "left_anti")
     )
-    first = cand.groupBy("result_id", "query_id", "provider", "job_url").agg(F.min("pos").alias("pos"))
+    return cand.groupBy("result_id", "query_id", "provider", "job_url").agg(F.min("pos").alias("pos"))
+
+
+def first_links(links: DataFrame, k: int) -> DataFrame:
+    """The first k links of each result page, ranked."""
     w = Window.partitionBy("result_id").orderBy("pos")
-    ranked = first.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    ranked = links.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.select("result_id", "query_id", "provider", "rank", "job_url")
 
 
+def filter_links(results: DataFrame, search_log: DataFrame, visited: DataFrame, k: int | None = None) -> DataFrame:
+    """First k distinct, on-domain, unvisited links of each successful result page."""
+    return first_links(result_links(results, search_log, visited), config.RESULTS_PER_QUERY if k is None else k)
+
+
 def board_rows(board: DataFrame, search_log: DataFrame) -> DataFrame:
     """Board answer rows of each query: the top candidates of its canonical domain.
 

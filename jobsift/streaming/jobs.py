@@ -201,7 +201,7 @@ def stream_best_record(postings: DataFrame, out: str, checkpoint: str, trigger=N
 
     def handle(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        jobs = cu.curate(df, checkpoint=False).accepted.select("seq", "entity_key", "completeness")
+        jobs = cu.accepted_jobs(df).select("seq", "entity_key", "completeness")
         jobs, scratch = scratch_table(jobs, "best_record_batch")
         _append_batch(label_arrivals(jobs, log.before(spark, batch_id)), f"{out}/labels", batch_id)
         log.append(jobs.select("entity_key", F.col("completeness").alias("best")), batch_id)
@@ -246,7 +246,7 @@ def stream_curate_postings(postings: DataFrame, out: str, checkpoint: str, trigg
     log = curated_log(out)
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        log.append(cu.curate(df, checkpoint=False).accepted, batch_id)
+        log.append(cu.accepted_jobs(df), batch_id)
 
     return _start(distinct, "curate_postings", checkpoint, handle, trigger)
 

@@ -69,7 +69,7 @@ def test_cut_example_and_edges(spark):
 
 @pytest.fixture(scope="module")
 def accepted_rows(spark, small):
-    acc = cu.curate(postings(spark, small), checkpoint=False).accepted
+    acc = cu.accepted_jobs(postings(spark, small))
     return [tuple(r) for r in acc.select("seq", "entity_key", "job_url", "completeness").collect()]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from jobsift import config
 from jobsift import jobs as J
 from jobsift.operators import outcomes as oc
 from jobsift.operators import search as se
+from jobsift.plans import collect as co
 from jobsift.plans import crawl as cr
 
 LOG = (
@@ -91,7 +93,7 @@ def test_loop_state_escalates_counts_idle_and_stops(spark):
 
 
 def test_collection_run_visits_each_url_once_and_respects_the_target(spark, odd):
-    run = J._run_outcomes(spark, odd).cache()
+    run = J._collection_run(spark, odd).outcomes.cache()
     rows = run.collect()
     urls = [r.job_url for r in rows]
     assert rows and len(urls) == len(set(urls))
@@ -109,8 +111,40 @@ def test_collection_run_visits_each_url_once_and_respects_the_target(spark, odd)
 
 
 def test_target_zero_collects_nothing_but_writes_the_header(spark, odd):
-    run = J._run_outcomes(spark, odd, target=0)
+    run = J._collection_run(spark, odd, target=0).outcomes
     assert run.where(F.col("outcome").isin("added", "replaced", "duplicate")).count() == 0
     assert J.collect_to_target(spark, odd, target=0).count() == 0
     summary = J.run_summary(spark, odd, target=0).first()
     assert (summary.target_count, summary.collected_count) == (0, 0)
+
+
+def lists_py(queries, board, links, k):
+    """Each query in turn takes the first k links, of the first provider with any, that no earlier query led to."""
+    seen, answers = set(), {}
+    for query, source in queries:
+        lists = [("board", board[source]), *[(p, links.get((query, p), [])) for p in ("duckduckgo", "bing")]]
+        for provider, urls in lists:
+            fresh = [url for url in urls if url not in seen][:k]
+            if fresh:
+                answers[query] = [(provider, i, url) for i, url in enumerate(fresh, 1)]
+                seen.update(fresh)
+                break
+    return answers
+
+
+def test_link_lists_skip_what_earlier_queries_led_to(spark):
+    """Made-up board lists and result pages that share URLs, so that most lists depend on earlier ones."""
+    rng = random.Random(8)
+    queries = [(q, rng.choice([GH, LV])) for q in range(24)]
+    urls = [f"u{i}" for i in range(60)]
+    board = {GH: [], LV: rng.sample(urls, 14)}
+    links = {(q, p): rng.sample(urls, rng.randint(0, 12)) for q, _ in queries for p in ("duckduckgo", "bing")}
+    log = log_rows(spark, [(1 + q // 6, source, "AI Engineer", "intern", 0) for q, source in queries])
+    pages = [(q * 2 + (p == "bing"), q, p, url, pos) for (q, p), found in links.items() for pos, url in enumerate(found)]
+    pages = spark.createDataFrame(pages, "result_id long, query_id long, provider string, job_url string, pos int")
+    lists = [(source, i, url) for source, found in board.items() for i, url in enumerate(found, 1)]
+    lists = spark.createDataFrame(lists, "source string, _r int, job_url string")
+    got = {}
+    for r in co.answer_queries(pages, lists, log, 3).collect():
+        got.setdefault(r.query_id, []).append((r.provider, r["rank"], r.job_url))
+    assert {q: sorted(found) for q, found in got.items()} == lists_py(queries, board, links, 3)

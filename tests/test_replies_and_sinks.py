@@ -72,7 +72,8 @@ def test_latest_usable_verdict_overrides_rules(spark):
 
 def test_extraction_fields_override_separately(spark):
     posts = spark.createDataFrame(
-        [(1, "u1", "python sql"), (2, "u2", "python")], "seq long, job_url string, description string"
+        [(1, "u1", ["Python", "SQL"], "python sql"), (2, "u2", ["Python"], "python")],
+        "seq long, job_url string, tech_tags array<string>, requirements string",
     )
     reps = replies(
         spark,
