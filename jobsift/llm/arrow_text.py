@@ -22,6 +22,20 @@ def keyed(rows: DataFrame, columns: str) -> StructType:
     return StructType([rows.schema["key"], *StructType.fromDDL(columns)])
 
 
+def key_and_text(docs: DataFrame, key: str, text: str | None) -> DataFrame:
+    """Columns ``key`` and ``text``. Without a name for the text it is the field ``text`` of a key that holds whole rows.
+
+    Such a text goes to Python once, as part of its row; see ``text_of``.
+    """
+    own = docs[key].alias("key")
+    return docs.select(own) if text is None else docs.select(own, docs[text].alias("text"))
+
+
+def text_of(batch: pa.RecordBatch) -> pa.Array:
+    """The texts of rows that ``key_and_text`` made."""
+    return batch.column("text") if "text" in batch.schema.names else batch.column("key").field("text")
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches, without copying, into runs of rows that hold about ``limit`` bytes of text each.
 
@@ -30,7 +44,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        sized = text_of(batch) if column == "text" else batch.column(column)
+        sizes = pc.fill_null(pc.binary_length(sized), 0).to_numpy(zero_copy_only=False)
         group = np.cumsum(sizes, dtype=np.int64) // limit
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:], strict=False):

@@ -229,12 +229,12 @@ def _leaks(bench: Benchmark, texts: list[bytes]) -> list[tuple[int, int, float]]
     return [(own, item, share) for (own, item), share in sorted(best.items())]
 
 
-def find_leaks(docs: DataFrame, bench: Benchmark | None, key: str = "doc_id", text: str = "text") -> DataFrame:
+def find_leaks(docs: DataFrame, bench: Benchmark | None, key: str = "doc_id", text: str | None = "text") -> DataFrame:
     """Passages that each whole document leaks: ``key``, ``leaked``, ``items`` (their ids) and ``share``.
 
     ``share`` is the largest share of a passage's words found in order, 0 without
     a leak.  Null and empty texts leak nothing, repeated rows are searched each, and
-    further columns are ignored.
+    further columns are ignored.  If ``text`` is None, the texts are the field ``text`` of the key.
     """
     ship_package(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(bench)  # within MAX_BENCHMARK_BYTES and its latent space
@@ -244,7 +244,7 @@ def find_leaks(docs: DataFrame, bench: Benchmark | None, key: str = "doc_id", te
             items: list[list] = [[] for _ in range(part.num_rows)]
             shares = np.zeros(part.num_rows)
             if sent.value:
-                for own, item, share in _leaks(sent.value, arrow_text.utf8_texts(part.column("text"))):
+                for own, item, share in _leaks(sent.value, arrow_text.utf8_texts(arrow_text.text_of(part))):
                     items[own].append(sent.value.ids[item])
                     shares[own] = max(share, shares[own])
             leaked = pa.array([bool(x) for x in items])
@@ -253,6 +253,6 @@ def find_leaks(docs: DataFrame, bench: Benchmark | None, key: str = "doc_id", te
                 ["key", "leaked", "items", "share"],
             )
 
-    rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
+    rows = arrow_text.key_and_text(docs, key, text)
     columns = "leaked boolean, items array<long>, share double"
     return rows.mapInArrow(search, arrow_text.keyed(rows, columns)).withColumnRenamed("key", key)

@@ -20,9 +20,9 @@ from jobsift.llm import arrow_text
 from jobsift.session import ship_package
 
 SYMBOLS = b"#*$%&|<>"
-#: Labelled documents that the field is fitted on, and lines of each that are used for it.
+#: Labelled documents that the field is fitted on, at most.
 TRAINING_DOCUMENTS = 1_000
-TRAINING_LINES = 16
+_STRETCH = 16
 MIN_CONTENT_SHARE = 0.5
 BOILERPLATE, CONTENT = 0, 1
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -148,23 +148,26 @@ def best_labels(field: LineField, features: np.ndarray, text: np.ndarray) -> np.
 
 
 def fit(texts: list[bytes], good: np.ndarray, rounds: int = 120, rate: float = 0.2) -> LineField:
-    """Fit the field by gradient ascent on the likelihood; every line takes the label of its document."""
+    """Fit the field by gradient ascent on the likelihood; every line takes the label of its document.
+
+    Long texts are cut into stretches of a few lines; all texts weigh the same.
+    """
     _, features, _, text = measure(texts)
-    place = np.arange(len(text)) - np.searchsorted(text, text)
-    keep = place < TRAINING_LINES
-    features, text, place = features[keep], text[keep], place[keep]
-    present, row = np.unique(text, return_inverse=True)
-    n, steps = len(present), int(place.max(initial=0)) + 1
+    stretch, place = np.divmod(np.arange(len(text)) - np.searchsorted(text, text), _STRETCH)
+    first, row = np.unique(text * (stretch.max(initial=0) + 1) + stretch, return_index=True, return_inverse=True)[1:]
+    owner = text[first]
+    n, steps = len(owner), int(place.max(initial=0)) + 1
     weights, pairs = np.zeros((features.shape[1], 2)), np.zeros((2, 2))
     if not n:
         return LineField(weights, pairs)
-    truth = good[present].astype(int)
+    truth = good[owner].astype(int)
     x = np.zeros((n, steps, features.shape[1]))
     x[row, place] = features
     there = np.zeros((n, steps, 1), bool)
     there[row, place] = True
-    balance = (n / 2 / np.maximum(np.bincount(truth, minlength=2), 1))[truth]  # both kinds count alike
-    balance = (balance / there.sum((1, 2)))[:, None, None]
+    present = np.unique(text)
+    balance = (len(present) / 2 / np.maximum(np.bincount(good[present].astype(int), minlength=2), 1))[truth]  # both kinds count alike
+    balance = (balance / np.bincount(text)[owner])[:, None, None]
     target = np.zeros((n, 1, 2))
     target[np.arange(n), 0, truth] = 1
     moments = [np.zeros_like(weights), np.zeros_like(pairs), np.zeros_like(weights), np.zeros_like(pairs)]
@@ -205,14 +208,13 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, n: int = TRAINING_DOCUMENT
     reach the driver; without any, every line scores the same.
     """
     chosen = labels.where("quality is not null").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
-    lines = F.substring_index(F.coalesce("text", F.lit("")), "\n", TRAINING_LINES)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", lines, "quality")
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", F.coalesce("text", F.lit("")), "quality")
     rows = sorted(sample.collect())
     return fit([r[1].encode() for r in rows], np.array([r[2] == 1 for r in rows], bool))
 
 
-def judge_documents(docs: DataFrame, field: LineField, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Counts and verdict of every whole text.
+def judge_documents(docs: DataFrame, field: LineField, key: str = "doc_id", text: str | None = "text") -> DataFrame:
+    """Counts and verdict of every whole text (None: the field ``text`` of the key).
 
     Returns ``key``; ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``; ``base_failed`` (under 50 words, or over half of them in
@@ -224,7 +226,7 @@ def judge_documents(docs: DataFrame, field: LineField, key: str = "doc_id", text
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in arrow_text.slices(batches):
-            texts = arrow_text.utf8_texts(rows.column("text"))
+            texts = arrow_text.utf8_texts(arrow_text.text_of(rows))
             counts, features, line_words, line_text = measure(texts)
             content = line_words * (best_labels(field, features, line_text) == CONTENT)
             n_words = counts["n_words"]
@@ -234,7 +236,7 @@ def judge_documents(docs: DataFrame, field: LineField, key: str = "doc_id", text
                 ["key", *_COUNTS, "content_share"],
             )
 
-    rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
+    rows = arrow_text.key_and_text(docs, key, text)
     columns = ", ".join([*(f"{name} long" for name in _COUNTS), "content_share double"])
     judged = rows.mapInArrow(judge, arrow_text.keyed(rows, columns))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
