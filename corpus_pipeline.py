@@ -19,13 +19,14 @@ from jobsift.session import new_output_dir
 
 
 def _whole_rows(docs: DataFrame) -> DataFrame:
-    return docs.select(F.struct(*docs.columns).alias("row"), "text")
+    """Each row as one column, from which the operators read the text, so that it goes to Python once."""
+    return docs.select(F.struct(*docs.columns).alias("row"))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject. The rules are fitted on the labelled documents of the folder."""
     stored = [spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("documents", "labels")]
-    judged = line_quality.judge_documents(_whole_rows(docs), line_quality.fit_on_labels(*stored), key="row")
+    judged = line_quality.judge_documents(_whole_rows(docs), line_quality.fit_on_labels(*stored), key="row", text=None)
     return judged.where("kept").select("row.*")
 
 
@@ -45,7 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that leak a passage of the folder's benchmark."""
     bench = decontamination.fit_benchmark(spark.read.parquet(f"{sf_dir}/benchmark.parquet"), docs)
-    return decontamination.find_leaks(_whole_rows(docs), bench, key="row").where("not leaked").select("row.*")
+    return decontamination.find_leaks(_whole_rows(docs), bench, key="row", text=None).where("not leaked").select("row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
