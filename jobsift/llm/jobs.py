@@ -115,7 +115,7 @@ def write_document_tokens(spark: SparkSession, folder: str, tokenizer_folder: st
 def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     pages = _table(spark, folder, "pages")
-    texts = main_text.extract_main_text(pages.select("page_id", "html", "url"), keep=["url"])
+    texts = main_text.extract_main_text(pages, keep=["url"], weights=main_text.fit_on_pages(pages))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 

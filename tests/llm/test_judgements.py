@@ -2,6 +2,7 @@
 
 import os
 import re
+from html import unescape
 from itertools import product
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from jobsift.llm import decontamination, jobs, line_quality, min_cut, url_rules
+from jobsift.llm import main_text as extraction
 from jobsift.llm.main_text import extract_main_text, main_text
 
 
@@ -115,6 +117,56 @@ That is all there is to say about them."""
     assert got == [(1, want), (1, want), (2, ""), (3, ""), (4, "")]
 
 
+#: Made-up pages with markup that is valid or that browsers forgive, and their text.
+SENTENCE = "Cats are small animals that live with people, and many like them."
+FORGIVEN = [
+    (f"<form><select><option>One<option>Two</select></form><div><p>{SENTENCE}</p><p>They sleep.</p></div>", f"{SENTENCE}\nThey sleep."),
+    (f'<div><p title="5" wide">First one here.</p><p>{SENTENCE}</p><p>"So" it is.</p></div>', f'First one here.\n{SENTENCE}\n"So" it is.'),
+    (f'<article class="post comments-open"><p>{SENTENCE}</p></article>', SENTENCE),
+    (f'<main class="has-sidebar"><p>{SENTENCE}</p></main><div class="ad-box"><p>{SENTENCE}</p></div>', SENTENCE),
+    ("<nav><a href=/>Home</a></nav><div><p>Cats sleep.</p><p>Dogs bark.</p><p>Birds sing</p></div><footer>Us</footer>", "Cats sleep.\nDogs bark.\nBirds sing"),
+    (f"<button>Go<p>{SENTENCE}</p>", f"Go {SENTENCE}"),
+]
+
+
+def test_no_text_is_lost_to_odd_markup(spark, folder):
+    fitted = extraction.fit_on_pages(spark.read.parquet(f"{folder}/pages.parquet"))
+    for weights in (fitted, extraction.START_WEIGHTS):
+        for page, want in FORGIVEN[:5]:
+            assert main_text(page, weights) == want
+    assert SENTENCE in main_text(FORGIVEN[5][0])
+
+
+def test_articles_are_extracted_whole_and_the_cut_decides_unclear_blocks(spark, folder):
+    """Against a plain reading of the stored pages, whose text stands in one article without other markup."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    weights = extraction.fit_on_pages(pages)
+    turned = 0
+    for row in pages.collect():
+        article = re.search(r"<article>(.*?)(?:</article>|\Z)", row.html or "", re.S)
+        parts = re.split(r"</?(?:p|h1|ul|li)(?:\s[^>]*)?>", article[1] if article else "")
+        blocks = [" ".join(unescape(re.sub("<[^>]+>", "", part.replace("<br>", " "))).split()) for part in parts]
+        assert main_text(row.html or "", weights) == "\n".join(filter(None, blocks))
+        page = extraction.read_blocks(row.html or "")
+        gains = [around + np.dot(weights, x) for around, x in zip(page.around, page.features, strict=True)]
+        bare = [np.dot(weights, x) for x in page.features]  # as if no element told anything
+        turned += sum((gain > 0) != label for gain, label in zip(bare, min_cut.minimum_cut(bare, page.edges), strict=True))
+        if len(gains) <= 12:
+            sides = list(product([False, True], repeat=len(gains)))
+            costs = [
+                sum(abs(g) for g, x in zip(gains, side, strict=True) if (g > 0) != x) + sum(w for i, j, w in page.edges if side[i] != side[j])
+                for side in sides
+            ]
+            assert tuple(min_cut.minimum_cut(gains, page.edges)) == sides[int(np.argmin(costs))]
+    assert turned > 20
+
+
+def test_weights_without_examples_are_the_start_weights(spark):
+    pages = spark.createDataFrame([(1, "<p>a</p>"), (2, None)], "page_id long, html string")
+    assert extraction.fit_on_pages(pages) == extraction.fit_on_pages(pages.limit(0)) == extraction.START_WEIGHTS
+    assert extract_main_text(pages.limit(0)).collect() == []
+
+
 def test_leaks_are_found_and_others_left_alone(spark, folder):
     docs, items = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "benchmark"))
     passages = {r.item_id: " ".join(r.text.split()) for r in items.collect() if r.text}
