@@ -21,6 +21,7 @@ from jobsift.operators import search as se
 from jobsift.operators import similarity as sm
 from jobsift.operators import normalize as nz
 from jobsift.operators import scoring as sc
+from jobsift.operators import syndication as sy
 from jobsift.plans import catalog as ct
 from jobsift.plans import collect as co
 from jobsift.plans import crawl as cr
@@ -517,6 +518,12 @@ def track_board_openings(spark: SparkSession, folder: str) -> DataFrame:
     return history
 
 
+def board_state_at_visit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a board listed each crawled URL when the crawler recorded it: explains outcomes by stale links."""
+    status, flat = _feed_tables(spark, folder)
+    return ct.board_state_at_visit(read_table(spark, folder, "crawl_outcomes"), status, materialize(flat, "board_jobs"))
+
+
 def build_job_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """One catalog of early-career AI jobs from board feeds, posting pages and collected postings.
 
@@ -562,6 +569,11 @@ def near_duplicate_postings(spark: SparkSession, folder: str) -> DataFrame:
     return sm.group_by_opening(raw_postings(spark, folder))
 
 
+def link_syndicated_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """The collected posting that each listing on another site was copied from, and how much of its text is copied."""
+    return sy.link_syndicated(read_table(spark, folder, "syndicated_postings"), raw_postings(spark, folder))
+
+
 def upsert_curated_jobs(spark: SparkSession, folder: str, boundary: int | None = None) -> DataFrame:
     """Build the stored table from arrivals before ``boundary``, merge the rest, merge it again.
 

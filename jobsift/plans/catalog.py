@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from jobsift.functions import text as tx
 from jobsift.operators.dedupe import group_rank
 from jobsift.plans.curate import enrich
+from jobsift.session import materialize
 
 FEED, PAGE, POSTING = range(3)
 RECORD_COLUMNS = ["origin", "id", "pos", "seen", "title", "company", "location", "salary", "description", "source", "job_url"]
@@ -68,6 +69,63 @@ def build_catalog(records: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
+def _numbered_fetches(feeds: DataFrame) -> DataFrame:
+    """The good feeds of each board, numbered ``n`` in order."""
+    good = feeds.where(F.col("quarantine").isNull()).select("board_token", "feed_id", "fetched_at")
+    return group_rank(good, ["board_token"], [F.col("fetched_at"), F.col("feed_id")], name="n")
+
+
+def _listed(flat: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Which feeds list which URL, with the place and a digest of its last row there."""
+    return (
+        flat.where(F.col("job_url") != "")
+        .select("board_token", "feed_id", "job_url", "pos", F.xxhash64(*VERSION_COLUMNS).alias("texts"))
+        .groupBy("board_token", "feed_id", "job_url")
+        .agg(F.max("pos").alias("pos"), F.max_by("texts", "pos").alias("texts"))
+        .join(fetches.select("feed_id", "n"), "feed_id")
+    )
+
+
+def board_state_at_visit(outcomes: DataFrame, feeds: DataFrame, flat: DataFrame) -> DataFrame:
+    """What each board that ever lists a crawled URL said about it when the crawler recorded it.
+
+    One row per outcome and board: the board's last good feed by then (``feed_id``); ``state`` (``listed`` in it,
+    ``closed`` if only in earlier ones, else ``not_yet``); and when and by which title it was last listed by then.
+    ``feeds`` and ``flat`` are as for ``opening_history``.
+
+    Every feed holds until the next one.  Its span is cut into days, so a visit meets only the feeds of its
+    own day, and runs of feeds that list a URL stand for the feeds themselves.
+    """
+    fetches = materialize(_numbered_fetches(feeds), "numbered_fetches")
+    listed = materialize(_listed(flat, fetches), "listed_urls")
+    following = fetches.select("board_token", (F.col("n") - 1).alias("n"), F.col("fetched_at").alias("until"))
+    end = F.greatest(outcomes.agg(F.max("recorded_at")).scalar(), F.col("fetched_at"))
+    spans = fetches.join(following, ["board_token", "n"], "left").withColumn("_end", F.coalesce("until", end))
+    days = F.sequence(F.to_date("fetched_at"), F.to_date("_end"))
+    spans = spans.select("board_token", "n", "feed_id", "fetched_at", "until", F.explode(days).alias("day"))
+
+    boards = listed.select("board_token", "job_url").distinct()
+    visits = outcomes.select("outcome_id", "job_url", "outcome", "recorded_at").join(boards, "job_url")
+    during = (F.col("fetched_at") <= F.col("recorded_at")) & (F.col("until").isNull() | (F.col("recorded_at") < F.col("until")))
+    then = visits.withColumn("day", F.to_date("recorded_at")).join(spans, ["board_token", "day"]).where(during)
+    visits = visits.join(then.select("outcome_id", "board_token", "feed_id", "n"), ["outcome_id", "board_token"], "left")
+
+    by_fetch = Window.partitionBy("board_token", "job_url").orderBy("n")
+    runs = listed.withColumn("run", F.col("n") - F.row_number().over(by_fetch)).groupBy("board_token", "job_url", "run")
+    runs = runs.agg(F.min("n").alias("first"), F.max("n").alias("last")).drop("run")
+    begun = F.when(F.col("first") <= F.col("n"), F.least("last", "n"))
+    states = visits.join(runs, ["board_token", "job_url"]).groupBy(*visits.columns).agg(F.max(begun).alias("shown"))
+    shown = (
+        listed.join(fetches.select("feed_id", "fetched_at"), "feed_id")
+        .join(flat.select("feed_id", "pos", "title"), ["feed_id", "pos"])
+        .select("board_token", "job_url", F.col("n").alias("shown"), F.col("fetched_at").alias("last_listed_at"), "title")
+    )
+    state = F.when(F.col("shown") == F.col("n"), "listed").when(F.col("shown").isNotNull(), "closed").otherwise("not_yet")
+    return states.join(shown, ["board_token", "job_url", "shown"], "left").select(
+        "outcome_id", "board_token", "outcome", "feed_id", state.alias("state"), "last_listed_at", "title"
+    )
+
+
 def opening_history(feeds: DataFrame, flat: DataFrame) -> DataFrame:
     """Versions of every opening of a board: when it appeared, changed, closed and came back.
 
@@ -76,15 +134,8 @@ def opening_history(feeds: DataFrame, flat: DataFrame) -> DataFrame:
     board list the URL with equal texts.  Versions are found on hashes of the texts;
     the texts themselves are fetched once per version.
     """
-    good = feeds.where(F.col("quarantine").isNull()).select("board_token", "feed_id", "fetched_at")
-    fetches = group_rank(good, ["board_token"], [F.col("fetched_at"), F.col("feed_id")], name="n")
-    listed = (
-        flat.where(F.col("job_url") != "")
-        .select("board_token", "feed_id", "job_url", "pos", F.xxhash64(*VERSION_COLUMNS).alias("texts"))
-        .groupBy("board_token", "feed_id", "job_url")
-        .agg(F.max("pos").alias("pos"), F.max_by("texts", "pos").alias("texts"))
-        .join(fetches.select("feed_id", "n"), "feed_id")
-    )
+    fetches = _numbered_fetches(feeds)
+    listed = _listed(flat, fetches)
     by_fetch = Window.partitionBy("board_token", "job_url").orderBy("n")
     before = F.lag("n").over(by_fetch)
     change = (
