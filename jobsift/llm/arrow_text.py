@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -39,7 +39,8 @@ def text_of(batch: pa.RecordBatch) -> pa.Array:
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches, without copying, into runs of rows that hold about ``limit`` bytes of text each.
 
-    A text longer than the limit stays whole, in a slice with few other rows.
+    A text longer than the limit stays whole, in a slice with few other rows.  Memory that the batches
+    took is given back at the end, as workers stay for later tasks.
     """
     for batch in batches:
         if not batch.num_rows:
@@ -50,6 +51,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:], strict=False):
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def utf8_texts(column: pa.Array) -> list[bytes]:
