@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Most bytes that Spark hands to a Python worker at once, unless the session sets its own bound.
 #: Spark's default allows 64 MB, which a worker's arrays multiply.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _LOCK = threading.Lock()
