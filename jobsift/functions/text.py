@@ -166,6 +166,11 @@ def split_lines(col) -> Column:
     return F.split(text(col), LINE_BREAK)
 
 
+def words(col) -> Column:
+    """The runs of letters and digits in the cleaned, lower-cased text."""
+    return F.regexp_extract_all(F.lower(clean(col)), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))
+
+
 def nonempty(col) -> Column:
     c = _col(col)
     return F.when(c != "", c)

@@ -8,6 +8,8 @@ session's checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,17 @@ from jobsift import config
 from jobsift.functions import text as tx
 from jobsift.operators import analytics as an
 from jobsift.operators import dedupe as dd
+from jobsift.operators import lifetimes as lt
 from jobsift.operators import outcomes as oc
+from jobsift.operators import phrases as ph
 from jobsift.operators import replies as rp
+from jobsift.operators import retrieval as rt
 from jobsift.operators import search as se
 from jobsift.operators import similarity as sm
 from jobsift.operators import normalize as nz
 from jobsift.operators import scoring as sc
 from jobsift.operators import syndication as sy
+from jobsift.plans import boards as bo
 from jobsift.plans import catalog as ct
 from jobsift.plans import collect as co
 from jobsift.plans import crawl as cr
@@ -518,6 +524,28 @@ def track_board_openings(spark: SparkSession, folder: str) -> DataFrame:
     return history
 
 
+def opening_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
+    """How long accepted openings stay on their boards, per skill tag."""
+    status, flat = _feed_tables(spark, folder)
+    flat, flat_path = scratch_table(flat, "board_jobs")
+    spells, spells_path = scratch_table(lt.accepted_spells(ct.opening_history(status, flat), status), "opening_spells")
+    report = ex.write_table(lt.opening_lifetimes(spells), f"{new_output_dir(spark, 'opening_lifetimes')}/report")
+    for path in (flat_path, spells_path):
+        drop_scratch(spark, path)
+    return report
+
+
+def discover_boards(spark: SparkSession, folder: str) -> DataFrame:
+    """Boards met in postings, pages, crawl outcomes or search results that are not configured yet."""
+    posts, pages = raw_postings(spark, folder), read_table(spark, folder, "job_pages")
+    seen = [posts, read_table(spark, folder, "crawl_outcomes"), pages.withColumnRenamed("url", "job_url")]
+    seen.append(canonicalize_urls(spark, folder).withColumnRenamed("target_url", "job_url"))
+    urls = reduce(DataFrame.union, [df.select("job_url").where(F.col("job_url").isNotNull()) for df in seen])
+    parsed = pg.parse_posting_pages(pages).where(F.col("outcome") == "parsed")
+    openings = bo.accepted_openings(posts).union(bo.accepted_openings(parsed))
+    return bo.discover_boards(urls, openings, read_table(spark, folder, "boards"))
+
+
 def board_state_at_visit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a board listed each crawled URL when the crawler recorded it: explains outcomes by stale links."""
     status, flat = _feed_tables(spark, folder)
@@ -564,6 +592,26 @@ def build_job_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return catalog
 
 
+def search_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best curated jobs for each role and campus term that was searched for."""
+    run = _curated(spark, folder)
+    found = run.unranked_jobs.select("_row", "seq", "title", "job_url").join(run.descriptions, "_row")
+    return rt.search_jobs(found, read_table(spark, folder, "search_log"))
+
+
+def emerging_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases typical of postings that the language model accepted, as candidates for the lexicons."""
+    rules = {"accepted": F.lit(False), "match_score": F.lit(0), "match_reason": F.lit("")}
+    urls = raw_postings(spark, folder).select("seq", tx.text("job_url").alias("job_url")).withColumns(rules)
+    merged = rp.merge_model_verdicts(urls, _replies(spark, folder)).where(F.col("verdict_source") == "model")
+    text = F.concat(tx.text("title"), F.lit(" "), tx.text("description"))
+    words = postings(spark, folder).select("seq", text.alias("text")).join(one_per_seq(merged.select("seq", "accepted")), "seq")
+    judged, path = scratch_table(words.select("accepted", tx.words("text").alias("words")), "judged_words")
+    terms = ex.write_table(ph.emerging_terms(judged), f"{new_output_dir(spark, 'emerging_terms')}/terms")
+    drop_scratch(spark, path)
+    return terms
+
+
 def near_duplicate_postings(spark: SparkSession, folder: str) -> DataFrame:
     """The opening that each posting describes, however its title, company and location are spelled."""
     return sm.group_by_opening(raw_postings(spark, folder))
