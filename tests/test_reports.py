@@ -126,6 +126,16 @@ def test_openings_hold_similar_postings_together(spark, folder):
     assert links and together >= 0.99 * len(links), (together, len(links))
 
 
+def test_texts_are_compared_by_their_hashed_shingles(spark):
+    """Made-up shingle hashes: one pair is alike, one differs in size alone, one in content."""
+    from jobsift.operators import similarity as sm
+
+    texts = [(1, list(range(10))), (2, list(range(9))), (3, list(range(5))), (4, list(range(20, 30)))]
+    stored = spark.createDataFrame(texts, "id long, shingles array<long>")
+    buckets = spark.createDataFrame([(i, 7) for i, _ in texts], "id long, bucket long")
+    assert as_rows(sm._links(stored, buckets, 0.8)) == {(1, 2)}
+
+
 def test_visited_coverage(spark, folder):
     want = P.visited_report(folder)
     assert any(w[-1] == "none" for w in want) and any(w[-1] != "none" for w in want)
