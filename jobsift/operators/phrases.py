@@ -31,7 +31,7 @@ def phrases(words: str) -> Column:
 
 def log_likelihood_ratio(accepted: Column, rejected: Column, n_accepted: int, n_rejected: int) -> Column:
     """How far the verdicts of postings with a phrase are from those of postings without it."""
-    total, held = n_accepted + n_rejected, accepted + rejected
+    total, held = F.lit(float(n_accepted + n_rejected)), accepted + rejected
 
     def part(n: Column, holders: Column, verdicts: int) -> Column:
         return F.when(n > 0, n * F.log(F.try_divide(n * total, holders * F.lit(float(verdicts))))).otherwise(0.0)

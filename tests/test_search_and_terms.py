@@ -10,6 +10,7 @@ import plain_rules as P
 import pyarrow.parquet as pq
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from jobsift import config
 from jobsift import jobs as J
@@ -107,3 +108,11 @@ def test_emerging_terms_of_one_verdict_only(spark):
     df = spark.createDataFrame(rows, "accepted boolean, words array<string>")
     assert [tuple(r) for r in ph.emerging_terms(df, top=3).collect()] == terms_py(rows, 3)
     assert ph.emerging_terms(df.where("accepted")).collect() == []
+
+
+def test_scores_of_phrases_in_very_many_postings(spark):
+    """The products of such counts don't fit into 32 bits."""
+    score = ph.log_likelihood_ratio(F.col("accepted"), F.lit(0), 60_000, 70_000)
+    got = spark.createDataFrame([(50_000,)], "accepted long").select(score).first()[0]
+    cells = [(50_000, 50_000 * 60_000), (10_000, 80_000 * 60_000), (70_000, 80_000 * 70_000)]
+    assert got == pytest.approx(2 * sum(n * log(n * 130_000 / e) for n, e in cells))
