@@ -85,6 +85,10 @@ def _parsed(feeds: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFra
         yield pd.DataFrame(found, columns=["reason", "jobs"], index=bodies.index)
 
 
+# Otherwise Spark parses each body once more, in further Python workers, for every filter on the result.
+_parsed = _parsed.asNondeterministic()
+
+
 def read_feeds(feeds: DataFrame) -> DataFrame:
     """Each feed's ``quarantine`` (why it yields no rows, or null) and its ``jobs``, without the body."""
     known = F.col("provider").isin(LEVER, GREENHOUSE)

@@ -138,3 +138,8 @@ def test_feed_larger_than_a_variant_is_read(spark):
         F.col("id").alias("feed_id"), F.lit("a").alias("board_token"), F.lit("lever").alias("provider"), F.lit(200).alias("status"), body.alias("body")
     )
     assert [r.title for r in fd.ingest_lever(feeds, boards(spark)).collect()] == ["Intern"]
+
+
+def test_each_body_is_parsed_once(spark, small, capsys):
+    jobs.ingest_lever(spark, small).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython [_parsed(") == 1
