@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from jobsift import jobs
 from jobsift.functions import html as hp
 from jobsift.sources import links as lk
 from jobsift.sources import pages as pg
@@ -105,3 +106,8 @@ def test_deep_json_and_many_siblings_do_not_stop_a_page():
         assert hp.structured(node)["title"] in ("deep", "Intern")
     many = hp.parse("<p>x</p>" * 60_000 + "<h2>a</h2><div>b</div>")
     assert hp.first_text(many, [hp.compile_selector("h3 + div"), hp.compile_selector("h2 + div")]) == "b"
+
+
+def test_each_page_is_parsed_once(spark, small, capsys):
+    jobs.extract_jsonld(spark, small).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython [page_extract(") == 1
