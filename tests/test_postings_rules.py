@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from jobsift import jobs
 from jobsift import config
 from jobsift.operators import normalize as nz
 from jobsift.operators import scoring as sc
@@ -135,3 +136,10 @@ def test_rules_ignore_partitioning(spark, small, partitions):
     base = sc.classify_postings(postings(spark, small))
     again = sc.classify_postings(postings(spark, small).repartition(partitions, F.rand(7)))
     assert sorted(base.collect()) == sorted(again.collect())
+
+
+def test_cleaning_text_needs_neither_pandas_nor_arrow(spark, small, capsys):
+    # Each step that decodes entities has a worker of its own, so they have to be small.
+    jobs.dedupe_best(spark, small).explain()
+    plan = capsys.readouterr().out
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
