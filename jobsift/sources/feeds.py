@@ -2,7 +2,7 @@
 
 Two formats exist: format L (a top-level JSON array of job objects) and
 format G (an object whose ``jobs`` array holds the job objects).  Each body is
-parsed once, in an Arrow-batched UDF that returns the reason for a quarantine or
+parsed once, in a Python UDF that returns the reason for a quarantine or
 the texts of every job.  Nested values and numbers keep the text they have in the
 body.  Cleaning the texts stays with JVM expressions.
 
@@ -12,9 +12,6 @@ body is null or not valid JSON, or its top level has the wrong shape.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,11 +75,9 @@ def _read_feed(provider: str, body: str) -> tuple[str | None, list]:
         return "invalid json", []
 
 
-@F.pandas_udf(FEED)
-def _parsed(feeds: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-    for providers, bodies in feeds:
-        found = [_read_feed(p, b) if b is not None else (None, []) for p, b in zip(providers, bodies)]
-        yield pd.DataFrame(found, columns=["reason", "jobs"], index=bodies.index)
+@F.udf(FEED, useArrow=False)
+def _parsed(provider: str, body: str | None) -> tuple[str | None, list]:
+    return _read_feed(provider, body) if body is not None else (None, [])
 
 
 # Otherwise Spark parses each body once more, in further Python workers, for every filter on the result.

@@ -142,4 +142,4 @@ def test_feed_larger_than_a_variant_is_read(spark):
 
 def test_each_body_is_parsed_once(spark, small, capsys):
     jobs.ingest_lever(spark, small).explain()
-    assert capsys.readouterr().out.count("ArrowEvalPython [_parsed(") == 1
+    assert capsys.readouterr().out.count("BatchEvalPython [_parsed(") == 1
