@@ -7,7 +7,6 @@ per-page first-k are Spark expressions, joins and a per-page window.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,10 +19,10 @@ from jobsift.operators.search import canonical_domain
 PROVIDER_PRIORITY = ["board", "duckduckgo", "bing"]
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def page_anchors(markup: pd.Series) -> pd.Series:
-    """href of every anchor of each page, in document order."""
-    return pd.Series([hp.anchors(hp.parse(m)) if m is not None else [] for m in markup])
+@F.udf(T.ArrayType(T.StringType()), useArrow=False)
+def page_anchors(markup: str | None) -> list[str]:
+    """href of every anchor of a page, in document order."""
+    return hp.anchors(hp.parse(markup)) if markup is not None else []
 
 
 def extract_links(results: DataFrame) -> DataFrame:
