@@ -110,4 +110,4 @@ def test_deep_json_and_many_siblings_do_not_stop_a_page():
 
 def test_each_page_is_parsed_once(spark, small, capsys):
     jobs.extract_jsonld(spark, small).explain()
-    assert capsys.readouterr().out.count("ArrowEvalPython [page_extract(") == 1
+    assert capsys.readouterr().out.count("BatchEvalPython [page_extract(") == 1
