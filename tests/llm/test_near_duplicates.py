@@ -76,6 +76,22 @@ def test_similar_pairs_among_texts_of_one_template(spark):
     assert got == {i: i - i % 2 for i in range(len(rows))}
 
 
+def test_copies_of_copies_far_from_the_most_popular_text(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(5000)]
+    rows, root = [], []
+    for _ in range(150):  # made-up families: copies of one text, and a text that is like one of these copies only
+        base = rng.choices(words, k=100)
+        family = [base, *([*base[:-1], rng.choice(words)] for _ in range(5))]
+        family.append([*rng.choices(words, k=10), *family[-1][10:]])
+        root += [len(rows)] * len(family)
+        rows += [" ".join(x) for x in family]
+    assert all(jaccard(rows[6], x) < 0.8 for x in rows[:5]) and jaccard(rows[5], rows[6]) > 0.8
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.find_near_duplicates(docs.repartition(4)).collect()}
+    assert got == dict(enumerate(root))
+
+
 def test_similarities_are_exact():
     rows = [t for t in texts() if t]
     pairs = [(a, b) for a in rows[:12] for b in rows[:12]]
