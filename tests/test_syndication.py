@@ -126,3 +126,13 @@ def test_state_follows_the_last_good_feed_by_the_time_of_the_visit(spark):
         5: (1, "listed", day(1), "Other"),
         8: (None, "not_yet", None, None),
     }
+
+
+def test_listings_with_a_key_only_take_the_most_alike_posting_of_it(spark):
+    """Made-up postings of one key that have few, most and none of a listing's words."""
+    words = [f"word{i}" for i in range(42)]
+    posts = [(1, "A", "X", "Y", "nothing of it"), (2, "A", "X", "Y", " ".join(words[:7])), (3, "A", "X", "Y", " ".join(words[:14])), (4, "A", "X", "Y", " ".join(words[9:21]))]
+    copies = [(1, "a", "x", "y", " ".join(words)), (2, "a", "x", "y", "all other words"), (3, "a", "x", "y", "")]
+    columns = "title string, company string, location string, description string"
+    got = link_syndicated(spark.createDataFrame(copies, f"copy_id long, {columns}"), spark.createDataFrame(posts, f"seq long, {columns}"))
+    assert {r.copy_id: (r.seq, r.copied_share) for r in got.collect()} == {1: (3, 12 / 40), 2: (1, 0.0), 3: (1, 0.0)}
