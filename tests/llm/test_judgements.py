@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 from html import unescape
 from itertools import product
 
@@ -62,6 +63,16 @@ def test_quality_counts_are_exact(spark, odd_documents, sample_texts):
         assert got == {r.doc_id: plain_counts(r.text or "") for r in docs.collect()}
 
 
+def test_fitting_works_through_the_texts_in_slices():
+    line = b"words made up for the test " * 40
+    texts = [b"\n".join([line] * 50)] * 150
+    tracemalloc.start()
+    line_quality.fit(texts, np.arange(len(texts)) % 2 == 0, rounds=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * sum(map(len, texts))
+
+
 def test_best_labels_are_the_likeliest():
     rng = np.random.default_rng(2)
     field = line_quality.LineField(rng.normal(size=(3, 2)), rng.normal(size=(2, 2)))
