@@ -4,6 +4,7 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -64,6 +65,35 @@ def test_token_files_round_trip(spark, docs, tokenizer_folder, tmp_path):
     ]
 
 
+def test_latin_words_with_marks_go_straight_to_the_merges(tokenizer_folder):
+    with open(f"{tokenizer_folder}/word_bpe_49k.json", encoding="utf-8") as file:
+        definition = file.read()
+    encoder, whole = word_tokens.WordEncoder(definition, tuple), Tokenizer.from_str(definition)
+    text = " Été*** naïve ÇA,*** STRASSE\u2003Straße%%% don't l'été\x1f œuf e\u0301t 4x (a) it;;; <|endoftext|> a<|ENDOFTEXT|> x<<"
+    seen, encode = [], encoder.tokenizer.encode_batch_fast
+
+    class Spy:
+        def __getattr__(self, name):
+            return getattr(whole, name)
+
+        def encode_batch_fast(self, words, **options):
+            seen.extend(words)
+            return encode(words, **options)
+
+    encoder.tokenizer = Spy()
+    values, word, offsets = encoder(pa.array([text, None, "", text.upper()]))
+    ids = [[i for w in word[a:b] for i in values[w]] for a, b in zip(offsets, offsets[1:], strict=False)]
+    assert ids == [whole.encode(x, add_special_tokens=False).ids for x in (text, "", "", text.upper())]
+    assert "naïve" not in seen and not [w for w in seen if w.endswith(("***", "%%%")) and "\u2003" not in w]
+
+
+def test_last_values_share_a_word():
+    values = np.full(11, 7, np.uint64)
+    words, frames = word_packing.pack(values)
+    assert frames.tolist() == [0, 1]
+    assert word_packing.unpack(words, frames, len(values)).tolist() == values.tolist()
+
+
 def test_no_documents_give_no_rows(spark, odd_documents, tokenizer_folder, tmp_path):
     none, files = odd_documents.limit(0), str(tmp_path / "ids")
     path = f"{tokenizer_folder}/word_bpe_49k.json"
